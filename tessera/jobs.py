@@ -79,7 +79,10 @@ def heavy_withdrawers(spark: SparkSession, data_dir: str) -> DataFrame:
 # Trade and quote feed
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ticks.parse_tick_lines(read_table(spark, data_dir, "tick_lines"), keep=["file_name", "line"])
+    """Ingest the feed into a new folder and read the stored records back (the start of every feed job)."""
+    out = run_dir(spark, "ingest_ticks")
+    ticks.ingest_ticks(read_table(spark, data_dir, "tick_lines"), out)
+    return scan_parquet(spark, out, ticks.INGEST_SCHEMA)
 
 
 def _corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +95,7 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store parsed feed lines by record type and return the stored records."""
-    out = run_dir(spark, "ingest_ticks")
-    ticks.ingest_ticks(read_table(spark, data_dir, "tick_lines"), out)
-    return scan_parquet(spark, out, ticks.INGEST_SCHEMA).select(*ticks.TICK_COLUMNS)
+    return _parsed(spark, data_dir).select(*ticks.TICK_COLUMNS)
 
 
 def tick_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

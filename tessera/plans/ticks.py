@@ -169,13 +169,19 @@ def parse_tick_lines(lines: DataFrame, line_col: str = "line", file_col: str = "
 def ingest_ticks(lines: DataFrame, out: str) -> dict[str, int]:
     """Parse feed lines and store them as Parquet partitioned by ``partition`` (T, Q, B).
 
-    Bad rows keep their raw text in ``raw_line`` so they can be corrected and
-    resent.  The per-partition row counts are gathered while writing (no second
-    pass) and returned; they always add up to the number of input lines.
+    Each record keeps the ``file_name`` it came from, and bad rows keep their raw
+    text in ``raw_line`` so they can be corrected and resent.  The
+    per-partition row counts are gathered while writing (no second pass) and
+    returned; they always add up to the number of input lines.
+
+    Storing the parsed records is also what keeps later stages cheap: filters
+    of the correction and enrichment jobs then reach the Parquet scan (and the
+    ``partition`` folders) instead of being folded into the parsing expressions.
     """
-    parsed = parse_tick_lines(lines, keep=["line"])
-    stored = parsed.select(*[c for c in TICK_COLUMNS],
-                           F.when(F.col("partition") == "B", F.col("line")).alias("raw_line"))
+    parsed = parse_tick_lines(lines, keep=["file_name", "line"])
+    stored = parsed.select(*TICK_COLUMNS[:-1], "file_name",
+                           F.when(F.col("partition") == "B", F.col("line")).alias("raw_line"),
+                           "partition")
     obs = Observation("ingest_ticks")
     observed = stored.observe(
         obs,
@@ -191,7 +197,7 @@ def ingest_ticks(lines: DataFrame, out: str) -> dict[str, int]:
 INGEST_SCHEMA = ("line_id BIGINT, trade_dt DATE, rec_type STRING, symbol STRING, exchange STRING, "
                  "event_tm TIMESTAMP_NTZ, event_seq_nb INT, arrival_tm TIMESTAMP_NTZ, "
                  "trade_pr DECIMAL(10,2), bid_pr DECIMAL(10,2), bid_size INT, ask_pr DECIMAL(10,2), "
-                 "ask_size INT, raw_line STRING, partition STRING")
+                 "ask_size INT, file_name STRING, raw_line STRING, partition STRING")
 # Schema of the stored corrected records, partition columns last.
 CORRECTED_SCHEMA = ("symbol STRING, exchange STRING, event_tm TIMESTAMP_NTZ, event_seq_nb INT, "
                     "arrival_tm TIMESTAMP_NTZ, trade_pr DECIMAL(10,2), bid_pr DECIMAL(10,2), "
@@ -218,9 +224,10 @@ def counts_by_file(parsed: DataFrame, file_col: str = "file_name") -> DataFrame:
         F.count_if(p == "B").alias("bad"))
 
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
+def bad_lines(records: DataFrame, line_col: str = "raw_line") -> DataFrame:
     """The quarantined lines, exactly as received, with their file."""
-    return parsed.where(F.col("partition") == "B").select("line_id", "file_name", "line")
+    return records.where(F.col("partition") == "B").select(
+        "line_id", "file_name", F.col(line_col).alias("line"))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:

@@ -31,9 +31,10 @@ def start_tick_ingest(lines: DataFrame, out: str, checkpoint: str,
     in its own log, so a stop and restart neither repeats nor loses a line.
     Parsing is row-local: the stream and the batch ingest give the same rows.
     """
-    parsed = parse_tick_lines(lines, keep=["line"])
-    stored = parsed.select(*TICK_COLUMNS,
-                           F.when(F.col("partition") == "B", F.col("line")).alias("raw_line"))
+    parsed = parse_tick_lines(lines, keep=["file_name", "line"])
+    stored = parsed.select(*TICK_COLUMNS[:-1], "file_name",
+                           F.when(F.col("partition") == "B", F.col("line")).alias("raw_line"),
+                           "partition")
     writer = (stored.writeStream.format("parquet")
               .option("path", out)
               .option("checkpointLocation", checkpoint)
