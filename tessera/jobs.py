@@ -376,3 +376,14 @@ def load_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_change_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.change_actions(read_table(spark, data_dir, "product_feed"))
+
+
+def _table_profile_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, "
+             f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{t}') AS column_count, "
+             f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_row_count"
+             for t in TABLES]
+    return " UNION ALL ".join(parts)
+
+
+TABLE_PROFILE_SQL = _table_profile_sql()
