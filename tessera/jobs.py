@@ -29,50 +29,62 @@ TABLES = ["tick_lines", "loans", "cards", "bank_txns", "incident_lines", "posts"
 # Banking
 
 def loan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of loans under the bank's five screening rules, in one row."""
     return banking.loan_report(read_table(spark, data_dir, "loans"))
 
 
 def loans_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of loans in each loan category as written."""
     return banking.loans_per_category(read_table(spark, data_dir, "loans"))
 
 
 def clean_loan_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan with its formatted amount text turned into an integer."""
     return banking.clean_loan_amounts(read_table(spark, data_dir, "loans"))
 
 
 def card_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of card customers by eligibility, activity, country, churn and product rules, in one row."""
     return banking.card_report(read_table(spark, data_dir, "cards"))
 
 
 def txns_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of statement lines on each account."""
     return banking.txns_per_account(read_table(spark, data_dir, "bank_txns"))
 
 
 def max_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest single withdrawal on each account."""
     return banking.max_withdrawal(read_table(spark, data_dir, "bank_txns"))
 
 
 def min_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account whose smallest withdrawal is lowest (accounts without withdrawals first)."""
     return banking.min_withdrawal(read_table(spark, data_dir, "bank_txns"))
 
 
 def max_deposit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account whose largest deposit is lowest (accounts without deposits first)."""
     return banking.max_deposit(read_table(spark, data_dir, "bank_txns"))
 
 
 def min_deposit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account whose smallest deposit is lowest (accounts without deposits first)."""
     return banking.min_deposit(read_table(spark, data_dir, "bank_txns"))
 
 
 def balance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the balance column per account."""
     return banking.balance_totals(read_table(spark, data_dir, "bank_txns"))
 
 
 def txns_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of statement lines per value date."""
     return banking.txns_per_date(read_table(spark, data_dir, "bank_txns"))
 
 
 def heavy_withdrawers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose total withdrawals exceed 100000."""
     return banking.heavy_withdrawers(read_table(spark, data_dir, "bank_txns"))
 
 
@@ -99,14 +111,17 @@ def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades, quotes and bad records per feed file, to watch feed quality."""
     return ticks.counts_by_file(_parsed(spark, data_dir))
 
 
 def tick_record_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingested rows per record type; bad rows form the NULL group."""
     return ticks.record_type_counts(_parsed(spark, data_dir))
 
 
 def bad_tick_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined feed lines with their file, for correction and resend."""
     return ticks.bad_lines(_parsed(spark, data_dir))
 
 
@@ -118,41 +133,50 @@ def load_end_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade and quote version whose identity arrived more than once."""
     return ticks.audit_duplicates(_parsed(spark, data_dir))
 
 
 def latest_ticks_keep_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-version filter that keeps records whose identity has NULL fields."""
     return ticks.correct_ticks_keep_null_keys(_parsed(spark, data_dir))
 
 
 def latest_wins_method_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows only one of the two latest-version methods returns."""
     return ticks.latest_wins_method_diff(_parsed(spark, data_dir))
 
 
 def arrival_time_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct arrival times of trades and of quotes, showing which loads delivered data."""
     return ticks.arrival_times(_parsed(spark, data_dir))
 
 
 def correction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades, corrected trades and superseded versions per day, symbol and exchange."""
     return ticks.correction_summary(_parsed(spark, data_dir))
 
 
 def trade_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corrected trade with the mean trade price of its series over the preceding 30 minutes."""
     return ticks.trade_moving_average(_trades(spark, data_dir)).select(
         *ticks.SERIES, "event_tm", "event_seq_nb", "trade_pr", "mov_avg_pr")
 
 
 def closing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's closing trade per symbol and exchange, with the trade count."""
     return ticks.closing_prices(_trades(spark, data_dir))
 
 
 def latest_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent corrected trade with its moving average."""
     from tessera.operators.explore import latest_row
     averaged = trade_moving_average(spark, data_dir)
     return latest_row(averaged, ["event_tm", "event_seq_nb", "trade_pr", "symbol", "exchange"])
 
 
 def last_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 30 corrected trades."""
     from tessera.operators.explore import tail_rows
     trades = _trades(spark, data_dir).select(*ticks.SERIES, "event_tm", "event_seq_nb", "arrival_tm",
                                              "trade_pr")
@@ -161,20 +185,28 @@ def last_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile trade price per day and symbol, with exact counts."""
     return ticks.trade_price_quantiles(_trades(spark, data_dir))
 
 
 def running_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corrected trade with the price of the last trade at the same instant."""
     return ticks.running_last_price(_trades(spark, data_dir))
 
 
 def enrich_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich all corrected quotes, store them by trade date and return the stored rows."""
-    corrected = _corrected(spark, data_dir)
+    """Ingest, publish corrected records, enrich every quote and store the result by trade date.
+
+    Enrichment reads the published corrected trades and quotes (both sides
+    corrected), so each stage can be rerun on its own; the stored enriched
+    rows are returned.
+    """
+    root = run_dir(spark, "enrich_quotes")
+    ticks.load_end_of_day(_parsed(spark, data_dir), f"{root}/corrected")
+    corrected = scan_parquet(spark, f"{root}/corrected", ticks.CORRECTED_SCHEMA)
     enriched = ticks.enrich_quotes(ticks.trades_of(corrected), ticks.quotes_of(corrected))
-    out = run_dir(spark, "enrich_quotes")
-    ticks.save_enriched(enriched, out)
-    return scan_parquet(spark, out, ticks.ENRICHED_SCHEMA).select(*ticks.ENRICHED_COLUMNS)
+    ticks.save_enriched(enriched, f"{root}/enriched")
+    return scan_parquet(spark, f"{root}/enriched", ticks.ENRICHED_SCHEMA).select(*ticks.ENRICHED_COLUMNS)
 
 
 def daily_market_refresh(spark: SparkSession, data_dir: str, date: dt.date | None = None) -> DataFrame:
@@ -212,18 +244,21 @@ def stream_tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # Minute bars
 
 def load_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store minute bars as CSV, one folder per date and symbol, and read them back."""
     out = run_dir(spark, "load_daily_bars")
     bars.store_daily_bars(read_table(spark, data_dir, "minute_bars"), out)
     return bars.read_daily_bars(spark, out)
 
 
 def mean_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean closing price of each symbol's minute bars per day, skipping NULL and NaN closes."""
     return bars.mean_close(read_table(spark, data_dir, "minute_bars"))
 
 
 # Forum, vehicles, logs
 
 def answers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of each question per calendar month, with the question's date and title."""
     return forum.answers_per_month(read_table(spark, data_dir, "posts"))
 
 
@@ -243,14 +278,17 @@ def accident_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accidents_with_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accident with the make and model year of its vehicle's sale."""
     return vehicles.accidents_with_make(_incidents(spark, data_dir))
 
 
 def log_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error lines in every task log file and in total."""
     return logs.error_counts(read_table(spark, data_dir, "log_lines"))
 
 
 def error_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every task log line containing ERROR, stripped of surrounding white space."""
     return logs.error_lines(read_table(spark, data_dir, "log_lines")).select(
         "line_id", "file_path", "line_no", "line")
 
@@ -281,58 +319,71 @@ def telemetry_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_player_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average speed of each player in each game, over cleaned frames."""
     return telemetry.mean_player_speed(_clean_frames(spark, data_dir))
 
 
 def player_ball_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance from each player to the ball in every cleaned frame."""
     return telemetry.player_ball_distance(_clean_frames(spark, data_dir))
 
 
 def next_goal_team_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which team scores next: model trained on most frames, scored on every fifth."""
     return telemetry.next_goal_team_model(_clean_frames(spark, data_dir))
 
 
 def next_scorer_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which player scores next: model trained on most frames, scored on every fifth."""
     return telemetry.next_scorer_model(_clean_frames(spark, data_dir))
 
 
 # Profiling
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and distinct rows of every input table."""
     return profile_tables({name: read_table(spark, data_dir, name) for name in TABLES})
 
 
 # Publications
 
 def prolific_conferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conferences with at least 200 papers in 2018, labelled with the decade."""
     return publications.prolific_conferences(read_table(spark, data_dir, "bib_records"))
 
 
 def conference_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prolific conferences' (booktitle, year, total) rows."""
     return publications.conference_year_totals(read_table(spark, data_dir, "bib_records"))
 
 
 def venue_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records matching the three venue name patterns, tagged with the pattern."""
     return publications.venue_search(read_table(spark, data_dir, "bib_records"))
 
 
 def dual_venue_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors with at least ten papers in both PVLDB-style and SIGMOD venues."""
     return publications.dual_venue_authors(read_table(spark, data_dir, "bib_records"))
 
 
 def papers_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conference papers per decade for every decade below 2019."""
     return publications.papers_per_decade(read_table(spark, data_dir, "bib_records"))
 
 
 def papers_per_decade_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conference papers per decade from 1970 to 2010."""
     return publications.papers_per_decade_between(read_table(spark, data_dir, "bib_records"))
 
 
 def top_data_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten authors with most article titles containing 'data' in any case."""
     return publications.top_data_authors(read_table(spark, data_dir, "bib_records"))
 
 
 def large_conferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conferences whose papers times proceedings exceed 100 pairs."""
     return publications.large_conferences(read_table(spark, data_dir, "bib_records"))
 
 
@@ -357,6 +408,7 @@ def fraud_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and approximate distinct paying accounts per day and route."""
     return payments.approx_distinct_payers(
         payments.classify_payments(read_table(spark, data_dir, "payment_msgs")))
 
@@ -375,6 +427,7 @@ def load_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_change_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each incoming product row inserts a new product or updates a known one."""
     return products.change_actions(read_table(spark, data_dir, "product_feed"))
 
 
@@ -387,3 +440,13 @@ def _table_profile_sql() -> str:
 
 
 TABLE_PROFILE_SQL = _table_profile_sql()
+
+
+def quote_spread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote spread and crossed-quote counts per day, symbol and exchange, over corrected quotes."""
+    return ticks.quote_spread_summary(ticks.quotes_of(_corrected(spark, data_dir)))
+
+
+def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily open, high, low and close trade prices per symbol and exchange, over corrected trades."""
+    return ticks.daily_price_bars(_trades(spark, data_dir))

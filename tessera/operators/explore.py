@@ -22,6 +22,11 @@ def top_k(df: DataFrame, keys: Sequence[Column | str], k: int) -> DataFrame:
     return df.orderBy(*keys).limit(k)
 
 
+def head_rows(df: DataFrame, n: int, keys: Sequence[Column | str]) -> DataFrame:
+    """The first ``n`` rows in a stated order (a bare ``limit`` would return arbitrary rows)."""
+    return df.orderBy(*keys).limit(n)
+
+
 def tail_rows(df: DataFrame, keys: Sequence[str], n: int = 30,
               nulls_lowest: Sequence[str] = ()) -> DataFrame:
     """The last ``n`` rows by ``keys`` ascending (NULL lowest), returned in ascending order."""

@@ -67,6 +67,17 @@ def bag_diff(a: DataFrame, b: DataFrame, a_only: str = "a_only", b_only: str = "
     return left.unionByName(right)
 
 
+def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Columns in the declared order and types, bound by name (a missing column is an error)."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def union_tagged(frames: dict[str, DataFrame], tag_col: str = "rec_type") -> DataFrame:
+    """``UNION ALL`` of frames with unlike columns: missing columns are NULL, each row tagged by its frame."""
+    tagged = [df.withColumn(tag_col, F.lit(tag)) for tag, df in frames.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+
+
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Keep one copy of each repeated row (NULLs and NaNs compare equal)."""
     return df.dropDuplicates()

@@ -9,7 +9,7 @@ many tasks instead of landing in one:
   (group, bucket) partition.
 * :func:`forward_fill` fills inside each (group, bucket) partition and then
   carries the last value of earlier buckets in through a small per-bucket
-  summary table, which is joined back on the same keys.
+  summary table (one row per bucket), which is joined back on the same keys.
 """
 
 from __future__ import annotations
@@ -72,6 +72,7 @@ def forward_fill(df: DataFrame, by: Sequence[str], on: str, order: Sequence[str]
     for c in columns:
         local = local.withColumn(f"_loc_{c}", F.last(c, ignorenulls=True).over(upto))
 
+    # Each bucket's last non-NULL value, aggregated map-side before its (small) shuffle.
     rank = F.struct("_us", *order)
     summary = rows.groupBy(*keys).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(f"_last_{c}") for c in columns])

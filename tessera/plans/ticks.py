@@ -318,6 +318,16 @@ def quotes_of(corrected: DataFrame) -> DataFrame:
                     "ask_pr", "ask_size"))
 
 
+def trades_on(trades: DataFrame, date: dt.date) -> DataFrame:
+    """One day's trades (the date is a typed literal, so it prunes ``trade_dt`` folders)."""
+    return trades.where(F.col("trade_dt") == F.lit(date))
+
+
+def quotes_on_traded_dates(quotes: DataFrame, trades: DataFrame) -> DataFrame:
+    """Quotes of the dates that have at least one trade (a semi join on the date alone)."""
+    return quotes.join(trades.select("trade_dt").distinct(), on="trade_dt", how="left_semi")
+
+
 def trade_moving_average(trades: DataFrame, span_minutes: int = 30) -> DataFrame:
     """Each trade with ``mov_avg_pr``: mean trade price of its series over ``[t - span, t]``."""
     return moving_average(trades.select(*SERIES, "event_tm", "event_seq_nb", "trade_pr"),
@@ -630,3 +640,52 @@ SELECT trade_dt, symbol, count(*) AS trades FROM trades WHERE trade_pr IS NOT NU
 DAILY_MARKET_REFRESH_SQL = (
     "SELECT * FROM (" + ENRICH_QUOTES_SQL + ") e WHERE e.trade_dt = (SELECT max(p.trade_dt) FROM ("
     + INGEST_TICKS_SQL + ") p WHERE p.partition = 'T')")
+
+
+def quote_spread_summary(quotes: DataFrame) -> DataFrame:
+    """Per day, symbol and exchange: quotes, mean and widest ask-bid spread, and crossed quotes.
+
+    ``crossed`` counts quotes whose ask is below the bid, a feed-quality signal.
+    Spreads use quotes with both prices; the counts use every quote row.
+    """
+    spread = F.col("ask_pr") - F.col("bid_pr")
+    return quotes.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.avg(spread).alias("mean_spread"),
+        F.max(spread).alias("max_spread"),
+        F.count_if(F.col("ask_pr") < F.col("bid_pr")).alias("crossed"))
+
+
+def daily_price_bars(trades: DataFrame) -> DataFrame:
+    """Per day, symbol and exchange: open, high, low and close trade price and the priced trades.
+
+    Open and close are the first and last priced trades by time, sequence
+    number and price.  One aggregation, combined map-side.
+    """
+    priced = trades.where(F.col("trade_pr").isNotNull())
+    order = F.struct(*TRADE_ORDER)
+    return priced.groupBy(*SERIES).agg(
+        F.min_by("trade_pr", order).alias("open_pr"),
+        F.max("trade_pr").alias("high_pr"),
+        F.min("trade_pr").alias("low_pr"),
+        F.max_by("trade_pr", order).alias("close_pr"),
+        F.count(F.lit(1)).alias("trades"))
+
+
+QUOTE_SPREAD_SUMMARY_SQL = PARSED_TICKS_SQL + """
+SELECT trade_dt, symbol, exchange, count(*) AS quotes, avg(ask_pr - bid_pr) AS mean_spread,
+       max(ask_pr - bid_pr) AS max_spread, count(*) FILTER (WHERE ask_pr < bid_pr) AS crossed
+FROM corrected WHERE rec_type = 'Q' GROUP BY 1, 2, 3
+"""
+
+DAILY_PRICE_BARS_SQL = PARSED_TICKS_SQL + """
+SELECT trade_dt, symbol, exchange,
+       max(trade_pr) FILTER (WHERE first_rank = 1) AS open_pr, max(trade_pr) AS high_pr, min(trade_pr) AS low_pr,
+       max(trade_pr) FILTER (WHERE last_rank = 1) AS close_pr, count(*) AS trades
+FROM (SELECT *,
+        row_number() OVER (PARTITION BY trade_dt, symbol, exchange ORDER BY event_tm, event_seq_nb, trade_pr) AS first_rank,
+        row_number() OVER (PARTITION BY trade_dt, symbol, exchange
+                           ORDER BY event_tm DESC, event_seq_nb DESC, trade_pr DESC) AS last_rank
+      FROM trades WHERE trade_pr IS NOT NULL)
+GROUP BY 1, 2, 3
+"""

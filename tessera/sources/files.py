@@ -62,6 +62,18 @@ def scan_partition(spark: SparkSession, root: str, column: str, value: str,
     return scan_parquet(spark, root, schema).where(F.col(column) == F.lit(value)).drop(column)
 
 
+def scan_symbol_files(spark: SparkSession, path: str, schema: StructType | str | None = None,
+                      symbol_col: str = "symbol") -> DataFrame:
+    """CSV files with one symbol each, the file name (without extension) giving the symbol.
+
+    One read of all files; the symbol comes from each row's file metadata, so no
+    per-file loop runs on the driver.
+    """
+    df = scan_csv(spark, path, schema)
+    name = F.col("_metadata.file_name")
+    return df.withColumn(symbol_col, F.regexp_extract(name, r"^(.*?)(\.[^.]*)?$", 1))
+
+
 def scan_log_tree(spark: SparkSession, root: str, glob: str = "*.log") -> DataFrame:
     """Lines of every matching file at any depth below ``root``: ``file_path``, ``value``.
 

@@ -65,6 +65,8 @@ CASES = [
     (jobs.load_product_dimension, products.LOAD_PRODUCT_DIMENSION_SQL),
     (jobs.product_change_actions, products.PRODUCT_CHANGE_ACTIONS_SQL),
     (jobs.table_profile, jobs.TABLE_PROFILE_SQL),
+    (jobs.quote_spread_summary, ticks.QUOTE_SPREAD_SUMMARY_SQL),
+    (jobs.daily_price_bars, ticks.DAILY_PRICE_BARS_SQL),
 ]
 
 
