@@ -88,6 +88,21 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     return df.dropna(how="any")
 
 
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of one column (NULL is one value)."""
+    return df.select(column).distinct()
+
+
+def distinct_row_count(df: DataFrame) -> DataFrame:
+    """Exact number of distinct rows, NULLs equal (``count(DISTINCT ...)`` would skip rows with a NULL)."""
+    return df.distinct().agg(F.count(F.lit(1)).alias("distinct_row_count"))
+
+
+def union_feeds(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Bag union of two feeds with the same columns, matched by name."""
+    return a.unionByName(b)
+
+
 def table_shape(df: DataFrame) -> DataFrame:
     """Row and column count in one row."""
     return df.agg(F.count(F.lit(1)).alias("row_count"),

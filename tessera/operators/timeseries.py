@@ -87,6 +87,30 @@ def forward_fill(df: DataFrame, by: Sequence[str], on: str, order: Sequence[str]
     return joined.drop("_us", "_b", *[f"_loc_{c}" for c in columns], *[f"_carry_{c}" for c in columns])
 
 
+def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str, values: Sequence[str],
+              order: Sequence[str] = (), bucket_minutes: int = 30) -> DataFrame:
+    """Backward as-of join: each left row gets, per value column, the last non-NULL value of a right
+    row of the same ``by`` group at or before its ``on`` time (NULL before any).
+
+    Right rows come first at equal times, then ``order`` decides (ascending,
+    NULL first).  Left rows are kept one for one.  Built as a tagged union and a
+    bucketed forward fill, so no inequality join is planned.
+    """
+    tag = "_asof_side"
+    right_part = right.select(*by, on, *order, *values, F.lit(0).alias(tag))
+    left_part = left.withColumn(tag, F.lit(1))
+    for c in values:
+        if c in left.columns:
+            raise ValueError(f"left already has a column named {c}")
+    events = left_part.unionByName(right_part, allowMissingColumns=True)
+    filled = forward_fill(events, by=by, on=on, order=[tag, *order], columns=values,
+                          bucket_minutes=bucket_minutes)
+    out = filled.where(F.col(tag) == 1)
+    for c in values:
+        out = out.drop(c).withColumnRenamed(f"{c}_filled", c)
+    return out.drop(tag, *[c for c in order if c not in left.columns])
+
+
 def running_last(df: DataFrame, by: Sequence[str], on: str, order: Sequence[str], value: str,
                  out: str = "last_value") -> DataFrame:
     """``LAST(value)`` over the default frame of a window ordered by ``on``.

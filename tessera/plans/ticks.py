@@ -403,9 +403,21 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
         F.col("mov_avg_pr_filled").alias("latest_mov_avg_pr"),
         F.date_sub("trade_dt", 1).alias("_prior_dt"))
 
-    closes = closing_prices(closes_from).select(
-        F.col("trade_dt").alias("_prior_dt"), "symbol", "exchange", "close_pr")
-    joined = enriched.join(closes, on=["_prior_dt", "symbol", "exchange"], how="left")
+    return join_prior_close(enriched, closing_prices(closes_from))
+
+
+def join_prior_close(enriched: DataFrame, closes: DataFrame) -> DataFrame:
+    """Add ``bid_pr_mv`` and ``ask_pr_mv``: bid and ask minus the close of the previous calendar day.
+
+    ``closes`` has one row per day, symbol and exchange (so no quote is
+    repeated); a quote without a close gets NULL moves.  The closes are small
+    (one row per series and day), and adaptive execution broadcasts them once
+    their size is measured.
+    """
+    prior = closes.select(F.col("trade_dt").alias("_prior_dt"), "symbol", "exchange", "close_pr")
+    if "_prior_dt" not in enriched.columns:
+        enriched = enriched.withColumn("_prior_dt", F.date_sub("trade_dt", 1))
+    joined = enriched.join(prior, on=["_prior_dt", "symbol", "exchange"], how="left")
     return joined.select(
         *ENRICHED_COLUMNS[:11],
         (F.col("bid_pr") - F.col("close_pr")).alias("bid_pr_mv"),

@@ -66,3 +66,19 @@ def test_last_by_puts_null_lowest(spark):
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz, s int, p decimal(10,2)")
     got = last_by(df, ["k"], ["t", "s", "p"], {"close": "p"}, count_as="n").collect()[0]
     assert got["close"] == Decimal("5") and got["n"] == 3
+
+
+def test_asof_join_matches_brute_force(spark):
+    from tessera.operators.timeseries import asof_join
+    rnd = random.Random(11)
+    right = [(rnd.choice(["A", "B"]), BASE + dt.timedelta(minutes=rnd.randint(0, 240)), i,
+              None if rnd.random() < 0.2 else rnd.randint(1, 99)) for i in range(300)]
+    left = [(j, rnd.choice(["A", "B", "C"]), BASE + dt.timedelta(minutes=rnd.randint(-10, 250))) for j in range(200)]
+    r = spark.createDataFrame(right, "k string, t timestamp_ntz, seq int, price int")
+    lf = spark.createDataFrame(left, "qid int, k string, t timestamp_ntz")
+    got = {row["qid"]: row["price"] for row in asof_join(lf, r, ["k"], "t", ["price"], order=["seq"]).collect()}
+    assert len(got) == len(left)
+    for qid, k, t in left:
+        cands = [x for x in right if x[0] == k and x[1] <= t and x[3] is not None]
+        want = max(cands, key=lambda x: (x[1], x[2]))[3] if cands else None
+        assert got[qid] == want
