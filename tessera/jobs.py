@@ -215,7 +215,8 @@ def daily_market_refresh(spark: SparkSession, data_dir: str, date: dt.date | Non
     Without ``date`` the latest trade date in the feed is refreshed.  Each stage
     writes its output and the next stage reads it back: the ingest by record
     type, then day ``date`` of corrected records, then day ``date`` of enriched
-    quotes; other days are never touched.
+    quotes; other days are never touched.  The prior day's closing prices are
+    computed from the ingested records without being republished.
     """
     root = run_dir(spark, "daily_market_refresh")
     staged, corrected_root, enriched_root = f"{root}/ingest", f"{root}/corrected", f"{root}/enriched"
@@ -224,9 +225,12 @@ def daily_market_refresh(spark: SparkSession, data_dir: str, date: dt.date | Non
     if date is None:
         date = records.where(F.col("partition") == "T").agg(F.max("trade_dt")).first()[0]
     prior = date - dt.timedelta(days=1)
-    ticks.load_end_of_day(records, corrected_root, dates=[prior, date])
-    corrected = scan_parquet(spark, corrected_root, ticks.CORRECTED_SCHEMA)
-    enriched = ticks.enrich_quotes(ticks.trades_of(corrected), ticks.quotes_of(corrected), date=date)
+    ticks.load_end_of_day(records, corrected_root, dates=[date])
+    corrected = scan_parquet(spark, corrected_root, ticks.CORRECTED_SCHEMA).where(F.col("trade_dt") == F.lit(date))
+    # The prior day's close comes from the corrected prior-day trades, computed here and not republished.
+    prior_trades = ticks.trades_of(ticks.correct_ticks(records, dates=[prior]))
+    enriched = ticks.enrich_quotes(ticks.trades_of(corrected).unionByName(prior_trades),
+                                   ticks.quotes_of(corrected), date=date)
     ticks.save_enriched(enriched, enriched_root)
     return (scan_parquet(spark, enriched_root, ticks.ENRICHED_SCHEMA)
             .where(F.col("trade_dt") == F.lit(date)).select(*ticks.ENRICHED_COLUMNS))
