@@ -425,7 +425,7 @@ def load_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "load_product_dimension")
     final = products.apply_batches(spark, feed, f"{root}/versions")
     table = f"product_dimension_{root.rsplit('/', 1)[-1]}"
-    (spark.read.parquet(final).write.mode("overwrite")
+    (spark.read.parquet(final).write.mode("errorifexists")
      .option("path", f"{root}/table").saveAsTable(table))
     return spark.table(table).select(*products.DIMENSION_COLUMNS)
 

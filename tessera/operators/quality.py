@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from functools import reduce
 
@@ -168,10 +167,3 @@ class StageMetrics:
         frame = spark.createDataFrame(self.rows(), METRICS_SCHEMA)
         frame.write.mode("append").parquet(log_path)
         return frame
-
-
-def timed(fn, *args, **kwargs):
-    """Run ``fn`` and return ``(result, seconds)``."""
-    start = time.perf_counter()
-    result = fn(*args, **kwargs)
-    return result, time.perf_counter() - start

@@ -4,8 +4,8 @@ All of them partition work by the caller's group columns plus a fixed-width
 time bucket, so one very busy group (a hot symbol on a busy day) is spread over
 many tasks instead of landing in one:
 
-* :func:`moving_average` copies each row into the next bucket as well (a "halo"),
-  so every trailing frame of at most one bucket width is complete inside one
+* :func:`moving_average` copies the rows near a bucket's end into the next
+  bucket as well (a "halo"), so every trailing frame is complete inside one
   (group, bucket) partition.
 * :func:`forward_fill` fills inside each (group, bucket) partition and then
   carries the last value of earlier buckets in through a small per-bucket
@@ -33,20 +33,30 @@ def time_bucket(micros: Column, width_us: int) -> Column:
 
 
 def moving_average(df: DataFrame, by: Sequence[str], on: str, value: str,
-                   span_minutes: int = 30, out: str = "mov_avg") -> DataFrame:
+                   span_minutes: int = 30, out: str = "mov_avg",
+                   bucket_minutes: int | None = None) -> DataFrame:
     """Unweighted mean of ``value`` over the trailing frame ``[t - span, t]`` of each row.
 
     Both ends are included, as are other rows at the same time and repeated rows;
     NULL values are skipped and a frame with none gives NULL.  The frame never
     leaves the row's ``by`` group.  The mean has the type Spark's ``avg`` gives
     (for ``decimal(10,2)`` that is ``decimal(14,6)``, rounded half up).
+
+    Work is partitioned by ``by`` plus a time bucket of ``bucket_minutes``
+    (default four spans, at least one span).  Rows in the last ``span`` of a
+    bucket are also copied into the next bucket, so every frame is complete
+    inside one partition; with the default width a quarter of the rows are copied.
     """
-    width = span_minutes * 60 * 1_000_000
+    bucket_minutes = max(bucket_minutes or 4 * span_minutes, span_minutes)
+    span = span_minutes * 60 * 1_000_000
+    width = bucket_minutes * 60 * 1_000_000
     rows = (df.withColumn("_us", epoch_micros(on))
-            .withColumn("_home", time_bucket(F.col("_us"), width))
-            .withColumn("_part", F.explode(F.array(F.col("_home"), F.col("_home") + F.lit(1)))))
+            .withColumn("_home", time_bucket(F.col("_us"), width)))
+    near_end = F.col("_us") >= (F.col("_home") + F.lit(1)) * F.lit(width) - F.lit(span)
+    copies = F.when(near_end, F.array(F.col("_home"), F.col("_home") + F.lit(1))).otherwise(F.array(F.col("_home")))
+    rows = rows.withColumn("_part", F.explode(copies))
     frame = (Window.partitionBy(*by, "_part").orderBy("_us")
-             .rangeBetween(-width, Window.currentRow))
+             .rangeBetween(-span, Window.currentRow))
     return (rows.withColumn(out, F.avg(value).over(frame))
             .where(F.col("_part") == F.col("_home"))
             .drop("_us", "_home", "_part"))

@@ -18,7 +18,7 @@ def with_bar_date(bars: DataFrame) -> DataFrame:
     return bars.withColumn("bar_date", F.to_date("bar_ts"))
 
 
-def store_daily_bars(bars: DataFrame, root: str) -> None:
+def store_daily_bars(bars: DataFrame, root: str, mode: str = "errorifexists") -> None:
     """Write bars as CSV with a header, one folder (and one file) per date and symbol.
 
     Rows are first grouped by date and symbol so each folder gets one file; a
@@ -27,7 +27,7 @@ def store_daily_bars(bars: DataFrame, root: str) -> None:
     """
     dated = with_bar_date(bars)
     grouped = dated.repartition("bar_date", "symbol").select(*BAR_FILE_COLUMNS, "bar_date", "symbol")
-    write_symbol_csv(grouped, root, partition_by=("bar_date", "symbol"))
+    write_symbol_csv(grouped, root, partition_by=("bar_date", "symbol"), mode=mode)
 
 
 def read_daily_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,7 @@ def apply_batches(spark: SparkSession, feed: DataFrame, root: str,
         rows = batch_rows(feed, b)
         nxt = rows if current is None else upsert(current, rows, ["product_id"], validate=False)
         path = f"{root}/v{b}"
-        nxt.write.mode("overwrite").parquet(path)
+        nxt.write.mode("errorifexists").parquet(path)
         current = spark.read.parquet(path)
     if path is None:
         raise ValueError("no batch to apply")

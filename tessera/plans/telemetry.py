@@ -35,7 +35,7 @@ def clean_frames(frames: DataFrame) -> DataFrame:
 
 
 def clean_telemetry(frames: DataFrame, out: str, metrics_log: str | None = None,
-                    partition_by: str = "game_num") -> list[tuple]:
+                    partition_by: str = "game_num", mode: str = "errorifexists") -> list[tuple]:
     """Clean frames, store them as Parquet by game and record stage metrics.
 
     Row counts after loading and after cleaning are observed during the write
@@ -45,7 +45,7 @@ def clean_telemetry(frames: DataFrame, out: str, metrics_log: str | None = None,
     metrics = StageMetrics("clean_telemetry")
     loaded = metrics.track(frames, "load")
     cleaned = metrics.track(clean_frames(loaded), "clean")
-    cleaned.write.mode("overwrite").partitionBy(partition_by).parquet(out)
+    cleaned.write.mode(mode).partitionBy(partition_by).parquet(out)
     if metrics_log:
         metrics.append_to(frames.sparkSession, metrics_log)
     return metrics.rows()

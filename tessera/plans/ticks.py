@@ -166,13 +166,14 @@ def parse_tick_lines(lines: DataFrame, line_col: str = "line", file_col: str = "
     )
 
 
-def ingest_ticks(lines: DataFrame, out: str) -> dict[str, int]:
+def ingest_ticks(lines: DataFrame, out: str, mode: str = "errorifexists") -> dict[str, int]:
     """Parse feed lines and store them as Parquet partitioned by ``partition`` (T, Q, B).
 
     Each record keeps the ``file_name`` it came from, and bad rows keep their raw
     text in ``raw_line`` so they can be corrected and resent.  The
     per-partition row counts are gathered while writing (no second pass) and
-    returned; they always add up to the number of input lines.
+    returned; they always add up to the number of input lines.  An existing
+    dataset at ``out`` is an error unless ``mode`` says otherwise.
 
     Storing the parsed records is also what keeps later stages cheap: filters
     of the correction and enrichment jobs then reach the Parquet scan (and the
@@ -189,7 +190,7 @@ def ingest_ticks(lines: DataFrame, out: str) -> dict[str, int]:
         F.count_if(F.col("partition") == "T").alias("T"),
         F.count_if(F.col("partition") == "Q").alias("Q"),
         F.count_if(F.col("partition") == "B").alias("B"))
-    observed.write.mode("overwrite").partitionBy("partition").parquet(out)
+    observed.write.mode(mode).partitionBy("partition").parquet(out)
     return {k: int(v) for k, v in obs.get.items()}
 
 
@@ -328,11 +329,16 @@ def quotes_on_traded_dates(quotes: DataFrame, trades: DataFrame) -> DataFrame:
     return quotes.join(trades.select("trade_dt").distinct(), on="trade_dt", how="left_semi")
 
 
-def trade_moving_average(trades: DataFrame, span_minutes: int = 30) -> DataFrame:
+# Width of the time buckets that split a series' work across tasks.
+BUCKET_MINUTES = 120
+
+
+def trade_moving_average(trades: DataFrame, span_minutes: int = 30,
+                         bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Each trade with ``mov_avg_pr``: mean trade price of its series over ``[t - span, t]``."""
     return moving_average(trades.select(*SERIES, "event_tm", "event_seq_nb", "trade_pr"),
                           by=SERIES, on="event_tm", value="trade_pr",
-                          span_minutes=span_minutes, out="mov_avg_pr")
+                          span_minutes=span_minutes, out="mov_avg_pr", bucket_minutes=bucket_minutes)
 
 
 # Order of trades in a series: time, then sequence number, then price (NULL lowest).
@@ -367,7 +373,7 @@ def trade_price_quantiles(trades: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
-                  date: dt.date | None = None) -> DataFrame:
+                  date: dt.date | None = None, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Quotes with the latest trade price, moving average and moves against the prior close.
 
     For each quote, among trades of the same day, symbol and exchange at or
@@ -388,7 +394,7 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
     else:
         closes_from = trades
 
-    with_avg = trade_moving_average(trades, span_minutes)
+    with_avg = trade_moving_average(trades, span_minutes, bucket_minutes)
     events = (with_avg.select(*SERIES, "event_tm", "event_seq_nb", "trade_pr", "mov_avg_pr",
                               F.lit(0).alias("_kind"))
               .unionByName(quotes.select(*SERIES, "event_tm", "event_seq_nb", "bid_pr", "bid_size",
@@ -396,7 +402,7 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
                            allowMissingColumns=True))
     filled = forward_fill(events, by=SERIES, on="event_tm",
                           order=["_kind", "event_seq_nb", "trade_pr"],
-                          columns=["trade_pr", "mov_avg_pr"], bucket_minutes=span_minutes)
+                          columns=["trade_pr", "mov_avg_pr"], bucket_minutes=bucket_minutes)
     enriched = filled.where(F.col("_kind") == 1).select(
         *SERIES, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size",
         F.col("trade_pr_filled").alias("latest_trade_pr"),

@@ -89,8 +89,12 @@ def scan_log_tree(spark: SparkSession, root: str, glob: str = "*.log") -> DataFr
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                  mode: str = "overwrite") -> None:
-    """Replace (or append to) a Parquet dataset, optionally split into partition folders."""
+                  mode: str = "errorifexists") -> None:
+    """Write a Parquet dataset, optionally split into partition folders.
+
+    By default an existing dataset is an error; pass ``mode="overwrite"`` to
+    replace it or ``"append"`` to add to it.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -114,28 +118,37 @@ def append_by_date(df: DataFrame, path: str, dates: Iterable, date_col: str = "t
      .write.mode("append").partitionBy(date_col).parquet(path))
 
 
-def stage_table(df: DataFrame, name: str, temporary: bool = True) -> DataFrame:
-    """Name an intermediate result so SQL can query it; a managed table when not temporary."""
+def stage_table(df: DataFrame, name: str, temporary: bool = True, path: str | None = None) -> DataFrame:
+    """Name an intermediate result so SQL can query it.
+
+    Temporary: a view in this session.  Otherwise a catalog table (stored at
+    ``path`` when given); an existing table of that name is an error.
+    """
     if temporary:
         df.createOrReplaceTempView(name)
     else:
-        df.write.mode("overwrite").saveAsTable(name)
+        writer = df.write.mode("errorifexists")
+        if path:
+            writer = writer.option("path", path)
+        writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
 
-def write_text_report(df: DataFrame, path: str, columns: Sequence[str], sep: str = ",") -> None:
+def write_text_report(df: DataFrame, path: str, columns: Sequence[str], sep: str = ",",
+                      mode: str = "errorifexists") -> None:
     """Write one text line per row, the columns joined by ``sep`` (for example ``label,count``)."""
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode(mode).text(path)
 
 
-def write_symbol_csv(bars: DataFrame, root: str, partition_by: Sequence[str] = ("bar_date", "symbol")) -> None:
+def write_symbol_csv(bars: DataFrame, root: str, partition_by: Sequence[str] = ("bar_date", "symbol"),
+                     mode: str = "errorifexists") -> None:
     """Store bars as CSV with a header, one folder per date and symbol.
 
     Doubles are written in full precision and NaN as the text ``NaN`` so that a
     read with :func:`read_symbol_csv` returns the same values; NULL is an empty field.
     """
-    (bars.write.mode("overwrite")
+    (bars.write.mode(mode)
      .option("header", True)
      .option("nullValue", "")
      .option("nanValue", "NaN")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_sql_table(df: DataFrame, url: str, table: str, mode: str = "overwrite",
+def write_sql_table(df: DataFrame, url: str, table: str, mode: str = "errorifexists",
                     properties: dict | None = None) -> None:
-    """Load rows into a SQL table (replacing it by default)."""
+    """Load rows into a SQL table; an existing table is an error unless ``mode`` says otherwise."""
     df.write.jdbc(url=url, table=table, mode=mode, properties=properties or {})
 
 

@@ -71,6 +71,7 @@ def start_route_totals(messages: DataFrame, sink: str, checkpoint: str,
     totals = route_totals(classify_payments(messages))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch replaces only the folder this query wrote for the same batch id.
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     writer = (totals.writeStream.outputMode("update")

@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
+
 from tessera.operators.timeseries import forward_fill, last_by, moving_average
 
 BASE = dt.datetime(2026, 3, 2, 9, 30)
@@ -26,7 +28,8 @@ def _brute_average(rows, span):
     return out
 
 
-def test_moving_average_matches_brute_force_across_bucket_edges(spark):
+@pytest.mark.parametrize("bucket_minutes", [30, 45, 120])
+def test_moving_average_matches_brute_force_across_bucket_edges(spark, bucket_minutes):
     rnd = random.Random(3)
     rows = []
     for _ in range(400):
@@ -36,7 +39,7 @@ def test_moving_average_matches_brute_force_across_bucket_edges(spark):
         rows.append((k, t, v))
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v double")
     got = sorted((r["k"], r["t"], r["v"] or -1.0, r["avg"]) for r in
-                 moving_average(df, ["k"], "t", "v", 30, "avg").collect())
+                 moving_average(df, ["k"], "t", "v", 30, "avg", bucket_minutes=bucket_minutes).collect())
     want = sorted((k, t, v or -1.0, a) for k, t, v, a in _brute_average(rows, dt.timedelta(minutes=30)))
     assert len(got) == len(want)
     for g, w in zip(got, want):
