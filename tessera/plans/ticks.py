@@ -236,17 +236,26 @@ def good_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("partition").isin("T", "Q"))
 
 
-def correct_ticks(records: DataFrame, dates: Iterable[dt.date] | None = None) -> DataFrame:
+def correct_ticks(records: DataFrame, dates: Iterable[dt.date] | None = None,
+                  cluster_by_day: bool = False) -> DataFrame:
     """Keep the latest-arriving version of each trade and quote.
 
     A version's identity is ``(rec_type, trade_dt, symbol, exchange, event_tm,
     event_seq_nb)``.  Rows with a NULL identity field or NULL ``arrival_tm`` are
     dropped; all rows tied on the greatest arrival stay (a line delivered twice
     gives two equal rows).  ``dates`` limits the result to those trade dates.
+
+    With ``cluster_by_day`` the one shuffle the window needs is a range
+    partitioning on the identity's leading fields instead of a hash: each
+    task then holds a contiguous run of (type, day, symbol, ...) and a write
+    partitioned by day produces a few files per day rather than one per task
+    and day.  A busy symbol-day is still split, as ranges cut through event times.
     """
     good = good_records(records)
     if dates is not None:
         good = good.where(F.col("trade_dt").isin(list(dates)))
+    if cluster_by_day:
+        good = good.repartitionByRange("rec_type", "trade_dt", "symbol", "exchange", "event_tm")
     return latest_wins(good, IDENTITY, "arrival_tm").select(*CORRECTED_COLUMNS)
 
 
@@ -268,7 +277,7 @@ def load_end_of_day(records: DataFrame, out: str, dates: Iterable[dt.date] | Non
     Only the days present in the result are overwritten; other days stay as they
     were, and a rerun for the same days changes nothing.
     """
-    corrected = correct_ticks(records, dates)
+    corrected = correct_ticks(records, dates, cluster_by_day=True)
     overwrite_partitions(corrected, out, ["rec_type", "trade_dt"])
     return corrected
 
