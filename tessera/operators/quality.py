@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -19,14 +19,15 @@ def latest_wins(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Keep the rows whose ``version`` is the greatest of their key.
 
     Rows with a NULL key field or a NULL version are dropped; rows tied on the
-    greatest version all stay.  One shuffle on the key (a window, not an
-    aggregate joined back).
+    greatest version all stay, repeats included.  The greatest version per key
+    is an aggregate (combined map-side, so a key with a huge group of copies
+    shrinks to one row before the shuffle), and the rows are then kept by a
+    semi join on ``(key, version)``, which adaptive execution splits when one
+    key is skewed.
     """
     kept = df.where(_all_not_null([*key, version]))
-    newest = Window.partitionBy(*key)
-    return (kept.withColumn("_newest", F.max(version).over(newest))
-            .where(F.col(version) == F.col("_newest"))
-            .drop("_newest"))
+    newest = kept.groupBy(*key).agg(F.max(version).alias(version))
+    return kept.join(newest, on=[*key, version], how="left_semi")
 
 
 def latest_wins_keep_null_keys(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -34,10 +35,11 @@ def latest_wins_keep_null_keys(df: DataFrame, key: Sequence[str], version: str)
 
     A row stays when its version is non-NULL and equals its group's greatest.
     """
-    newest = Window.partitionBy(*key)
-    return (df.withColumn("_newest", F.max(version).over(newest))
-            .where(F.col(version).isNotNull() & (F.col(version) == F.col("_newest")))
-            .drop("_newest"))
+    kept = df.where(F.col(version).isNotNull())
+    newest = (kept.groupBy(*key).agg(F.max(version).alias("_newest"))
+              .select(*[F.col(k).alias(f"_k_{k}") for k in key], "_newest"))
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key])
+    return kept.join(newest, on=cond & (F.col(version) == F.col("_newest")), how="left_semi")
 
 
 def duplicate_audit(df: DataFrame, key: Sequence[str], version: str,
@@ -45,12 +47,13 @@ def duplicate_audit(df: DataFrame, key: Sequence[str], version: str,
     """Every row of a key that has more than one non-NULL version, with that count.
 
     Rows with a NULL key field are ignored; a key's rows with a NULL version are
-    still listed when the key qualifies.
+    still listed when the key qualifies.  The counts are an aggregate joined
+    back to the rows on the key.
     """
-    per_key = Window.partitionBy(*key)
-    return (df.where(_all_not_null(key))
-            .withColumn(count_as, F.count(version).over(per_key))
-            .where(F.col(count_as) > 1))
+    keyed = df.where(_all_not_null(key))
+    counts = (keyed.groupBy(*key).agg(F.count(version).alias(count_as))
+              .where(F.col(count_as) > 1))
+    return keyed.join(counts, on=list(key), how="inner")
 
 
 def bag_diff(a: DataFrame, b: DataFrame, a_only: str = "a_only", b_only: str = "b_only",

@@ -16,8 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -32,36 +35,73 @@ def time_bucket(micros: Column, width_us: int) -> Column:
     return ((micros - F.pmod(micros, F.lit(width_us))) / F.lit(width_us)).cast("long")
 
 
-def moving_average(df: DataFrame, by: Sequence[str], on: str, value: str,
-                   span_minutes: int = 30, out: str = "mov_avg",
-                   bucket_minutes: int | None = None) -> DataFrame:
-    """Unweighted mean of ``value`` over the trailing frame ``[t - span, t]`` of each row.
-
-    Both ends are included, as are other rows at the same time and repeated rows;
-    NULL values are skipped and a frame with none gives NULL.  The frame never
-    leaves the row's ``by`` group.  The mean has the type Spark's ``avg`` gives
-    (for ``decimal(10,2)`` that is ``decimal(14,6)``, rounded half up).
+def windowed_mean(instants: DataFrame, by: Sequence[str], on: str, sum_col: str, count_col: str,
+                  span_minutes: int, out: str, avg_type, sum_type,
+                  bucket_minutes: int | None = None) -> DataFrame:
+    """Trailing-frame mean over rows already reduced to one per ``(by, on)`` with a sum and a count.
 
-    Work is partitioned by ``by`` plus a time bucket of ``bucket_minutes``
-    (default four spans, at least one span).  Rows in the last ``span`` of a
-    bucket are also copied into the next bucket, so every frame is complete
-    inside one partition; with the default width a quarter of the rows are copied.
+    ``out`` is the frame's total divided by its count (NULL when the count is
+    0), computed like Spark's ``avg``.  The window is partitioned by ``by`` plus
+    a time bucket of ``bucket_minutes`` (default four spans); instants in the
+    last ``span`` of a bucket are also copied into the next bucket, so every
+    frame is complete inside one partition.
     """
     bucket_minutes = max(bucket_minutes or 4 * span_minutes, span_minutes)
     span = span_minutes * 60 * 1_000_000
     width = bucket_minutes * 60 * 1_000_000
-    rows = (df.withColumn("_us", epoch_micros(on))
+    rows = (instants.withColumn("_us", epoch_micros(on))
             .withColumn("_home", time_bucket(F.col("_us"), width)))
     near_end = F.col("_us") >= (F.col("_home") + F.lit(1)) * F.lit(width) - F.lit(span)
     copies = F.when(near_end, F.array(F.col("_home"), F.col("_home") + F.lit(1))).otherwise(F.array(F.col("_home")))
     rows = rows.withColumn("_part", F.explode(copies))
     frame = (Window.partitionBy(*by, "_part").orderBy("_us")
              .rangeBetween(-span, Window.currentRow))
-    return (rows.withColumn(out, F.avg(value).over(frame))
+    total = F.sum(sum_col).over(frame).cast(sum_type)
+    count = F.sum(count_col).over(frame)
+    if isinstance(avg_type, DecimalType):
+        mean = (total / count.cast(DecimalType(20, 0))).cast(avg_type)
+    else:
+        mean = (total / count).cast(avg_type)
+    return (rows.withColumn(out, F.when(count > 0, mean))
             .where(F.col("_part") == F.col("_home"))
             .drop("_us", "_home", "_part"))
 
 
+def average_types(df: DataFrame, value: str):
+    """The type ``avg(value)`` returns and the type its running sum is kept in."""
+    dtype = df.schema[value].dataType
+    if isinstance(dtype, DecimalType):
+        return (DecimalType(min(38, dtype.precision + 4), min(38, dtype.scale + 4)),
+                DecimalType(min(38, dtype.precision + 10), dtype.scale))
+    return DoubleType(), DoubleType()
+
+
+def moving_average(df: DataFrame, by: Sequence[str], on: str, value: str,
+                   span_minutes: int = 30, out: str = "mov_avg",
+                   bucket_minutes: int | None = None) -> DataFrame:
+    """Unweighted mean of ``value`` over the trailing frame ``[t - span, t]`` of each row.
+
+    Both ends are included, as are other rows at the same time and repeated rows;
+    NULL values are skipped and a frame with none gives NULL.  The frame never
+    leaves the row's ``by`` group; a row with a NULL time or group field gets
+    NULL.  The mean has the type and rounding of Spark's ``avg`` (for
+    ``decimal(10,2)`` that is ``decimal(14,6)``, rounded half up).
+
+    Rows are first reduced to one per group and instant (sum and count, combined
+    map-side), so repeated rows and busy instants cost nothing extra; the
+    bucketed window of :func:`windowed_mean` runs over those instants, and the
+    means are joined back to the rows on ``(by, on)`` (adaptive execution
+    splits a skewed join partition).
+    """
+    avg_type, sum_type = average_types(df, value)
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*by, on]])
+    instants = (df.where(present).groupBy(*by, on)
+                .agg(F.sum(value).alias("_sum"), F.count(value).alias("_n")))
+    averaged = windowed_mean(instants, by, on, "_sum", "_n", span_minutes, out, avg_type, sum_type,
+                             bucket_minutes).select(*by, on, out)
+    return df.join(averaged, on=[*by, on], how="left").select(*df.columns, out)
+
+
 def forward_fill(df: DataFrame, by: Sequence[str], on: str, order: Sequence[str],
                  columns: Sequence[str], bucket_minutes: int = 30,
                  suffix: str = "_filled") -> DataFrame:
@@ -98,27 +138,42 @@ def forward_fill(df: DataFrame, by: Sequence[str], on: str, order: Sequence[str]
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str, values: Sequence[str],
-              order: Sequence[str] = (), bucket_minutes: int = 30) -> DataFrame:
+              order: Sequence[str] = (), bucket_minutes: int = 30,
+              right_unique: bool = False) -> DataFrame:
     """Backward as-of join: each left row gets, per value column, the last non-NULL value of a right
     row of the same ``by`` group at or before its ``on`` time (NULL before any).
 
-    Right rows come first at equal times, then ``order`` decides (ascending,
-    NULL first).  Left rows are kept one for one.  Built as a tagged union and a
-    bucketed forward fill, so no inequality join is planned.
+    Right rows come first at equal times, then ``order`` decides among them
+    (ascending, NULL first).  Left rows are kept one for one; a left row with a
+    NULL time or group field gets NULL values.
+
+    Both sides are first reduced to one row per group and instant (the right
+    side to its last value per column there, the left side to its distinct
+    instants), combined map-side.  A bucketed forward fill runs over these
+    instants, and the filled values are joined back to the left rows on
+    ``(by, on)``.  So no inequality join is planned, and many rows at one
+    instant cost no more than one.  Pass ``right_unique`` when ``right``
+    already has one row per ``(by, on)`` to skip its reduction.
     """
-    tag = "_asof_side"
-    right_part = right.select(*by, on, *order, *values, F.lit(0).alias(tag))
-    left_part = left.withColumn(tag, F.lit(1))
     for c in values:
         if c in left.columns:
             raise ValueError(f"left already has a column named {c}")
-    events = left_part.unionByName(right_part, allowMissingColumns=True)
-    filled = forward_fill(events, by=by, on=on, order=[tag, *order], columns=values,
+    keys = [*by, on]
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in keys])
+    tag = "_asof_side"
+    rank = F.struct(*order) if order else F.lit(0)
+    if right_unique:
+        right_instants = right.where(present).select(*keys, *values)
+    else:
+        right_instants = right.where(present).groupBy(*keys).agg(
+            *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(c) for c in values])
+    right_instants = right_instants.withColumn(tag, F.lit(0))
+    left_instants = left.where(present).select(*keys).distinct().withColumn(tag, F.lit(1))
+    events = right_instants.unionByName(left_instants, allowMissingColumns=True)
+    filled = forward_fill(events, by=by, on=on, order=[tag], columns=values,
                           bucket_minutes=bucket_minutes)
-    out = filled.where(F.col(tag) == 1)
-    for c in values:
-        out = out.drop(c).withColumnRenamed(f"{c}_filled", c)
-    return out.drop(tag, *[c for c in order if c not in left.columns])
+    found = filled.where(F.col(tag) == 1).select(*keys, *[F.col(f"{c}_filled").alias(c) for c in values])
+    return left.join(found, on=keys, how="left").select(*left.columns, *values)
 
 
 def running_last(df: DataFrame, by: Sequence[str], on: str, order: Sequence[str], value: str,
@@ -128,9 +183,14 @@ def running_last(df: DataFrame, by: Sequence[str], on: str, order: Sequence[str]
     The default frame ends at the current row's last peer, so the result is the
     value of the last row sharing this row's ``on`` (last by ``order``, NULL
     lowest), or NULL if that value is NULL; earlier times never matter.
+    Computed as one aggregate per group and instant (combined map-side) joined
+    back on ``(by, on)``; rows with a NULL group or time field match each other.
     """
-    peers = Window.partitionBy(*by, on)
-    return df.withColumn(out, F.max_by(F.col(value), F.struct(*order)).over(peers))
+    keys = [*by, on]
+    last = (df.groupBy(*keys).agg(F.max_by(F.col(value), F.struct(*order)).alias(out))
+            .select(*[F.col(k).alias(f"_k_{k}") for k in keys], out))
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+    return df.join(last, on=cond, how="left").select(*df.columns, out)
 
 
 def last_by(df: DataFrame, by: Sequence[str], order: Sequence[str], values: dict[str, str],

@@ -24,7 +24,8 @@ from tessera.functions.parsing import (COUNT_PATTERN, parse_count, parse_date, p
                                        parse_time)
 from tessera.operators.quality import (duplicate_audit, latest_wins, latest_wins_keep_null_keys,
                                        bag_diff)
-from tessera.operators.timeseries import forward_fill, last_by, moving_average, running_last
+from tessera.operators.timeseries import (asof_join, average_types, last_by, moving_average,
+                                          running_last, windowed_mean)
 from tessera.sources.files import overwrite_partitions
 
 # Columns of a parsed feed record, in storage order.
@@ -236,26 +237,17 @@ def good_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("partition").isin("T", "Q"))
 
 
-def correct_ticks(records: DataFrame, dates: Iterable[dt.date] | None = None,
-                  cluster_by_day: bool = False) -> DataFrame:
+def correct_ticks(records: DataFrame, dates: Iterable[dt.date] | None = None) -> DataFrame:
     """Keep the latest-arriving version of each trade and quote.
 
     A version's identity is ``(rec_type, trade_dt, symbol, exchange, event_tm,
     event_seq_nb)``.  Rows with a NULL identity field or NULL ``arrival_tm`` are
     dropped; all rows tied on the greatest arrival stay (a line delivered twice
     gives two equal rows).  ``dates`` limits the result to those trade dates.
-
-    With ``cluster_by_day`` the one shuffle the window needs is a range
-    partitioning on the identity's leading fields instead of a hash: each
-    task then holds a contiguous run of (type, day, symbol, ...) and a write
-    partitioned by day produces a few files per day rather than one per task
-    and day.  A busy symbol-day is still split, as ranges cut through event times.
     """
     good = good_records(records)
     if dates is not None:
         good = good.where(F.col("trade_dt").isin(list(dates)))
-    if cluster_by_day:
-        good = good.repartitionByRange("rec_type", "trade_dt", "symbol", "exchange", "event_tm")
     return latest_wins(good, IDENTITY, "arrival_tm").select(*CORRECTED_COLUMNS)
 
 
@@ -277,7 +269,7 @@ def load_end_of_day(records: DataFrame, out: str, dates: Iterable[dt.date] | Non
     Only the days present in the result are overwritten; other days stay as they
     were, and a rerun for the same days changes nothing.
     """
-    corrected = correct_ticks(records, dates, cluster_by_day=True)
+    corrected = correct_ticks(records, dates)
     overwrite_partitions(corrected, out, ["rec_type", "trade_dt"])
     return corrected
 
@@ -403,19 +395,26 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
     else:
         closes_from = trades
 
-    with_avg = trade_moving_average(trades, span_minutes, bucket_minutes)
-    events = (with_avg.select(*SERIES, "event_tm", "event_seq_nb", "trade_pr", "mov_avg_pr",
-                              F.lit(0).alias("_kind"))
-              .unionByName(quotes.select(*SERIES, "event_tm", "event_seq_nb", "bid_pr", "bid_size",
-                                         "ask_pr", "ask_size", F.lit(1).alias("_kind")),
-                           allowMissingColumns=True))
-    filled = forward_fill(events, by=SERIES, on="event_tm",
-                          order=["_kind", "event_seq_nb", "trade_pr"],
-                          columns=["trade_pr", "mov_avg_pr"], bucket_minutes=bucket_minutes)
-    enriched = filled.where(F.col("_kind") == 1).select(
+    # One row per series and instant: price total and count for the moving average, and the
+    # instant's last priced trade (by sequence number, then price).
+    present = (F.col("trade_dt").isNotNull() & F.col("symbol").isNotNull()
+               & F.col("exchange").isNotNull() & F.col("event_tm").isNotNull())
+    avg_type, sum_type = average_types(trades, "trade_pr")
+    priced = F.col("trade_pr").isNotNull()
+    instants = trades.where(present).groupBy(*SERIES, "event_tm").agg(
+        F.sum("trade_pr").alias("_sum"), F.count("trade_pr").alias("_n"),
+        F.max_by("trade_pr", F.when(priced, F.struct("event_seq_nb", "trade_pr"))).alias("trade_pr"))
+    averaged = windowed_mean(instants, SERIES, "event_tm", "_sum", "_n", span_minutes, "mov_avg_pr",
+                             avg_type, sum_type, bucket_minutes)
+    joined = asof_join(quotes.select(*SERIES, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr",
+                                     "ask_size"),
+                       averaged.select(*SERIES, "event_tm", "trade_pr", "mov_avg_pr"),
+                       by=SERIES, on="event_tm", values=["trade_pr", "mov_avg_pr"],
+                       bucket_minutes=bucket_minutes, right_unique=True)
+    enriched = joined.select(
         *SERIES, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size",
-        F.col("trade_pr_filled").alias("latest_trade_pr"),
-        F.col("mov_avg_pr_filled").alias("latest_mov_avg_pr"),
+        F.col("trade_pr").alias("latest_trade_pr"),
+        F.col("mov_avg_pr").alias("latest_mov_avg_pr"),
         F.date_sub("trade_dt", 1).alias("_prior_dt"))
 
     return join_prior_close(enriched, closing_prices(closes_from))
