@@ -119,3 +119,18 @@ def test_quantiles_within_tolerance(spark, data_root):
             slack = max(1, int(0.01 * n))
             allowed = prices[max(0, rank - 1 - slack): rank + slack]
             assert approx[key][col] in allowed
+
+
+def test_hot_group_of_copies_is_kept_whole(spark):
+    arr_old, arr_new = at(D, 17, 0), at(D, 18, 0)
+    hot = [(D, "QRX", "X", at(D, 10, 0), 1, arr_new, Decimal("10"))] * 3000
+    rows = hot + [(D, "QRX", "X", at(D, 10, 0), 1, arr_old, Decimal("9")),
+                  (D, "QRX", "X", at(D, 10, 10), 2, arr_old, Decimal("20"))]
+    trades = spark.createDataFrame(rows, TRADES).withColumn("rec_type", F.lit("T"))
+    kept = latest_wins(trades, ["rec_type", "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"],
+                       "arrival_tm")
+    counts = {r["trade_pr"]: r["count"] for r in kept.groupBy("trade_pr").count().collect()}
+    assert counts == {Decimal("10"): 3000, Decimal("20"): 1}
+    averaged = {(r["event_tm"], r["mov_avg_pr"]) for r in ticks.trade_moving_average(kept).collect()}
+    assert averaged == {(at(D, 10, 0), Decimal("10")),
+                        (at(D, 10, 10), Decimal((10 * 3000 + 20) / 3001).quantize(Decimal("0.000001")))}
