@@ -454,3 +454,8 @@ def quote_spread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily open, high, low and close trade prices per symbol and exchange, over corrected trades."""
     return ticks.daily_price_bars(_trades(spark, data_dir))
+
+
+def team_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean player speed of each team in each game, over cleaned frames."""
+    return telemetry.team_speed(_clean_frames(spark, data_dir))

@@ -68,6 +68,16 @@ def mean_player_speed(frames: DataFrame) -> DataFrame:
         F.avg(speed).alias("mean_speed"), F.count(F.lit(1)).alias("frames"))
 
 
+def team_speed(frames: DataFrame) -> DataFrame:
+    """Mean player speed of each team (players 0-2 are team 0, 3-5 team 1) in each game."""
+    per_player = _players(frames.select("game_num", *[f"p{i}_vel_{a}" for i in PLAYERS for a in AXES]),
+                          {"vx": "p{i}_vel_x", "vy": "p{i}_vel_y", "vz": "p{i}_vel_z"})
+    speed = norm3(F.col("vx"), F.col("vy"), F.col("vz"))
+    team = F.when(F.col("player") < 3, 0).otherwise(1)
+    return per_player.groupBy("game_num", team.alias("team")).agg(
+        F.avg(speed).alias("mean_speed"), F.count(F.lit(1)).alias("player_frames"))
+
+
 def player_ball_distance(frames: DataFrame) -> DataFrame:
     """Distance from each player to the ball in every frame."""
     cols = ["game_num", "event_id", *[f"ball_pos_{a}" for a in AXES],
@@ -157,6 +167,11 @@ MEAN_PLAYER_SPEED_SQL = _clean_frames_sql() + "SELECT game_num, player, avg(spee
         f"SELECT game_num, {i} AS player, sqrt(p{i}_vel_x*p{i}_vel_x + p{i}_vel_y*p{i}_vel_y + p{i}_vel_z*p{i}_vel_z) AS speed FROM clean"
         for i in PLAYERS) + ") GROUP BY game_num, player"
 
+TEAM_SPEED_SQL = _clean_frames_sql() + "SELECT game_num, CASE WHEN player < 3 THEN 0 ELSE 1 END AS team, avg(speed) AS mean_speed, count(*) AS player_frames FROM (" + \
+    " UNION ALL ".join(
+        f"SELECT game_num, {i} AS player, sqrt(p{i}_vel_x*p{i}_vel_x + p{i}_vel_y*p{i}_vel_y + p{i}_vel_z*p{i}_vel_z) AS speed FROM clean"
+        for i in PLAYERS) + ") GROUP BY 1, 2"
+
 PLAYER_BALL_DISTANCE_SQL = _clean_frames_sql() + " UNION ALL ".join(
     f"SELECT game_num, event_id, {i} AS player, sqrt((p{i}_pos_x - ball_pos_x)*(p{i}_pos_x - ball_pos_x)"
     f" + (p{i}_pos_y - ball_pos_y)*(p{i}_pos_y - ball_pos_y) + (p{i}_pos_z - ball_pos_z)*(p{i}_pos_z - ball_pos_z)) AS distance FROM clean"

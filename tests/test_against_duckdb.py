@@ -67,6 +67,7 @@ CASES = [
     (jobs.table_profile, jobs.TABLE_PROFILE_SQL),
     (jobs.quote_spread_summary, ticks.QUOTE_SPREAD_SUMMARY_SQL),
     (jobs.daily_price_bars, ticks.DAILY_PRICE_BARS_SQL),
+    (jobs.team_speed, telemetry.TEAM_SPEED_SQL),
 ]
 
 

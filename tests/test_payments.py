@@ -59,3 +59,16 @@ def test_approx_payers_close_to_exact(spark, data_root):
         got = approx[(r["d"], r["route"])]
         assert got["messages"] == r["n"]
         assert abs(got["payers"] - r["p"]) <= (1 if r["p"] < 20 else 0.05 * r["p"])
+
+
+def test_restart_picks_up_only_new_files(spark, scratch):
+    src = f"{scratch}/in"
+    first = frame(spark).where("msg_offset < 4")
+    first.write.parquet(src)
+    q = stream.start_fraud_routing(stream.read_payments(spark, src), f"{scratch}/out", f"{scratch}/cp")
+    q.awaitTermination()
+    frame(spark).where("msg_offset >= 4").write.mode("append").parquet(src)
+    q = stream.start_fraud_routing(stream.read_payments(spark, src), f"{scratch}/out", f"{scratch}/cp")
+    q.awaitTermination()
+    offsets = sorted(r["msg_offset"] for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert offsets == list(range(len(MESSAGES)))
