@@ -1,21 +1,22 @@
 """Time-series operators on irregular event series.
 
-All of them partition work by the caller's group columns plus a fixed-width
-time bucket, so one very busy group (a hot symbol on a busy day) is spread over
-many tasks instead of landing in one:
-
-* :func:`moving_average` copies the rows near a bucket's end into the next
+Two ideas keep a very busy series (a hot symbol on a busy day) from landing in
+one task:
+
+* Rows are first reduced to one per group and instant with an aggregate that
+  Spark combines map-side, so repeated rows and crowded instants shrink before
+  any shuffle; results are joined back to the rows on ``(group, instant)``.
+* Windows are partitioned by the group plus a fixed-width time bucket.
+  :func:`windowed_mean` copies the instants near a bucket's end into the next
   bucket as well (a "halo"), so every trailing frame is complete inside one
-  (group, bucket) partition.
-* :func:`forward_fill` fills inside each (group, bucket) partition and then
+  (group, bucket) partition; :func:`forward_fill` fills inside each bucket and
   carries the last value of earlier buckets in through a small per-bucket
-  summary table (one row per bucket), which is joined back on the same keys.
+  summary table joined back on the same keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
