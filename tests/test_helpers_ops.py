@@ -36,3 +36,18 @@ def test_head_rows_and_semi_join(spark):
     quotes = spark.createDataFrame([(d1, 1), (d2, 2), (d2, 3)], "trade_dt date, q int")
     trades = spark.createDataFrame([(d2, 9), (d2, 8)], "trade_dt date, t int")
     assert sorted(r["q"] for r in quotes_on_traded_dates(quotes, trades).collect()) == [2, 3]
+
+
+def test_csv_text_and_partition_sources(spark, scratch):
+    from tessera.sources.files import scan_csv, scan_partition, scan_text, write_parquet
+    with open(f"{scratch}/loans.csv", "w") as fh:
+        fh.write('Loan Category, Returned Cheque ,Income\nHOUSING,2,45000.5\nEDUCATION,0,\n')
+    loans = scan_csv(spark, f"{scratch}/loans.csv", tidy=True)
+    assert loans.columns == ["loan_category", "returned_cheque", "income"]
+    assert sorted((r[0], r[1]) for r in loans.collect()) == [("EDUCATION", 0), ("HOUSING", 2)]
+    lines = scan_text(spark, f"{scratch}/loans.csv", with_path=True).collect()
+    assert len(lines) == 3 and lines[0]["file_path"].endswith("loans.csv")
+    df = spark.createDataFrame([(1, "T"), (2, "Q"), (3, "T")], "v int, kind string")
+    write_parquet(df, f"{scratch}/kinds", partition_by=["kind"])
+    trades = scan_partition(spark, f"{scratch}/kinds", "kind", "T")
+    assert trades.columns == ["v"] and sorted(r["v"] for r in trades.collect()) == [1, 3]
