@@ -134,3 +134,33 @@ def test_hot_group_of_copies_is_kept_whole(spark):
     averaged = {(r["event_tm"], r["mov_avg_pr"]) for r in ticks.trade_moving_average(kept).collect()}
     assert averaged == {(at(D, 10, 0), Decimal("10")),
                         (at(D, 10, 10), Decimal((10 * 3000 + 20) / 3001).quantize(Decimal("0.000001")))}
+
+
+def test_refreshing_one_day_leaves_other_days_untouched(spark, scratch):
+    import os
+    prior = D - dt.timedelta(days=1)
+    arr = at(D, 17, 0)
+    trades = [(day, "A", "X", at(day, 10, m), m, arr, Decimal(m + 1)) for day in (prior, D) for m in range(0, 60, 7)]
+    quotes = [(day, "A", "X", at(day, 10, m, 30), m, arr, Decimal("5"), 1, Decimal("6"), 1)
+              for day in (prior, D) for m in range(0, 60, 11)]
+    t = spark.createDataFrame(trades, TRADES)
+    q = spark.createDataFrame(quotes, QUOTES)
+    out = f"{scratch}/enriched"
+    ticks.save_enriched(ticks.enrich_quotes(t, q), out)
+    prior_dir = f"{out}/trade_dt={prior}"
+    before = {f: os.path.getmtime(os.path.join(prior_dir, f)) for f in os.listdir(prior_dir)}
+    first = sorted(spark.read.parquet(out).collect())
+    ticks.save_enriched(ticks.enrich_quotes(t, q, date=D), out)
+    after = {f: os.path.getmtime(os.path.join(prior_dir, f)) for f in os.listdir(prior_dir)}
+    assert before == after
+    assert sorted(spark.read.parquet(out).collect()) == first
+
+
+def test_scorer_model_beats_majority_class(spark, data_root):
+    from tessera import jobs
+    scored = jobs.next_scorer_model(spark, f"{data_root}/sf0.1").collect()
+    assert scored and all(0 <= r["predicted_player"] <= 5 and 0.0 <= r["p_predicted"] <= 1.0 for r in scored)
+    labels = [r["player_scoring_next"] for r in scored]
+    majority = max(labels.count(p) for p in set(labels)) / len(labels)
+    accuracy = sum(r["predicted_player"] == r["player_scoring_next"] for r in scored) / len(scored)
+    assert accuracy > majority
