@@ -138,27 +138,18 @@ def forward_fill(df: DataFrame, by: Sequence[str], on: str, order: Sequence[str]
     return joined.drop("_us", "_b", *[f"_loc_{c}" for c in columns], *[f"_carry_{c}" for c in columns])
 
 
-def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str, values: Sequence[str],
-              order: Sequence[str] = (), bucket_minutes: int = 30,
-              right_unique: bool = False) -> DataFrame:
-    """Backward as-of join: each left row gets, per value column, the last non-NULL value of a right
-    row of the same ``by`` group at or before its ``on`` time (NULL before any).
-
-    Right rows come first at equal times, then ``order`` decides among them
-    (ascending, NULL first).  Left rows are kept one for one; a left row with a
-    NULL time or group field gets NULL values.
-
-    Both sides are first reduced to one row per group and instant (the right
-    side to its last value per column there, the left side to its distinct
-    instants), combined map-side.  A bucketed forward fill runs over these
-    instants, and the filled values are joined back to the left rows on
-    ``(by, on)``.  So no inequality join is planned, and many rows at one
-    instant cost no more than one.  Pass ``right_unique`` when ``right``
-    already has one row per ``(by, on)`` to skip its reduction.
+def asof_fill_instants(left: DataFrame, right: DataFrame, by: Sequence[str], on: str,
+                       values: Sequence[str], order: Sequence[str] = (), bucket_minutes: int = 30,
+                       right_unique: bool = False) -> DataFrame:
+    """The distinct ``(by, on)`` instants of ``left``, each with the as-of values from ``right``.
+
+    Per value column: the last non-NULL value of a right row of the same group
+    at or before the instant (right rows first at equal times, then ``order``,
+    ascending with NULL first); NULL before any.  Both sides are reduced to one
+    row per group and instant first (combined map-side), and a bucketed
+    :func:`forward_fill` runs over the union of those instants.  Pass
+    ``right_unique`` when ``right`` already has one row per ``(by, on)``.
     """
-    for c in values:
-        if c in left.columns:
-            raise ValueError(f"left already has a column named {c}")
     keys = [*by, on]
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in keys])
     tag = "_asof_side"
@@ -173,8 +164,27 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str, val
     events = right_instants.unionByName(left_instants, allowMissingColumns=True)
     filled = forward_fill(events, by=by, on=on, order=[tag], columns=values,
                           bucket_minutes=bucket_minutes)
-    found = filled.where(F.col(tag) == 1).select(*keys, *[F.col(f"{c}_filled").alias(c) for c in values])
-    return left.join(found, on=keys, how="left").select(*left.columns, *values)
+    return filled.where(F.col(tag) == 1).select(*keys, *[F.col(f"{c}_filled").alias(c) for c in values])
+
+
+def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str, values: Sequence[str],
+              order: Sequence[str] = (), bucket_minutes: int = 30,
+              right_unique: bool = False) -> DataFrame:
+    """Backward as-of join: each left row gets, per value column, the last non-NULL value of a right
+    row of the same ``by`` group at or before its ``on`` time (NULL before any).
+
+    Right rows come first at equal times, then ``order`` decides among them
+    (ascending, NULL first).  Left rows are kept one for one; a left row with a
+    NULL time or group field gets NULL values.  The values are found per
+    distinct instant (:func:`asof_fill_instants`) and joined back to the left
+    rows on ``(by, on)``, so no inequality join is planned and many rows at one
+    instant cost no more than one.
+    """
+    for c in values:
+        if c in left.columns:
+            raise ValueError(f"left already has a column named {c}")
+    found = asof_fill_instants(left, right, by, on, values, order, bucket_minutes, right_unique)
+    return left.join(found, on=[*by, on], how="left").select(*left.columns, *values)
 
 
 def running_last(df: DataFrame, by: Sequence[str], on: str, order: Sequence[str], value: str,

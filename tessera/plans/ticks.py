@@ -24,7 +24,7 @@ from tessera.functions.parsing import (COUNT_PATTERN, parse_count, parse_date, p
                                        parse_time)
 from tessera.operators.quality import (duplicate_audit, latest_wins, latest_wins_keep_null_keys,
                                        bag_diff)
-from tessera.operators.timeseries import (asof_join, average_types, last_by, moving_average,
+from tessera.operators.timeseries import (asof_fill_instants, average_types, last_by, moving_average,
                                           running_last, windowed_mean)
 from tessera.sources.files import overwrite_partitions
 
@@ -406,18 +406,23 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
         F.max_by("trade_pr", F.when(priced, F.struct("event_seq_nb", "trade_pr"))).alias("trade_pr"))
     averaged = windowed_mean(instants, SERIES, "event_tm", "_sum", "_n", span_minutes, "mov_avg_pr",
                              avg_type, sum_type, bucket_minutes)
-    joined = asof_join(quotes.select(*SERIES, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr",
-                                     "ask_size"),
-                       averaged.select(*SERIES, "event_tm", "trade_pr", "mov_avg_pr"),
-                       by=SERIES, on="event_tm", values=["trade_pr", "mov_avg_pr"],
-                       bucket_minutes=bucket_minutes, right_unique=True)
-    enriched = joined.select(
-        *SERIES, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size",
-        F.col("trade_pr").alias("latest_trade_pr"),
-        F.col("mov_avg_pr").alias("latest_mov_avg_pr"),
-        F.date_sub("trade_dt", 1).alias("_prior_dt"))
-
-    return join_prior_close(enriched, closing_prices(closes_from))
+    found = asof_fill_instants(quotes, averaged.select(*SERIES, "event_tm", "trade_pr", "mov_avg_pr"),
+                               by=SERIES, on="event_tm", values=["trade_pr", "mov_avg_pr"],
+                               bucket_minutes=bucket_minutes, right_unique=True)
+    # The prior close is attached to the (fewer) distinct quote instants, so the quote rows
+    # themselves are shuffled only once, for the final join.
+    closes = closing_prices(closes_from).select(
+        F.col("trade_dt").alias("_prior_dt"), "symbol", "exchange", "close_pr")
+    instants = (found.withColumn("_prior_dt", F.date_sub("trade_dt", 1))
+                .join(closes, on=["_prior_dt", "symbol", "exchange"], how="left")
+                .select(*SERIES, "event_tm", F.col("trade_pr").alias("latest_trade_pr"),
+                        F.col("mov_avg_pr").alias("latest_mov_avg_pr"), "close_pr"))
+    joined = quotes.select(*SERIES, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size").join(
+        instants, on=[*SERIES, "event_tm"], how="left")
+    return joined.select(
+        *ENRICHED_COLUMNS[:11],
+        (F.col("bid_pr") - F.col("close_pr")).alias("bid_pr_mv"),
+        (F.col("ask_pr") - F.col("close_pr")).alias("ask_pr_mv"))
 
 
 def join_prior_close(enriched: DataFrame, closes: DataFrame) -> DataFrame:
