@@ -1 +1 @@
-"""Reusable DataFrame operators."""
+"""Reusable ``DataFrame -> DataFrame`` operators: time series, data quality, exploration, dimensions."""

@@ -1,0 +1,2 @@
+"""Domain jobs composed from the operators: feed, bank, bibliography, forum, vehicle, log,
+telemetry, payment, product and bar data."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous feed ingest, payment routing and running route totals."""
