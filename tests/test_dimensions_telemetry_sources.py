@@ -100,3 +100,13 @@ def test_team_model_quality(spark, data_root):
     assert all(0.0 <= p <= 1.0 for p in probs)
     if min(counts.get(0, 0), counts.get(1, 0)) >= 30:
         assert telemetry.roc_auc(scored, "team_scoring_next", "p_team1") >= 0.80
+
+
+def test_metrics_log_is_appended(spark, data_root, scratch):
+    frames = spark.read.parquet(f"{data_root}/odd/telemetry_frames.parquet")
+    for run in range(2):
+        telemetry.clean_telemetry(frames, f"{scratch}/frames{run}", metrics_log=f"{scratch}/metrics")
+    log = spark.read.parquet(f"{scratch}/metrics").collect()
+    assert sorted(r["stage"] for r in log) == ["clean", "clean", "load", "load"]
+    loads = {r["row_count"] for r in log if r["stage"] == "load"}
+    assert loads == {frames.count()} and {r["column_count"] for r in log} == {53}
