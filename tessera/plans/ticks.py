@@ -55,7 +55,7 @@ def _empty_to_null(c):
 
 
 def parse_tick_lines(lines: DataFrame, line_col: str = "line", file_col: str = "file_name",
-                     id_col: str = "line_id", keep: Sequence[str] = ()) -> DataFrame:
+                     id_col: str = "line_id", keep: Sequence[str] = (), fmt: str = "auto") -> DataFrame:
     """Parse feed lines into typed records tagged ``T``, ``Q`` or ``B`` in ``partition``.
 
     Lines of files ending ``.json`` are JSON objects (``event_type`` is the record
@@ -70,12 +70,19 @@ def parse_tick_lines(lines: DataFrame, line_col: str = "line", file_col: str = "
     bad (``B``, every parsed column NULL) when its type is not exactly ``T`` or
     ``Q``, it has too few fields, a present date, time or price is malformed, or
     a number overflows its column type.  Prices round half up to cents.
-    ``keep`` names input columns to carry along unchanged.
+    ``keep`` names input columns to carry along unchanged.  ``fmt`` is
+    ``"auto"`` (JSON for files ending ``.json``), ``"csv"`` or ``"json"``; with
+    a fixed format no file column is needed.
 
     The work is one pass of column expressions.  Each line is split or decoded
     once, in its own projection, and later steps only read fields of that result.
     """
-    is_json = F.col(file_col).endswith(".json")
+    if fmt == "auto":
+        is_json = F.col(file_col).endswith(".json")
+    elif fmt in ("csv", "json"):
+        is_json = F.lit(fmt == "json")
+    else:
+        raise ValueError(f"unknown feed format {fmt!r}")
     line = F.col(line_col)
     decoded = lines.select(
         F.col(id_col).alias("line_id"), *[F.col(c) for c in keep],
@@ -167,6 +174,16 @@ def parse_tick_lines(lines: DataFrame, line_col: str = "line", file_col: str = "
     )
 
 
+def parse_ticks_csv(lines: DataFrame, **options) -> DataFrame:
+    """:func:`parse_tick_lines` for lines that are all CSV."""
+    return parse_tick_lines(lines, fmt="csv", **options)
+
+
+def parse_ticks_json(lines: DataFrame, **options) -> DataFrame:
+    """:func:`parse_tick_lines` for lines that are all JSON objects."""
+    return parse_tick_lines(lines, fmt="json", **options)
+
+
 def ingest_ticks(lines: DataFrame, out: str, mode: str = "errorifexists") -> dict[str, int]:
     """Parse feed lines and store them as Parquet partitioned by ``partition`` (T, Q, B).
 

@@ -82,3 +82,13 @@ def test_counts_add_up(spark, data_root):
     counts = {r["partition"]: r["count"] for r in parsed.groupBy("partition").count().collect()}
     assert sum(counts.values()) == lines.count()
     assert set(counts) <= {"T", "Q", "B"}
+
+
+def test_fixed_formats_need_no_file_column(spark):
+    from tessera.plans.ticks import parse_ticks_csv, parse_ticks_json
+    csv = spark.createDataFrame([(1, T.format(price="2.5"))], "line_id bigint, line string")
+    assert parse_ticks_csv(csv).collect()[0]["trade_pr"] == Decimal("2.50")
+    js = spark.createDataFrame([(1, '{"trade_dt":"2026-03-02","arrival_tm":"2026-03-02 17:00:00.1",'
+                                   '"event_type":"T","symbol":"A","event_tm":"2026-03-02 10:00:00.1",'
+                                   '"event_seq_nb":7,"exchange":"X","trade_pr":3}')], "line_id bigint, line string")
+    assert parse_ticks_json(js).collect()[0]["trade_pr"] == Decimal("3.00")
