@@ -176,3 +176,12 @@ PLAYER_BALL_DISTANCE_SQL = _clean_frames_sql() + " UNION ALL ".join(
     f"SELECT game_num, event_id, {i} AS player, sqrt((p{i}_pos_x - ball_pos_x)*(p{i}_pos_x - ball_pos_x)"
     f" + (p{i}_pos_y - ball_pos_y)*(p{i}_pos_y - ball_pos_y) + (p{i}_pos_z - ball_pos_z)*(p{i}_pos_z - ball_pos_z)) AS distance FROM clean"
     for i in PLAYERS)
+
+_FRAME_COLUMNS = ("(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns "
+                  "WHERE table_name = 'telemetry_frames')")
+
+TELEMETRY_STAGE_METRICS_SQL = _clean_frames_sql() + f"""
+SELECT 'load' AS stage, (SELECT count(*) FROM telemetry_frames) AS row_count, {_FRAME_COLUMNS} AS column_count
+UNION ALL
+SELECT 'clean', (SELECT count(*) FROM clean), {_FRAME_COLUMNS}
+"""

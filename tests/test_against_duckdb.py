@@ -68,6 +68,7 @@ CASES = [
     (jobs.quote_spread_summary, ticks.QUOTE_SPREAD_SUMMARY_SQL),
     (jobs.daily_price_bars, ticks.DAILY_PRICE_BARS_SQL),
     (jobs.team_speed, telemetry.TEAM_SPEED_SQL),
+    (jobs.telemetry_stage_metrics, telemetry.TELEMETRY_STAGE_METRICS_SQL),
 ]
 
 
