@@ -125,11 +125,13 @@ def scan_pii(docs: DataFrame, text: str = "text", out: str = "pii") -> DataFrame
     get an empty array.
     """
     found = with_values(docs, text, out)
+    own = [c for c in docs.columns if c != out]
     terms = revealing_terms(found.select(text, out), text, out)
-    key = F.when(F.size(out) > 0, F.sha1(text))
-    return (found.withColumn("_pii_key", key).join(terms, F.col("_pii_key") == F.col("text_key"), "left")
-            .select(*[c for c in docs.columns if c != out],
-                    F.concat(out, F.coalesce("terms", F.array().cast(SPAN))).alias(out)))
+    # most rows hold nothing and take no part in the join
+    plain = found.where(F.size(out) == 0).select(*own, F.array().cast(SPAN).alias(out))
+    held = (found.where(F.size(out) > 0).withColumn("_pii_key", F.sha1(text))
+            .join(terms.withColumnRenamed("text_key", "_pii_key").withColumnRenamed("terms", "_pii_terms"), "_pii_key", "left"))
+    return plain.unionByName(held.select(*own, F.concat(out, F.coalesce("_pii_terms", F.array().cast(SPAN))).alias(out)))
 
 
 def masked(text: Column, spans: Column) -> Column:

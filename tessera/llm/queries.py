@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, language, licenses, pii, secrets
+from tessera.llm import (bpe, fingerprints, language, licenses, mixing, near_duplicates, neighbours, pii,
+                         secrets, warc)
 from tessera.llm.spans import joined
 from tessera.llm.storage import ship_library
+from tessera.session import run_dir
 from tessera.sources.files import read_table
 
 
@@ -72,3 +74,37 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    ship_library(spark)
+    return fingerprints.compare_edited(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes."""
+    ship_library(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    sized = docs.select("doc_id", "source", "text")
+    return mixing.mix(sized).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    ship_library(spark)
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate component of every document and whether the document is kept."""
+    ship_library(spark)
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and list the records."""
+    ship_library(spark)
+    path = run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
