@@ -9,9 +9,9 @@ Documents that agree in a band of registers become candidates.  The counts of la
 and equal registers and the set sizes give the likeliest similarity; pairs that may be near
 enough are confirmed on their full sets.  Documents with equal sets are one candidate.
 
-In a band shared by very many sets each one is compared with the band's leader only.  Sets that
-turn out not to belong to the leader's component are then compared with all others in the band,
-so no link is lost.
+In a band shared by very many sets each one is first compared with the band's leader only.  Sets
+that turn out not to belong to the leader's component are then compared with all others that
+have this leader, block by block, so no link is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ BASE, RATE = 1.001, 20.0
 MARGIN = 0.14
 #: Sets in a band that are compared pair by pair.
 SMALL_BAND = 64
+#: Documents on either side of a comparison in blocks.
+BLOCK = 512
 
 _random = np.random.default_rng(5)
 _ODD = _random.integers(0, 2 ** 63, SHINGLE, dtype="u8") * np.uint64(2) + np.uint64(1)
@@ -107,6 +109,11 @@ def _near_enough(threshold: float) -> Column:
     return check("sketch_a", "sketch_b", "size_a", "size_b")
 
 
+def _are_linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def _linked(percent: int) -> Column:
     @F.arrow_udf("boolean")
     def check(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -114,9 +121,7 @@ def _linked(percent: int) -> Column:
         for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True):
             if last is None or y != last:
                 last, known = y, shingles(y)
-            found = shingles(x)
-            common = len(np.intersect1d(found, known, assume_unique=True))
-            result.append(100 * common >= percent * (len(found) + len(known) - common))
+            result.append(_are_linked(shingles(x), known, percent))
         return pa.array(result, pa.bool_())
     return check("text_a", "text_b")
 
@@ -131,6 +136,58 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int
                   "near-duplicate-links")
 
 
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """``leader, leader_size, id, n_shingles`` for the members of large bands.
+
+    A band is led by the member found in the most large bands: it is the most typical one and
+    has the most links.  Bands of one group mostly share their leader and become one.
+    """
+    found_in = members.groupBy("id").agg(F.count("*").alias("bands"))
+    order = F.struct("bands", (-F.col("id")).alias("back"), F.col("n_shingles").alias("size"))
+    leaders = members.join(found_in, "id").groupBy("band").agg(F.max(order).alias("top"))
+    return members.join(leaders, "band").select(
+        (-F.col("top.back")).alias("leader"), F.col("top.size").alias("leader_size"), "id", "n_shingles").distinct()
+
+
+def _links_of_the_rest(led: DataFrame, found: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between members outside their leader's component and all other members.
+
+    Both sides are cut into blocks and every pair of blocks meets in a task of its own, which
+    returns one link for each document and component at most.
+    """
+    component = lambda c: found.select(F.col("id").alias(c), F.col("component").alias(f"{c}_component"))
+    placed = (led.select("leader", "id").join(component("id"), "id", "left").join(component("leader"), "leader", "left")
+              .select("leader", "id", F.coalesce("id_component", "id").alias("component"),
+                      F.coalesce("leader_component", "leader").alias("main")))
+    apart = F.col("component") != F.col("main")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = (placed.groupBy("leader").agg(blocks(F.count_if(apart)).alias("rows"), blocks(F.count("*")).alias("columns"))
+             .where("rows > 0"))
+    placed = placed.join(sizes, "leader").join(texts, "id")
+    mine = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asking = placed.where(apart).select("leader", "id", "component", "body", mine("rows").alias("row"), every("columns").alias("column"))
+    others = placed.select("leader", "id", "component", "body", mine("columns").alias("column"), every("rows").alias("row"))
+    others = others.toDF(*others.columns)  # new names for the planner, which would confuse both sides
+
+    def compare(x: pd.DataFrame, y: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(x) and len(y):
+            sets = [shingles(t) for t in y["body"]]
+            sketches, ids, components = np.array([sketch(s) for s in sets]), y["id"].to_numpy(), y["component"].to_numpy()
+            for id_, own, text in zip(x["id"], x["component"], x["body"], strict=True):
+                found, linked = shingles(text), {own}
+                agree = (sketches == sketch(found)).mean(1)
+                for j in np.flatnonzero(agree >= percent / 100 - MARGIN):
+                    if components[j] not in linked and _are_linked(found, sets[j], percent):
+                        linked.add(components[j])
+                        out.append((min(id_, ids[j]), max(id_, ids[j])))
+        return pd.DataFrame(out, columns=["a", "b"], dtype="i8")
+
+    keys = ["leader", "row", "column"]
+    return asking.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInPandas(compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """``key, n_shingles, component_id, kept`` of every row.
 
@@ -147,28 +204,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
                                                 F.first("sketch").alias("sketch"), F.first("bands").alias("bands")),
                   "near-duplicate-sets")
     in_band = sets.select(F.explode("bands").alias("band"), "id", "n_shingles")
-    shared = in_band.groupBy("band").agg(F.count("*").alias("sets"), F.min("id").alias("leader"),
-                                         F.min_by("n_shingles", "id").alias("leader_size")).where("sets > 1")
+    shared = in_band.groupBy("band").agg(F.count("*").alias("sets")).where("sets > 1")
     members = stored(in_band.join(shared, "band"), "near-duplicate-bands")
     alike = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)  # sizes that allow a link
-    is_small = F.col("sets") <= SMALL_BAND
-    listed = members.where(is_small).groupBy("band").agg(F.sort_array(F.collect_list(F.struct("id", "n_shingles"))).alias("all"))
+    listed = (members.where(F.col("sets") <= SMALL_BAND).groupBy("band")
+              .agg(F.sort_array(F.collect_list(F.struct("id", "n_shingles"))).alias("all")))
     of_small = listed.select(F.explode("all").alias("x"), "all").select("x", F.explode(F.filter(
         "all", lambda y: (y["id"] > F.col("x.id")) & alike(y["n_shingles"], F.col("x.n_shingles")))).alias("y"))
-    of_large = members.where(~is_small & (F.col("id") > F.col("leader")) & alike(F.col("n_shingles"), F.col("leader_size")))
+    led = stored(_with_leaders(members.where(F.col("sets") > SMALL_BAND)), "near-duplicate-leaders")
+    of_large = led.where((F.col("id") != F.col("leader")) & alike(F.col("n_shingles"), F.col("leader_size")))
     texts = source.where(F.col("id").isNotNull()).join(sets.select("id"), "id", "left_semi")
     links = _confirmed(of_small.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-                       .union(of_large.select("leader", "id")), sets, texts, percent)
+                       .union(of_large.select(F.least("leader", "id"), F.greatest("leader", "id"))), sets, texts, percent)
     found = connected_components(links)
-
-    large = members.where(~is_small).select("band", "id", "n_shingles", "leader")
-    placed = large.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    leads = found.select(F.col("id").alias("leader"), F.col("component").alias("led"))
-    placed = stored(placed.join(leads, "leader", "left").withColumn("led", F.coalesce("led", "leader")), "near-duplicate-rest")
-    apart = placed.where("component <> led").select("band", F.col("id").alias("a"), F.col("n_shingles").alias("size"),
-                                                    F.col("component").alias("other"))
-    rest = apart.join(placed, "band").where((F.col("component") != F.col("other")) & alike(F.col("size"), F.col("n_shingles")))
-    more = _confirmed(rest.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")), sets, texts, percent)
+    more = stored(_links_of_the_rest(led, found, texts, percent), "near-duplicate-links")
     if more.limit(1).count():
         found = connected_components(links.union(more))
 
