@@ -26,8 +26,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Words kept with their ids in each of two generations; a bound on memory, not on results.
-CACHED_WORDS = 200_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 100_000
+#: Pairs of tokens whose compatibility is remembered.
+CACHED_PAIRS = 300_000
 SPACES = "\t-\r \x85\xa0  -     　"
 
 
@@ -78,42 +79,75 @@ class Coder:
             self.endings.add_word(token.decode("latin-1"), (i, len(token)))
         self.endings.make_automaton()
         self.shown = self.tokens | {i: t.encode() for t, i in self.special.items()}
-        self.compatible: dict[tuple[int, int], bool] = {}
+        # how each token was made: the rank of its merge (-1: a single byte) and the two merged tokens
+        self.made = {new: (rank, *pair) for pair, (rank, new) in reversed(self.ranks.items())}
+        self.made |= {i: (-1, i, i) for i, t in self.tokens.items() if len(t) == 1}
+        self.alone: dict[int, bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.words = _Words(self)
 
     def merged(self, data: bytes) -> list[int]:
-        """Ids by repeated merging of the pair of lowest rank: the definition, used on one or two tokens."""
+        """Ids by repeated merging of the pair of lowest rank: the definition of the encoding."""
         parts = [self.ids[data[i:i + 1]] for i in range(len(data))]
         while len(parts) > 1:
             found = [(self.ranks[pair], i) for i, pair in enumerate(zip(parts, parts[1:])) if pair in self.ranks]
             if not found:
                 break
-            (_, new), at = min(found)
+            (_, new), at = min(found, key=lambda x: (x[0][0], x[1]))
             parts[at:at + 2] = [new]
         return parts
 
-    def follows(self, before: int, token: int) -> bool:
-        """Whether ``token`` may stand after ``before`` (-1: at the start) in an encoding."""
-        pair = before, token
-        known = self.compatible.get(pair)
+    def starts(self, token: int) -> bool:
+        """Whether the token's own bytes are encoded as this token."""
+        known = self.alone.get(token)
         if known is None:
-            if len(self.compatible) >= CACHED_PAIRS:
-                self.compatible.clear()
-            ids = [token] if before < 0 else [before, token]
-            known = self.compatible[pair] = self.merged(b"".join(map(self.tokens.get, ids))) == ids
+            known = self.alone[token] = self.merged(self.tokens[token]) == [token]
         return known
 
+    def compatible(self, left: int, right: int) -> bool:
+        """Whether the bytes of both tokens are encoded as just these two.
+
+        Their merges are undone from the last to the first.  Each time, the pieces that then meet
+        at the border must have no merge of their own that would have come earlier.
+        """
+        ranks, made, latest = self.ranks, self.made, len(self.ranks)
+        while True:
+            across = ranks.get((left, right))
+            if across is not None and across[0] < latest:
+                return False
+            left_rank, _, left_end = made[left]
+            right_rank, right_start, _ = made[right]
+            if left_rank > right_rank:
+                left, latest = left_end, left_rank
+            elif right_rank >= 0:  # equal merges are done from left to right, so one across the border precedes
+                right, latest = right_start, right_rank + 1
+            else:
+                return True
+
     def encode_word(self, word: str) -> list[int]:
         data = word.encode()
-        last = [(-1, 0)] + [None] * len(data)  # for every prefix: its last token and where that begins
+        last = [-1] * (len(data) + 1)  # for every prefix: its last token
+        pairs, known = self.pairs, self.pairs.get
+        if len(pairs) > CACHED_PAIRS:
+            pairs.clear()
         for end, (token, length) in self.endings.iter(data.decode("latin-1")):
-            start = end + 1 - length
-            if last[end + 1] is None and last[start] is not None and self.follows(last[start][0], token):
-                last[end + 1] = token, start
+            end += 1
+            if last[end] >= 0:
+                continue
+            if length == end:
+                fits = self.starts(token)
+            else:
+                before = last[end - length]
+                pair = before << 20 | token
+                fits = known(pair)
+                if fits is None:
+                    fits = pairs[pair] = before >= 0 and self.compatible(before, token)
+            if fits:
+                last[end] = token
         ids, at = [], len(data)
         while at:
-            token, at = last[at]
-            ids.append(token)
+            ids.append(last[at])
+            at -= len(self.tokens[last[at]])
         return ids[::-1]
 
     def encode(self, text: str) -> bytes:
@@ -164,9 +198,11 @@ def encode(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         coder = _coder(vocabulary)
-        found = [b"" if t is None else coder.encode(t) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype="i4")
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "i4")))
+        found, ends = bytearray(), [0]
+        for t in texts:
+            found += coder.encode(t.as_py() or "")
+            ends.append(len(found) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, "i4")))
     return F.when(text.isNotNull(), ids(text))
 
 
@@ -175,5 +211,5 @@ def decode(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
         coder = _coder(vocabulary)
-        return pa.array([None if x is None else coder.decode(x) for x in lists.to_pylist()], pa.string())
+        return pa.array([coder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
     return text(ids)
