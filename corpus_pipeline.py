@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 
 from tessera.llm import bpe, language, mixing, near_duplicates, pii
 from tessera.llm.queries import is_held_out
-from tessera.llm.storage import ship_library, stored
+from tessera.llm.storage import prepare_workers, stored
 from tessera.sources.files import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: no text, or none with a letter."""
-    ship_library(spark)
+    prepare_workers(spark)
     model = language.fit(docs.where(~F.coalesce(is_held_out(), F.lit(False))))
     return docs.where(language.identify(F.col("text"), model)["language"] != language.UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, and one row of each id.  Rows without id stay."""
-    ship_library(spark)
+    prepare_workers(spark)
     found = near_duplicates.near_duplicates(docs)
     kept = found.where(F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id")
     return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
@@ -43,18 +43,18 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of the words."""
-    ship_library(spark)
+    prepare_workers(spark)
     mixed = mixing.mix(docs, cut_last=False)
     return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
-    ship_library(spark)
+    prepare_workers(spark)
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = docs.select("doc_id", "source", "text", bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    return coded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                        (bpe.decode(F.col("ids"), vocabulary) == F.col("text")).alias("decodes_exactly"))
+    coded = docs.select("doc_id", "source", "text", bpe.round_trip(F.col("text"), vocabulary).alias("c"))
+    return coded.select("doc_id", "source", "c.ids", F.size("c.ids").cast("long").alias("n_tokens"),
+                        (F.col("c.decoded") == F.coalesce("text", F.lit(""))).alias("decodes_exactly"))
 
 
 STAGES = [

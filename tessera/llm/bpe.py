@@ -213,3 +213,18 @@ def decode(ids: Column, vocabulary: str) -> Column:
         coder = _coder(vocabulary)
         return pa.array([coder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
     return text(ids)
+
+
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """``struct<ids, decoded>``: both directions in one pass through the Python workers; NULL counts as empty."""
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        coder, found, ends, decoded = _coder(vocabulary), bytearray(), [0], []
+        for t in texts:
+            ids = coder.encode(t.as_py() or "")
+            found += ids
+            ends.append(len(found) // 4)
+            decoded.append(coder.decode(np.frombuffer(ids, "i4").tolist()))
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, "i4")))
+        return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.string())], ["ids", "decoded"])
+    return both(text)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.llm import (bpe, fingerprints, language, licenses, mixing, near_duplicates, neighbours, pii,
                          secrets, warc)
 from tessera.llm.spans import joined
-from tessera.llm.storage import ship_library
+from tessera.llm.storage import prepare_workers
 from tessera.session import run_dir
 from tessera.sources.files import read_table
 
@@ -39,18 +39,17 @@ def pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document with digests of its ids and of the text decoded from them."""
-    ship_library(spark)
+    prepare_workers(spark)
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = read_table(spark, data_dir, "documents").select(
-        "doc_id", bpe.encode(F.coalesce("text", F.lit("")), vocabulary).alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+    coded = read_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("c"))
+    return coded.select("doc_id", F.size("c.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("c.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("c.decoded", 256).alias("decoded_sha256"))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences named or quoted in every document, with the places of the short notices."""
-    ship_library(spark)
+    prepare_workers(spark)
     found = read_table(spark, data_dir, "documents").select("doc_id", licenses.scan(F.col("text")).alias("f"))
     places, templates = F.col("f.places"), F.col("f.templates")
     labels = lambda *of: F.array_join(F.array_sort(F.array_distinct(F.concat(*of))), ",")
@@ -68,7 +67,7 @@ def is_held_out(doc_id: str = "doc_id"):
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from the labelled documents that are not held out."""
-    ship_library(spark)
+    prepare_workers(spark)
     docs = read_table(spark, data_dir, "documents")
     held_out = F.coalesce(is_held_out(), F.lit(False))
     model = language.fit(docs.where(~held_out))
@@ -78,13 +77,13 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
-    ship_library(spark)
+    prepare_workers(spark)
     return fingerprints.compare_edited(read_table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
-    ship_library(spark)
+    prepare_workers(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     sized = docs.select("doc_id", "source", "text")
     return mixing.mix(sized).select("doc_id", "size", "source_size", "target", "taken")
@@ -92,19 +91,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
-    ship_library(spark)
+    prepare_workers(spark)
     return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document and whether the document is kept."""
-    ship_library(spark)
+    prepare_workers(spark)
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, read them back, and list the records."""
-    ship_library(spark)
+    prepare_workers(spark)
     path = run_dir(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -25,11 +25,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, once for each application.
+#: Rows that a Python worker gets at a time; texts are long, and a worker holds a batch and its results.
+BATCH_ROWS = 1000
 
-    Functions that run in Python workers import it there; installed copies are not needed.
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors, once for each application, and keep batches small.
+
+    Functions that run in Python workers import the package there; installed copies are not needed.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     app = spark.sparkContext.applicationId
     if app not in _shipped:
         root = os.path.dirname(os.path.dirname(os.path.abspath(tessera.__file__)))
