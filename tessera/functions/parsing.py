@@ -10,12 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Feed formats: a date is yyyy-M-d; a time carries a date, a time of day and 1-6 fraction digits.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\.[0-9]{1,6}$"
-COUNT_PATTERN = r"^[0-9]+$"
-PRICE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\.[0-9]{1,6}\z"
+COUNT_PATTERN = r"^[0-9]+\z"
+PRICE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Telemetry event time: yyyy-MM-dd HH:mm:ss with an optional 1-6 digit fraction.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -59,6 +59,20 @@ def coerce_timestamp(s: str | Column) -> Column:
     return F.when(c.rlike(EVENT_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def is_json_object(text: str | Column) -> Column:
+    """Whether the text is one whole JSON object; NULL counts as no.
+
+    A JSON parser stops after the first value and ignores what follows.  Set inside an array and
+    inside an object, the text only parses if nothing but one value stands there.
+    """
+    c = _col(text)
+    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), c, F.lit("}")))
+    return F.coalesce(c.rlike(r"^\s*\{") & in_object.isNotNull()
+                      & F.schema_of_variant(F.variant_get(in_array, "$[0]", "variant")).startswith("OBJECT<")
+                      & F.variant_get(in_array, "$[1]", "variant").isNull(), F.lit(False))
+
+
 def decade(year: str | Column) -> Column:
     """Year text (surrounding spaces allowed) to its decade, e.g. '1987' -> 1980; NULL if not a whole number."""
     y = F.trim(_col(year)).try_cast("int")

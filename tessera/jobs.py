@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators.quality import profile_tables
 from tessera.plans import (banking, bars, forum, logs, payments, products, publications, telemetry,
                            ticks, vehicles)
-from tessera.session import run_dir
+from tessera.session import run_dir, stream_path
 from tessera.sources.files import read_table, scan_parquet
 from tessera.streaming import payments as payment_stream
 from tessera.streaming import ticks as tick_stream
@@ -112,12 +112,12 @@ def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades, quotes and bad records per feed file, to watch feed quality."""
-    return ticks.counts_by_file(_parsed(spark, data_dir))
+    return ticks.counts_by_file(ticks.parse_tick_lines(read_table(spark, data_dir, "tick_lines"), keep=["file_name"]))
 
 
 def tick_record_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested rows per record type; bad rows form the NULL group."""
-    return ticks.record_type_counts(_parsed(spark, data_dir))
+    return ticks.record_type_counts(ticks.parse_tick_lines(read_table(spark, data_dir, "tick_lines")))
 
 
 def bad_tick_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,11 +237,10 @@ def daily_market_refresh(spark: SparkSession, data_dir: str, date: dt.date | Non
 
 
 def stream_tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feed lines as a stream (twice, to show a restart adds nothing) and return the records."""
+    """Ingest the feed lines as a stream and return the records."""
     root = run_dir(spark, "stream_tick_ingest")
-    for _ in range(2):
-        lines = tick_stream.read_feed_stream(spark, data_dir, glob="tick_lines.parquet")
-        tick_stream.start_tick_ingest(lines, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    lines = tick_stream.read_feed_stream(spark, stream_path(data_dir, "tick_lines"))
+    tick_stream.start_tick_ingest(lines, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return scan_parquet(spark, f"{root}/out", ticks.INGEST_SCHEMA).select(*ticks.TICK_COLUMNS)
 
 
@@ -394,20 +393,18 @@ def large_conferences(spark: SparkSession, data_dir: str) -> DataFrame:
 # Payments
 
 def detect_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route the payment messages as a stream (run twice: a restart adds nothing); return the routed rows."""
+    """Route the payment messages as a stream and return the routed rows."""
     root = run_dir(spark, "detect_fraud")
-    for _ in range(2):
-        messages = payment_stream.read_payments(spark, data_dir, glob="payment_msgs.parquet")
-        payment_stream.start_fraud_routing(messages, f"{root}/routes", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/routes").select("msg_offset", "route", "payload")
+    messages = payment_stream.read_payments(spark, stream_path(data_dir, "payment_msgs"))
+    payment_stream.start_fraud_routing(messages, f"{root}/routes", f"{root}/checkpoint").awaitTermination()
+    return scan_parquet(spark, f"{root}/routes", payment_stream.ROUTED_SCHEMA).select("msg_offset", "route", "payload")
 
 
 def fraud_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running route totals over the payment stream and return the current totals."""
     root = run_dir(spark, "fraud_route_totals")
-    for _ in range(2):
-        messages = payment_stream.read_payments(spark, data_dir, glob="payment_msgs.parquet")
-        payment_stream.start_route_totals(messages, f"{root}/totals", f"{root}/checkpoint").awaitTermination()
+    messages = payment_stream.read_payments(spark, stream_path(data_dir, "payment_msgs"))
+    payment_stream.start_route_totals(messages, f"{root}/totals", f"{root}/checkpoint").awaitTermination()
     return payment_stream.read_route_totals(spark, f"{root}/totals")
 
 
@@ -423,6 +420,7 @@ def load_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all feed batches in order, publish the dimension as a SQL table and read it back."""
     feed = read_table(spark, data_dir, "product_feed")
     root = run_dir(spark, "load_product_dimension")
+    products.quarantined(feed).write.parquet(f"{root}/quarantine")
     final = products.apply_batches(spark, feed, f"{root}/versions")
     table = f"product_dimension_{root.rsplit('/', 1)[-1]}"
     (spark.read.parquet(final).write.mode("errorifexists")

@@ -44,15 +44,22 @@ def check_unique_keys(source: DataFrame, key: Sequence[str]) -> None:
         raise DimensionKeyError(f"repeated key {list(key)} in the incoming rows")
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], validate: bool = True) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], validate: bool = True,
+           version: str | None = None) -> DataFrame:
     """Insert new keys, replace matched rows with the source row, keep the rest.
 
     The source must have non-NULL, unique keys (checked unless ``validate`` is
     False).  The result must be written somewhere other than the target's own
-    location, since it is computed from it.
+    location, since it is computed from it.  With ``version``, a source row whose
+    value in that column is lower than the target row's is skipped, so an old
+    batch applied again changes nothing.
     """
     if validate:
         check_unique_keys(source, key)
+    if version:
+        known = target.select(*key, F.col(version).alias("_known"))
+        source = (source.join(known, on=list(key), how="left")
+                  .where(F.col("_known").isNull() | (F.col(version) >= F.col("_known"))).drop("_known"))
     kept = target.join(source.select(*key), on=list(key), how="left_anti")
     return kept.unionByName(source.select(*target.columns))
 

@@ -42,7 +42,9 @@ def windowed_mean(instants: DataFrame, by: Sequence[str], on: str, sum_col: str,
     """Trailing-frame mean over rows already reduced to one per ``(by, on)`` with a sum and a count.
 
     ``out`` is the frame's total divided by its count (NULL when the count is
-    0), computed like Spark's ``avg``.  The window is partitioned by ``by`` plus
+    0), computed like Spark's ``avg`` from one running total, so the cost does not
+    grow with the number of instants in a frame.  A frame with a NaN or infinite
+    value gives NaN.  The window is partitioned by ``by`` plus
     a time bucket of ``bucket_minutes`` (default four spans); instants in the
     last ``span`` of a bucket are also copied into the next bucket, so every
     frame is complete inside one partition.
@@ -55,17 +57,27 @@ def windowed_mean(instants: DataFrame, by: Sequence[str], on: str, sum_col: str,
     near_end = F.col("_us") >= (F.col("_home") + F.lit(1)) * F.lit(width) - F.lit(span)
     copies = F.when(near_end, F.array(F.col("_home"), F.col("_home") + F.lit(1))).otherwise(F.array(F.col("_home")))
     rows = rows.withColumn("_part", F.explode(copies))
-    frame = (Window.partitionBy(*by, "_part").orderBy("_us")
-             .rangeBetween(-span, Window.currentRow))
-    total = F.sum(sum_col).over(frame).cast(sum_type)
-    count = F.sum(count_col).over(frame)
+    # Each instant enters the frame at its time and leaves it one microsecond after the span.
+    finite = F.lit(True) if isinstance(sum_type, DecimalType) else F.coalesce(
+        ~F.isnan(sum_col) & (F.abs(sum_col) != float("inf")), F.lit(True))
+    amount = F.coalesce(F.when(finite, F.col(sum_col)), F.lit(0)).cast(sum_type)
+    enters = F.struct(F.lit(1).alias("sign"), F.col("_us").alias("at"))
+    leaves = F.struct(F.lit(-1).alias("sign"), (F.col("_us") + F.lit(span + 1)).alias("at"))
+    steps = (rows.withColumn("_amount", amount).withColumn("_odd", (~finite).cast("int"))
+             .withColumn("_step", F.explode(F.array(enters, leaves))))
+    sign = F.col("_step.sign")
+    so_far = (Window.partitionBy(*by, "_part").orderBy(F.col("_step.at"))
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(F.when(sign > 0, F.col("_amount")).otherwise(-F.col("_amount"))).over(so_far).cast(sum_type)
+    count = F.sum(sign * F.col(count_col)).over(so_far)
+    odd = F.sum(sign * F.col("_odd")).over(so_far)
     if isinstance(avg_type, DecimalType):
         mean = (total / count.cast(DecimalType(20, 0))).cast(avg_type)
     else:
-        mean = (total / count).cast(avg_type)
-    return (rows.withColumn(out, F.when(count > 0, mean))
-            .where(F.col("_part") == F.col("_home"))
-            .drop("_us", "_home", "_part"))
+        mean = F.when(odd > 0, F.lit(float("nan"))).otherwise(total / count).cast(avg_type)
+    return (steps.withColumn(out, F.when(count > 0, mean))
+            .where((sign > 0) & (F.col("_part") == F.col("_home")))
+            .drop("_us", "_home", "_part", "_amount", "_odd", "_step"))
 
 
 def average_types(df: DataFrame, value: str):

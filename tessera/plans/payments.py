@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.parsing import is_json_object
+
 FRAUD_THRESHOLD = 900
 ROUTES = ("legit", "fraud", "invalid")
 # Variant type names of JSON numbers (integers, decimals and floating point).
@@ -21,13 +23,13 @@ def route_column(payload: str = "payload", threshold: float = FRAUD_THRESHOLD) -
     then ``'fraud'`` when the amount is at least ``threshold`` (any currency), else ``'legit'``.
 
     A numeric string such as ``"900"`` is invalid, as are NULL, malformed and
-    non-object payloads.
+    non-object payloads, text after the object and amounts too large for a double.
     """
     doc, amount = _decoded(payload)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
+    is_object = is_json_object(payload)
     is_number = F.coalesce(F.schema_of_variant(amount).rlike(_NUMERIC_TYPE), F.lit(False))
     value = F.variant_get(amount, "$", "double")
-    return (F.when(~(is_object & is_number), F.lit("invalid"))
+    return (F.when(~(is_object & is_number) | (F.abs(value) == float("inf")), F.lit("invalid"))
             .when(value >= threshold, F.lit("fraud"))
             .otherwise(F.lit("legit")))
 

@@ -39,7 +39,8 @@ def apply_batches(spark: SparkSession, feed: DataFrame, root: str,
     path = None
     for b in batches:
         rows = batch_rows(feed, b)
-        nxt = rows if current is None else upsert(current, rows, ["product_id"], validate=False)
+        nxt = rows if current is None else upsert(
+            current, rows, ["product_id"], validate=False, version="load_batch")
         path = f"{root}/v{b}"
         nxt.write.mode("errorifexists").parquet(path)
         current = spark.read.parquet(path)

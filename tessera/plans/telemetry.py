@@ -153,7 +153,7 @@ def _clean_frames_sql() -> str:
     return f"""
 WITH d AS (SELECT DISTINCT * FROM telemetry_frames),
 clean AS (
-  SELECT * REPLACE (CASE WHEN regexp_full_match(event_time, '{EVENT_TIME_PATTERN[1:-1]}')
+  SELECT * REPLACE (CASE WHEN regexp_full_match(event_time, '{EVENT_TIME_PATTERN[1:-2]}')
                          THEN TRY_CAST(event_time AS TIMESTAMP) END AS event_time)
   FROM d WHERE {present} AND {numbers}
 )

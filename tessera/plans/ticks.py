@@ -20,7 +20,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import (COUNT_PATTERN, parse_count, parse_date, parse_price,
+from tessera.functions.parsing import (COUNT_PATTERN, is_json_object, parse_count, parse_date, parse_price,
                                        parse_time)
 from tessera.operators.quality import (duplicate_audit, latest_wins, latest_wins_keep_null_keys,
                                        bag_diff)
@@ -88,7 +88,7 @@ def parse_tick_lines(lines: DataFrame, line_col: str = "line", file_col: str = "
         F.col(id_col).alias("line_id"), *[F.col(c) for c in keep],
         is_json.alias("_is_json"),
         F.when(~is_json, F.split(line, ",", -1)).alias("_parts"),
-        F.when(is_json, F.from_json(line, _JSON_SCHEMA)).alias("_json"))
+        F.when(is_json & is_json_object(line), F.from_json(line, _JSON_SCHEMA, {"allowSingleQuotes": "false"})).alias("_json"))
 
     parts, j, js = F.col("_parts"), F.col("_json"), F.col("_is_json")
 
@@ -174,19 +174,6 @@ def parse_tick_lines(lines: DataFrame, line_col: str = "line", file_col: str = "
     )
 
 
-def _spread_if_few_splits(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
-    """Hash-spread the lines over the cluster when they arrive in fewer scan tasks than cores.
-
-    Parsing is CPU-bound, and a feed landing as a few large unsplittable files
-    would otherwise be parsed by a few tasks.  Large inputs already have many
-    scan tasks and are left alone, so no shuffle is added where it would cost.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, id_col)
-
-
 def parse_ticks_csv(lines: DataFrame, **options) -> DataFrame:
     """:func:`parse_tick_lines` for lines that are all CSV."""
     return parse_tick_lines(lines, fmt="csv", **options)
@@ -210,7 +197,7 @@ def ingest_ticks(lines: DataFrame, out: str, mode: str = "errorifexists") -> dic
     of the correction and enrichment jobs then reach the Parquet scan (and the
     ``partition`` folders) instead of being folded into the parsing expressions.
     """
-    parsed = parse_tick_lines(_spread_if_few_splits(lines), keep=["file_name", "line"])
+    parsed = parse_tick_lines(lines, keep=["file_name", "line"])
     stored = parsed.select(*TICK_COLUMNS[:-1], "file_name",
                            F.when(F.col("partition") == "B", F.col("line")).alias("raw_line"),
                            "partition")

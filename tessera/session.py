@@ -52,7 +52,6 @@ def shared_dir(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="tessera-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set(_CHECKPOINT_KEY, local)
     return local
 
 
@@ -61,6 +60,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tessera/{job}/{uuid.uuid4().hex}"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's location for a file stream, which takes a folder or a pattern but no single file.
+
+    The pattern matches just this table, whether it is one file or a folder of part files.
+    """
+    return os.path.join(data_dir, f"{name}.parque[t]")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of an input table stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")

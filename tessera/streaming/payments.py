@@ -14,6 +14,10 @@ from tessera.plans.payments import classify_payments, route_totals
 
 # Schema of landed payment messages.
 PAYMENT_SCHEMA = "msg_offset BIGINT, msg_partition INT, msg_ts TIMESTAMP_NTZ, payload STRING"
+# Schema of the routed messages, partition column last.
+ROUTED_SCHEMA = f"{PAYMENT_SCHEMA}, route STRING"
+# Schema of the running totals, partition column last.
+TOTALS_SCHEMA = "msg_date DATE, route STRING, messages BIGINT, total_amount DOUBLE, batch_id BIGINT"
 
 
 def read_payments(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
@@ -83,7 +87,7 @@ def start_route_totals(messages: DataFrame, sink: str, checkpoint: str,
 
 def read_route_totals(spark: SparkSession, sink: str) -> DataFrame:
     """Current totals: for each day and route, the row of the newest batch that changed it."""
-    updates = spark.read.parquet(sink)
+    updates = spark.read.schema(TOTALS_SCHEMA).parquet(sink)
     newest = F.max_by(F.struct("messages", "total_amount"), "batch_id")
     return (updates.groupBy("msg_date", "route").agg(newest.alias("_t"))
             .select("msg_date", "route", F.col("_t.messages").alias("messages"),
