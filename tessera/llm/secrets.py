@@ -31,12 +31,12 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
 #: Encoding: the pattern that infers it, its alphabet in order, and how far ordinary text departs from
-#: uniformity (alphabet size times the sum of squared symbol frequencies, less 1).
+#: uniformity (alphabet size times the sum of squared symbol frequencies, less 1; for base64, names in mixed case).
 ENCODINGS = {
     "hex": (r"^(?:[0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", 0.6),
     "base32": (r"^[A-Z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567", 1.1),
     "base64": (r"^(?=.*[A-Z])(?=.*[a-z])|^(?=.*[0-9])(?=.*[A-Za-z])",
-               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.0),
+               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 1.6),
 }
 FALSE_REPORTS = 0.05
 #: Two-sided limit of the runs and serial-correlation statistics, about one random key in a thousand.
