@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.spans import located, matches
+from tessera.llm.storage import stored
 
 # Each pattern can only start where the run of its characters starts (or where the last match ended), which
 # finds the same matches as a plain search but passes over a long run once.
@@ -99,11 +100,12 @@ def revealing_terms(docs: DataFrame, text: str = "text", pii: str = "pii") -> Da
     ``terms`` has the same fields as the spans of :func:`with_values`; its value is the
     replacement, a label or nothing.  Equal texts are treated once and share a row.
     """
+    # few texts hold a value; they are searched once and stored for the steps below
     texts = (docs.where(F.size(pii) > 0)
              .select(F.sha1(text).alias("text_key"), F.col(text).alias("body"), F.col(pii).alias("pii"))
              .groupBy("text_key").agg(F.count("*").alias("copies"), F.first("body").alias("body"),
                                       F.first("pii").alias("pii")))
-    near = _nearby(texts)
+    near = stored(_nearby(texts), "personal-data-context")
     pairs = (near.groupBy("entity", "term", "text_key").agg(F.sum("copies").alias("n"))
              .groupBy("entity", "term").agg(F.sum("n").alias("n"), F.count("*").alias("texts"))
              .where(F.col("texts") >= LEAST_TEXTS))
