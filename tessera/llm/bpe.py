@@ -17,6 +17,7 @@ import json
 import re
 import sys
 import unicodedata
+from array import array
 from functools import cache
 
 import ahocorasick
@@ -26,17 +27,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Words kept with their ids in each of two generations; a bound on memory, not on results.
-CACHED_WORDS = 100_000
+CACHED_WORDS = 250_000
 #: Pairs of tokens whose compatibility is remembered.
 CACHED_PAIRS = 300_000
+#: Stands for the last token of the empty prefix.
+NOTHING = 2 ** 20 - 1
+#: Characters that the faster of the two word patterns does not know.
+HIGH = re.compile("[\U00010000-\U0010ffff]")
 SPACES = "\t-\r \x85\xa0  -     　"
 
 
-def _characters(category: str) -> str:
-    """The characters of a Unicode category (``L``: letters, ``N``: numbers) as ranges for a character class."""
+def _characters(category: str, last: int) -> str:
+    """The characters up to ``last`` of a Unicode category (``L``: letters, ``N``: numbers) as ranges for a character class."""
     ranges, start = [], None
-    for code in range(sys.maxunicode + 2):
-        inside = code <= sys.maxunicode and unicodedata.category(chr(code))[0] == category
+    for code in range(last + 2):
+        inside = code <= last and unicodedata.category(chr(code))[0] == category
         if inside and start is None:
             start = code
         elif not inside and start is not None:
@@ -46,9 +51,13 @@ def _characters(category: str) -> str:
 
 
 @cache
-def word_pattern() -> re.Pattern:
-    """Splits text into the pieces that are encoded on their own, as byte-level vocabularies expect."""
-    letters, numbers = _characters("L"), _characters("N")
+def word_pattern(last: int = sys.maxunicode) -> re.Pattern:
+    """Splits text into the pieces that are encoded on their own, as byte-level vocabularies expect.
+
+    The pattern suits texts whose characters go up to ``last``.  One for the first 65,536 characters
+    is three times as fast, as ``re`` looks these up in a table and tries all other ranges in turn.
+    """
+    letters, numbers = _characters("L", last), _characters("N", last)
     return re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{numbers}]+| ?[^{SPACES}{letters}{numbers}]+"
                       f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 
@@ -69,6 +78,7 @@ class Coder:
         as_bytes = lambda token: bytes(to_byte[c] for c in token)
         self.tokens = {i: as_bytes(t) for t, i in spec["model"]["vocab"].items()}
         self.ids = {t: i for i, t in self.tokens.items()}
+        self.lengths = {i: len(t) for i, t in self.tokens.items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.ranks = {(self.ids[as_bytes(a)], self.ids[as_bytes(b)]): (rank, self.ids[as_bytes(a + b)])
                       for rank, (a, b) in enumerate(pairs)}
@@ -76,7 +86,7 @@ class Coder:
         self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.endings = ahocorasick.Automaton()
         for token, i in self.ids.items():
-            self.endings.add_word(token.decode("latin-1"), (i, len(token)))
+            self.endings.add_word(token.decode("latin-1"), (i, len(token) - 1))
         self.endings.make_automaton()
         self.shown = self.tokens | {i: t.encode() for t, i in self.special.items()}
         # how each token was made: the rank of its merge (-1: a single byte) and the two merged tokens
@@ -126,38 +136,36 @@ class Coder:
 
     def encode_word(self, word: str) -> list[int]:
         data = word.encode()
-        last = [-1] * (len(data) + 1)  # for every prefix: its last token
+        last, done = [NOTHING], -1  # for every prefix: its last token
         pairs, known = self.pairs, self.pairs.get
         if len(pairs) > CACHED_PAIRS:
             pairs.clear()
-        for end, (token, length) in self.endings.iter(data.decode("latin-1")):
-            end += 1
-            if last[end] >= 0:
+        for end, (token, back) in self.endings.iter(data.decode("latin-1")):
+            if end == done:
                 continue
-            if length == end:
-                fits = self.starts(token)
-            else:
-                before = last[end - length]
-                pair = before << 20 | token
-                fits = known(pair)
-                if fits is None:
-                    fits = pairs[pair] = before >= 0 and self.compatible(before, token)
+            before = last[end - back]
+            pair = before << 20 | token
+            fits = known(pair)
+            if fits is None:
+                fits = pairs[pair] = self.starts(token) if before == NOTHING else self.compatible(before, token)
             if fits:
-                last[end] = token
-        ids, at = [], len(data)
+                last.append(token)
+                done = end
+        ids, at, lengths = [], len(data), self.lengths
         while at:
             ids.append(last[at])
-            at -= len(self.tokens[last[at]])
+            at -= lengths[last[at]]
         return ids[::-1]
 
     def encode(self, text: str) -> bytes:
         """The ids as 32-bit integers, one after another."""
         found, at = [], 0
+        words = word_pattern(sys.maxunicode if HIGH.search(text) else 0xFFFF)
         for special in self.special_pattern.finditer(text):
-            found += map(self.words.__getitem__, word_pattern().findall(text, at, special.start()))
+            found += map(self.words.__getitem__, words.findall(text, at, special.start()))
             found.append(np.int32(self.special[special[0]]).tobytes())
             at = special.end()
-        found += map(self.words.__getitem__, word_pattern().findall(text, at))
+        found += map(self.words.__getitem__, words.findall(text, at))
         return b"".join(found)
 
     def decode(self, ids: list[int]) -> str:
@@ -173,7 +181,7 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         found = self.older.get(word)
         if found is None:
-            found = np.array(self.coder.encode_word(word), "i4").tobytes()
+            found = array("i", self.coder.encode_word(word)).tobytes()
         if len(self) >= CACHED_WORDS:
             self.older = dict(self)
             self.clear()
