@@ -9,7 +9,7 @@ Documents that agree in a band of registers become candidates.  The counts of la
 and equal registers and the set sizes give the likeliest similarity; pairs that may be near
 enough are confirmed on their full sets.  Documents with equal sets are one candidate.
 
-In a band shared by very many sets each one is first compared with the band's leader only.  Sets
+In a band shared by more than a few sets each one is first compared with the band's leader only.  Sets
 that turn out not to belong to the leader's component are then compared with all others that
 have this leader, block by block, so no link is lost.
 """
@@ -33,8 +33,8 @@ BANDS, ROWS = 42, 5
 BASE, RATE = 1.001, 20.0
 #: How far the estimate may fall below the threshold, over four standard deviations.
 MARGIN = 0.14
-#: Sets in a band that are compared pair by pair.
-SMALL_BAND = 64
+#: Sets in a band that are compared pair by pair.  Pairs grow with the square of this number; results do not depend on it.
+SMALL_BAND = 8
 #: Documents on either side of a comparison in blocks.
 BLOCK = 512
 
