@@ -209,21 +209,25 @@ def enrich_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_parquet(spark, f"{root}/enriched", ticks.ENRICHED_SCHEMA).select(*ticks.ENRICHED_COLUMNS)
 
 
-def daily_market_refresh(spark: SparkSession, data_dir: str, date: dt.date | None = None) -> DataFrame:
+def daily_market_refresh(spark: SparkSession, data_dir: str, date: dt.date | None = None,
+                         out: str | None = None) -> DataFrame:
     """Ingest, correct and enrich one trading date end to end; return that date's enriched quotes.
 
-    Without ``date`` the latest trade date in the feed is refreshed.  Each stage
-    writes its output and the next stage reads it back: the ingest by record
-    type, then day ``date`` of corrected records, then day ``date`` of enriched
-    quotes; other days are never touched.  The prior day's closing prices are
-    computed from the ingested records without being republished.
+    Without ``date`` the latest trade date in the feed is refreshed; a feed without any gives no
+    rows.  Each stage writes its output and the next stage reads it back: the ingest by record
+    type, then day ``date`` of corrected records, then day ``date`` of enriched quotes.  The last
+    two live in ``out`` (``corrected`` and ``enriched``), by default a new folder; its other days
+    are never touched.  The prior day's closing prices are computed from the ingested records
+    without being republished.
     """
     root = run_dir(spark, "daily_market_refresh")
-    staged, corrected_root, enriched_root = f"{root}/ingest", f"{root}/corrected", f"{root}/enriched"
+    staged, corrected_root, enriched_root = f"{root}/ingest", f"{out or root}/corrected", f"{out or root}/enriched"
     ticks.ingest_ticks(read_table(spark, data_dir, "tick_lines"), staged)
     records = scan_parquet(spark, staged, ticks.INGEST_SCHEMA)
     if date is None:
         date = records.where(F.col("partition") == "T").agg(F.max("trade_dt")).first()[0]
+    if date is None:
+        return spark.createDataFrame([], ticks.ENRICHED_SCHEMA).select(*ticks.ENRICHED_COLUMNS)
     prior = date - dt.timedelta(days=1)
     ticks.load_end_of_day(records, corrected_root, dates=[date])
     corrected = scan_parquet(spark, corrected_root, ticks.CORRECTED_SCHEMA).where(F.col("trade_dt") == F.lit(date))

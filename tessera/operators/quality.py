@@ -151,6 +151,7 @@ class StageMetrics:
     def __init__(self, job: str):
         self.job = job
         self._stages: list[tuple[str, Observation, int]] = []
+        self._rows: list[tuple] = []
 
     def track(self, df: DataFrame, stage: str) -> DataFrame:
         obs = Observation(f"{self.job}_{stage}_{len(self._stages)}")
@@ -158,12 +159,13 @@ class StageMetrics:
         return df.observe(obs, F.count(F.lit(1)).alias("row_count"))
 
     def rows(self) -> list[tuple]:
+        """The stages' counts, each with the time at which its count was first read."""
         from datetime import datetime, timezone
-        out = []
-        for stage, obs, ncols in self._stages:
+        for stage, obs, ncols in self._stages[len(self._rows):]:
+            count = int(obs.get["row_count"])
             recorded = datetime.now(timezone.utc).replace(tzinfo=None)
-            out.append((self.job, stage, recorded, int(obs.get["row_count"]), ncols))
-        return out
+            self._rows.append((self.job, stage, recorded, count, ncols))
+        return list(self._rows)
 
     def append_to(self, spark: SparkSession, log_path: str) -> DataFrame:
         """Append this run's stage metrics to the job's metrics log (Parquet) and return them."""

@@ -156,6 +156,19 @@ def test_refreshing_one_day_leaves_other_days_untouched(spark, scratch):
     assert sorted(spark.read.parquet(out).collect()) == first
 
 
+def test_refresh_into_a_dataset_that_lives_on(spark, data_root, scratch):
+    from tessera import jobs
+    feed, out = f"{data_root}/sf0.001", f"{scratch}/market"
+    latest = jobs.daily_market_refresh(spark, feed, out=out).collect()
+    day = latest[0]["event_tm"].date()
+    other = jobs._trades(spark, feed).where(F.col("trade_dt") < F.lit(day)).agg(F.max("trade_dt")).first()[0]
+    added = jobs.daily_market_refresh(spark, feed, date=other, out=out).count()
+    whole = spark.read.parquet(f"{out}/enriched")
+    assert whole.count() == len(latest) + added
+    jobs.daily_market_refresh(spark, feed, date=other, out=out)
+    assert spark.read.parquet(f"{out}/enriched").count() == len(latest) + added
+
+
 def test_scorer_model_beats_majority_class(spark, data_root):
     from tessera import jobs
     scored = jobs.next_scorer_model(spark, f"{data_root}/sf0.1").collect()
