@@ -25,7 +25,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 PATTERNS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 KINDS = (*PATTERNS, "term")
 
-TERM = r"\p{L}[\p{L}\p{N}'-]{2,}"
+TERM = r"\p{L}[\p{L}\p{N}'-]{2,}+"
 #: Code points on either side of a value in which a word counts as near it.
 NEAR = 40
 #: Different texts in which a word must stand near a value before its share says anything.
@@ -70,17 +70,32 @@ def with_values(docs: DataFrame, text: str = "text", out: str = "pii") -> DataFr
                        F.when(anything, found).otherwise(F.array().cast(SPAN)).alias(out))
 
 
-def _nearby(texts: DataFrame) -> DataFrame:
+def values_by_text(docs: DataFrame, text: str = "text") -> DataFrame:
+    """One row for each different text with a protected value: ``text_key, copies, pii, around``.
+
+    ``text_key`` is the SHA-1 of the text, ``around`` the characters before and after each value.
+    """
+    around = F.transform("pii", lambda v: F.struct(
+        F.substr(text, F.greatest(v["start"] - NEAR, F.lit(1)), F.least(v["start"], F.lit(NEAR + 1))).alias("before"),
+        F.substr(text, v["end"] + 1, F.lit(NEAR + 1)).alias("after")))
+    # a filter on the spans would be evaluated with a search of its own; an empty explode is not
+    found = with_values(docs.select(text), text, "pii").select(F.explode(F.when(F.size("pii") > 0, F.array(
+        F.struct(F.sha1(text).alias("text_key"), F.struct("pii", around.alias("around")).alias("found"))))).alias("t"))
+    return (found.groupBy("t.text_key").agg(F.count("*").alias("copies"), F.first("t.found").alias("found"))
+            .select("text_key", "copies", "found.pii", "found.around"))
+
+
+def _nearby(values: DataFrame) -> DataFrame:
     """One row for each word near a value: ``text_key, copies, entity, start, end, term``."""
-    rows = texts.select("text_key", "copies", "body", "pii", F.explode("pii").alias("v"))
-    start, end = F.col("v.start"), F.col("v.end")
+    rows = values.select("text_key", "copies", "pii", F.explode(F.arrays_zip("pii", "around")).alias("z"))
+    start, end = F.col("z.pii.start"), F.col("z.pii.end")
     left_from = F.greatest(start - NEAR - 1, F.lit(0))
     rows = rows.select(
-        "text_key", "copies", "pii", F.concat_ws(":", "v.kind", F.lower("v.value")).alias("entity"),
+        "text_key", "copies", "pii", F.concat_ws(":", "z.pii.kind", F.lower("z.pii.value")).alias("entity"),
         F.explode(F.array(
-            F.struct(left_from.alias("offset"), F.substr("body", left_from + 1, start - left_from).alias("part"),
+            F.struct(left_from.alias("offset"), F.col("z.around.before").alias("part"),
                      (left_from > 0).alias("cut_left"), F.lit(False).alias("cut_right")),
-            F.struct(end.alias("offset"), F.substr("body", end + 1, F.lit(NEAR + 1)).alias("part"),
+            F.struct(end.alias("offset"), F.col("z.around.after").alias("part"),
                      F.lit(False).alias("cut_left"), F.lit(True).alias("cut_right")))).alias("side"))
     rows = rows.select("*", matches(F.col("side.part"), TERM).alias("found"))
     rows = rows.select("*", F.explode(located(F.col("side.part"), TERM, F.col("found"))).alias("w"))
@@ -94,18 +109,13 @@ def _nearby(texts: DataFrame) -> DataFrame:
             .drop("pii"))
 
 
-def revealing_terms(docs: DataFrame, text: str = "text", pii: str = "pii") -> DataFrame:
+def revealing_terms(docs: DataFrame, values: DataFrame, text: str = "text") -> DataFrame:
     """Words to mask near protected values: ``text_key`` (SHA-1 of the text) and ``terms``.
 
-    ``terms`` has the same fields as the spans of :func:`with_values`; its value is the
-    replacement, a label or nothing.  Equal texts are treated once and share a row.
+    ``values`` is the stored result of :func:`values_by_text` for ``docs``.  ``terms`` has the same
+    fields as the spans of :func:`with_values`; its value is the replacement, a label or nothing.
     """
-    # few texts hold a value; they are searched once and stored for the steps below
-    texts = (docs.where(F.size(pii) > 0)
-             .select(F.sha1(text).alias("text_key"), F.col(text).alias("body"), F.col(pii).alias("pii"))
-             .groupBy("text_key").agg(F.count("*").alias("copies"), F.first("body").alias("body"),
-                                      F.first("pii").alias("pii")))
-    near = stored(_nearby(texts), "personal-data-context")
+    near = _nearby(values)
     pairs = (near.groupBy("entity", "term", "text_key").agg(F.sum("copies").alias("n"))
              .groupBy("entity", "term").agg(F.sum("n").alias("n"), F.count("*").alias("texts"))
              .where(F.col("texts") >= LEAST_TEXTS))
@@ -124,16 +134,16 @@ def scan_pii(docs: DataFrame, text: str = "text", out: str = "pii") -> DataFrame
     """Add ``out``: protected values and the words that reveal them, by kind and position.
 
     Every row is kept, repeated ones too.  Rows whose text is NULL or holds no protected value
-    get an empty array.
+    get an empty array.  All texts are searched for values once; what is found is stored by the
+    digest of the text and joined to the rows.
     """
-    found = with_values(docs, text, out)
-    own = [c for c in docs.columns if c != out]
-    terms = revealing_terms(found.select(text, out), text, out)
-    # most rows hold nothing and take no part in the join
-    plain = found.where(F.size(out) == 0).select(*own, F.array().cast(SPAN).alias(out))
-    held = (found.where(F.size(out) > 0).withColumn("_pii_key", F.sha1(text))
-            .join(terms.withColumnRenamed("text_key", "_pii_key").withColumnRenamed("terms", "_pii_terms"), "_pii_key", "left"))
-    return plain.unionByName(held.select(*own, F.concat(out, F.coalesce("_pii_terms", F.array().cast(SPAN))).alias(out)))
+    values = stored(values_by_text(docs, text), "personal-data-values")
+    none = F.array().cast(SPAN)
+    spans = (values.join(revealing_terms(docs, values, text), "text_key", "left")
+             .select(F.col("text_key").alias("_pii_key"), F.concat("pii", F.coalesce("terms", none)).alias("_pii_spans")))
+    keyed = docs.select(*[c for c in docs.columns if c != out], F.sha1(F.coalesce(text, F.lit(""))).alias("_pii_key"))
+    return (keyed.join(spans, "_pii_key", "left")
+            .select(*[c for c in docs.columns if c != out], F.coalesce("_pii_spans", none).alias(out)))
 
 
 def masked(text: Column, spans: Column) -> Column:
