@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.quality import profile_tables
-from tessera.plans import (banking, bars, forum, logs, payments, products, publications, telemetry,
+from tessera.plans import (banking, bars, executions, forum, logs, payments, products, publications, telemetry,
                            ticks, vehicles)
 from tessera.session import run_dir, stream_path
-from tessera.sources.files import read_table, scan_parquet
+from tessera.sources.files import read_table, scan_parquet, stage_table
 from tessera.streaming import payments as payment_stream
 from tessera.streaming import ticks as tick_stream
 
@@ -240,6 +240,32 @@ def daily_market_refresh(spark: SparkSession, data_dir: str, date: dt.date | Non
             .where(F.col("trade_dt") == F.lit(date)).select(*ticks.ENRICHED_COLUMNS))
 
 
+def daily_market_refresh_date(spark: SparkSession, data_dir: str, date: dt.date = dt.date(2026, 3, 12),
+                              out: str | None = None) -> DataFrame:
+    """:func:`daily_market_refresh` for one named trading date."""
+    return daily_market_refresh(spark, data_dir, date, out)
+
+
+def trades_at_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corrected trade with the quote in force just before it, to judge how well trades were executed."""
+    out = run_dir(spark, "trades_at_quotes")
+    ticks.load_end_of_day(_parsed(spark, data_dir), out)
+    corrected = scan_parquet(spark, out, ticks.CORRECTED_SCHEMA)
+    return executions.trades_at_quotes(ticks.trades_of(corrected), ticks.quotes_of(corrected))
+
+
+def consolidated_best_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best bid and ask over all exchanges for each symbol, at every moment a quote comes in."""
+    return executions.best_quotes(ticks.quotes_of(_corrected(spark, data_dir)))
+
+
+def daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded volume and volume-weighted average price per day, symbol and exchange."""
+    out = run_dir(spark, "daily_vwap")
+    executions.sized_trades(read_table(spark, data_dir, "tick_lines")).write.parquet(out)
+    return executions.daily_vwap(spark.read.parquet(out))
+
+
 def stream_tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed lines as a stream and return the records."""
     root = run_dir(spark, "stream_tick_ingest")
@@ -345,6 +371,11 @@ def next_scorer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.next_scorer_model(_clean_frames(spark, data_dir))
 
 
+def next_scorer_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player expected to score next in every fifth frame, beside the one who did."""
+    return next_scorer_model(spark, data_dir).drop("p_predicted")
+
+
 # Profiling
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,6 +463,21 @@ def load_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select(*products.DIMENSION_COLUMNS)
 
 
+def product_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each product as a SQL table and return it, to reproduce past reports."""
+    root = run_dir(spark, "product_dimension_history")
+    history = products.version_history(read_table(spark, data_dir, "product_feed"))
+    return stage_table(history, f"product_history_{root.rsplit('/', 1)[-1]}", temporary=False, path=f"{root}/table")
+
+
+def quarantined_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feed rows without a product key as a SQL table and return them, for repair and resend."""
+    root = run_dir(spark, "quarantined_products")
+    rows = products.quarantined(read_table(spark, data_dir, "product_feed")).select(
+        "feed_row_id", "load_batch", *products.DIMENSION_COLUMNS[1:-1])
+    return stage_table(rows, f"product_quarantine_{root.rsplit('/', 1)[-1]}", temporary=False, path=f"{root}/table")
+
+
 def product_change_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each incoming product row inserts a new product or updates a known one."""
     return products.change_actions(read_table(spark, data_dir, "product_feed"))

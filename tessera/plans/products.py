@@ -54,6 +54,20 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return newest_per_key(feed, ["product_id"], ["load_batch", "feed_row_id"]).select(*DIMENSION_COLUMNS)
 
 
+def version_history(feed: DataFrame) -> DataFrame:
+    """Every version of each product with the batches it was valid for.
+
+    A version starts where any value differs from the batch before (``from_batch``) and ends where
+    the next one starts (``to_batch``, NULL for the current one).
+    """
+    values = DIMENSION_COLUMNS[1:-1]
+    rows = newest_per_key(feed, ["product_id", "load_batch"], ["feed_row_id"]).withColumn("_state", F.struct(*values))
+    by_batch = Window.partitionBy("product_id").orderBy("load_batch")
+    starts = rows.withColumn("_before", F.lag("_state").over(by_batch)).where(~F.col("_state").eqNullSafe(F.col("_before")))
+    return starts.select("product_id", *values, F.col("load_batch").alias("from_batch"),
+                         F.lead("load_batch").over(by_batch).alias("to_batch"))
+
+
 def change_actions(feed: DataFrame) -> DataFrame:
     """Per ``(load_batch >= 1, product_id)``: ``'upsert'`` if the product came in an earlier batch, else ``'insert'``."""
     keyed = feed.where(F.col("product_id").isNotNull()).select("load_batch", "product_id").distinct()
@@ -71,6 +85,27 @@ FROM product_feed WHERE product_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY load_batch DESC, feed_row_id DESC) = 1
 """
 
+PRODUCT_DIMENSION_HISTORY_SQL = """
+WITH r AS (
+  SELECT *, struct_pack(a := product_number, b := name, c := color, d := size, e := weight, f := standard_cost,
+                        g := list_price, h := category, i := modified_at) AS state
+  FROM product_feed WHERE product_id IS NOT NULL AND load_batch IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id, load_batch ORDER BY feed_row_id DESC) = 1
+), v AS (
+  SELECT * FROM r WINDOW w AS (PARTITION BY product_id ORDER BY load_batch)
+  QUALIFY lag(state) OVER w IS DISTINCT FROM state OR row_number() OVER w = 1
+)
+SELECT product_id, product_number, name, color, size, weight, standard_cost, list_price, category, modified_at,
+       load_batch AS from_batch, lead(load_batch) OVER (PARTITION BY product_id ORDER BY load_batch) AS to_batch
+FROM v
+"""
+
+QUARANTINED_PRODUCTS_SQL = """
+SELECT feed_row_id, load_batch, product_number, name, color, size, weight, standard_cost, list_price, category,
+       modified_at
+FROM product_feed WHERE product_id IS NULL
+"""
+
 PRODUCT_CHANGE_ACTIONS_SQL = """
 WITH k AS (SELECT DISTINCT load_batch, product_id FROM product_feed WHERE product_id IS NOT NULL)
 SELECT load_batch, product_id,

@@ -737,3 +737,5 @@ FROM (SELECT *,
       FROM trades WHERE trade_pr IS NOT NULL)
 GROUP BY 1, 2, 3
 """
+
+DAILY_MARKET_REFRESH_DATE_SQL = f"SELECT * FROM ({ENRICH_QUOTES_SQL}) WHERE trade_dt = DATE '2026-03-12'"

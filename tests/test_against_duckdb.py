@@ -7,7 +7,7 @@ rows and repeated keys.
 import pytest
 
 from tessera import jobs
-from tessera.plans import (banking, bars, forum, logs, payments, products, publications, telemetry,
+from tessera.plans import (banking, bars, executions, forum, logs, payments, products, publications, telemetry,
                            ticks, vehicles)
 from tests.helpers import assert_same_rows, duck
 
@@ -69,6 +69,12 @@ CASES = [
     (jobs.daily_price_bars, ticks.DAILY_PRICE_BARS_SQL),
     (jobs.team_speed, telemetry.TEAM_SPEED_SQL),
     (jobs.telemetry_stage_metrics, telemetry.TELEMETRY_STAGE_METRICS_SQL),
+    (jobs.trades_at_quotes, executions.TRADES_AT_QUOTES_SQL),
+    (jobs.consolidated_best_quotes, executions.CONSOLIDATED_BEST_QUOTES_SQL),
+    (jobs.daily_vwap, executions.DAILY_VWAP_SQL),
+    (jobs.product_dimension_history, products.PRODUCT_DIMENSION_HISTORY_SQL),
+    (jobs.quarantined_products, products.QUARANTINED_PRODUCTS_SQL),
+    (jobs.daily_market_refresh_date, ticks.DAILY_MARKET_REFRESH_DATE_SQL),
 ]
 
 
