@@ -1,11 +1,11 @@
 """Personal data: fixed patterns plus terms that reveal a protected value, in column expressions only.
 
 E-mail and IP addresses, card and phone numbers are the protected values.  A word that stands
-near the same value again and again, and seldom elsewhere, gives the value away even after it
-is masked.  The corpus tells which words do: for each word near a value, the share of the
-word's occurrences in all documents that stand near this one value estimates how much of the
-value's information the word discloses (1: the word alone identifies it).  Above one threshold
-the word is replaced by a general label, above a higher one it is removed.
+in the texts with a value again and again, and seldom elsewhere, gives the value away even after
+it is masked.  The corpus tells which words do: the share of the word's occurrences that are in
+texts with this value estimates how much of the value's information the word discloses (1: the
+word alone identifies it).  Above one threshold every occurrence of the word in the texts with the
+value is replaced by a general label, above a higher one it is removed.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ KINDS = (*PATTERNS, "term")
 TERM = r"\p{L}[\p{L}\p{N}'-]{2,}+"
 #: Code points on either side of a value in which a word counts as near it.
 NEAR = 40
-#: Different texts in which a word must stand near a value before its share says anything.
+#: Different texts with a value in which a word must stand before its share says anything.
 LEAST_TEXTS = 3
 GENERALISE, REMOVE = 0.5, 0.8
 SPAN = "array<struct<kind_rank:int,start:int,end:int,kind:string,value:string>>"
@@ -71,61 +71,67 @@ def with_values(docs: DataFrame, text: str = "text", out: str = "pii") -> DataFr
 
 
 def values_by_text(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One row for each different text with a protected value: ``text_key, copies, pii, around``.
+    """One row for each different text with a protected value: ``text_key, copies, body, pii``.
 
-    ``text_key`` is the SHA-1 of the text, ``around`` the characters before and after each value.
+    ``text_key`` is the SHA-1 of the text.
     """
-    around = F.transform("pii", lambda v: F.struct(
-        F.substr(text, F.greatest(v["start"] - NEAR, F.lit(1)), F.least(v["start"], F.lit(NEAR + 1))).alias("before"),
-        F.substr(text, v["end"] + 1, F.lit(NEAR + 1)).alias("after")))
     # a filter on the spans would be evaluated with a search of its own; an empty explode is not
     found = with_values(docs.select(text), text, "pii").select(F.explode(F.when(F.size("pii") > 0, F.array(
-        F.struct(F.sha1(text).alias("text_key"), F.struct("pii", around.alias("around")).alias("found"))))).alias("t"))
+        F.struct(F.sha1(text).alias("text_key"), F.struct(F.col(text).alias("body"), "pii").alias("found"))))).alias("t"))
     return (found.groupBy("t.text_key").agg(F.count("*").alias("copies"), F.first("t.found").alias("found"))
-            .select("text_key", "copies", "found.pii", "found.around"))
-
-
-def _nearby(values: DataFrame) -> DataFrame:
-    """One row for each word near a value: ``text_key, copies, entity, start, end, term``."""
-    rows = values.select("text_key", "copies", "pii", F.explode(F.arrays_zip("pii", "around")).alias("z"))
-    start, end = F.col("z.pii.start"), F.col("z.pii.end")
-    left_from = F.greatest(start - NEAR - 1, F.lit(0))
-    rows = rows.select(
-        "text_key", "copies", "pii", F.concat_ws(":", "z.pii.kind", F.lower("z.pii.value")).alias("entity"),
-        F.explode(F.array(
-            F.struct(left_from.alias("offset"), F.col("z.around.before").alias("part"),
-                     (left_from > 0).alias("cut_left"), F.lit(False).alias("cut_right")),
-            F.struct(end.alias("offset"), F.col("z.around.after").alias("part"),
-                     F.lit(False).alias("cut_left"), F.lit(True).alias("cut_right")))).alias("side"))
-    rows = rows.select("*", matches(F.col("side.part"), TERM).alias("found"))
-    rows = rows.select("*", F.explode(located(F.col("side.part"), TERM, F.col("found"))).alias("w"))
-    # a word that touches the edge of the part may go on beyond it
-    whole = ~(F.col("side.cut_left") & (F.col("w.start") == 0)) & \
-        ~(F.col("side.cut_right") & (F.col("w.end") == NEAR + 1))
-    at, to = F.col("w.start") + F.col("side.offset"), F.col("w.end") + F.col("side.offset")
-    return (rows.where(whole).select("text_key", "copies", "pii", "entity", at.alias("start"), to.alias("end"),
-                                     F.lower("w.value").alias("term"))
-            .where(~F.exists("pii", lambda p: (p["start"] < F.col("end")) & (p["end"] > F.col("start"))))
-            .drop("pii"))
+            .select("text_key", "copies", "found.body", "found.pii"))
+
+
+def _mentions(values: DataFrame) -> DataFrame:
+    """The words of each text by the values it holds: ``text_key, copies, holders, texts_held, term, n, places, near``.
+
+    Values that stand in the very same texts share their words, so they count as one: ``holders``
+    names that set of texts, ``texts_held`` is its size.  ``n`` counts the word in the text, ``places`` are
+    those outside of values, and ``near`` tells whether one of them is close to one of the values.
+    """
+    found = values.select("text_key", F.explode("pii").alias("v")).select(
+        "text_key", F.concat_ws(":", "v.kind", F.lower("v.value")).alias("entity"), "v.start", "v.end")
+    digest = lambda i: F.bit_xor(F.xxhash64("text_key", F.lit(i)))
+    holders = (found.select("entity", "text_key").distinct().groupBy("entity")
+               .agg(F.count("*").alias("texts_held"), digest(0).alias("a"), digest(1).alias("b"))
+               .select("entity", "texts_held", F.concat_ws(":", "texts_held", "a", "b").alias("holders")))
+    held = (found.join(holders, "entity").groupBy("text_key", "holders", "texts_held")
+            .agg(F.collect_list(F.struct("start", "end")).alias("held")))
+    words = values.select("*", matches(F.col("body"), TERM).alias("found"))
+    words = words.select("text_key", "copies", "pii", located(F.col("body"), TERM, F.col("found")).alias("words"))
+    within = lambda spans, w, reach: F.exists(
+        spans, lambda p: (p["start"] < w["end"] + reach) & (p["end"] > w["start"] - reach))
+    flagged = F.transform("words", lambda w: F.struct(
+        F.lower(w["value"]).alias("term"), w["start"].alias("start"), w["end"].alias("end"),
+        within("pii", w, 0).alias("inside"), within("held", w, NEAR).alias("near")))
+    rows = words.join(held, "text_key").select("text_key", "copies", "holders", "texts_held", F.explode(flagged).alias("w"))
+    return (rows.groupBy("text_key", "copies", "holders", "texts_held", F.col("w.term").alias("term"))
+            .agg(F.count("*").alias("n"),
+                 F.collect_list(F.when(~F.col("w.inside"), F.struct("w.start", "w.end"))).alias("places"),
+                 F.max(F.col("w.near") & ~F.col("w.inside")).alias("near"))
+            .where(F.size("places") > 0))
 
 
 def revealing_terms(docs: DataFrame, values: DataFrame, text: str = "text") -> DataFrame:
-    """Words to mask near protected values: ``text_key`` (SHA-1 of the text) and ``terms``.
+    """Words to mask in texts with protected values: ``text_key`` (SHA-1 of the text) and ``terms``.
 
     ``values`` is the stored result of :func:`values_by_text` for ``docs``.  ``terms`` has the same
     fields as the spans of :func:`with_values`; its value is the replacement, a label or nothing.
+    Copies of a text count once, as they tell nothing new about its words.
     """
-    near = _nearby(values)
-    pairs = (near.groupBy("entity", "term", "text_key").agg(F.sum("copies").alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("n"), F.count("*").alias("texts"))
-             .where(F.col("texts") >= LEAST_TEXTS))
-    everywhere = (docs.select(F.explode(matches(F.lower(text), TERM)).alias("term"))
-                  .groupBy("term").agg(F.count("*").alias("total")))
-    share = F.col("n") / F.col("total")
+    mentions = stored(_mentions(values), "personal-data-words")
+    pairs = mentions.groupBy("holders", "texts_held", "term").agg(
+        F.sum(F.size("places")).alias("n"), F.sum(F.col("n") * F.col("copies")).alias("seen"),
+        F.count("*").alias("texts"), F.count_if("near").alias("texts_near"))
+    everywhere = (docs.select(F.explode(matches(F.col(text), TERM)).alias("term"))
+                  .groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("total")))
+    elsewhere = F.col("total") - F.col("seen")
+    share = F.when(F.col("texts") >= LEAST_TEXTS, F.col("n") / (F.col("n") + elsewhere))
     revealing = (pairs.join(everywhere, "term").where(share >= GENERALISE)
-                 .select("entity", "term", F.when(share >= REMOVE, "").otherwise("[TERM]").alias("value")))
+                 .select("holders", "term", F.when(share >= REMOVE, "").otherwise("[TERM]").alias("value")))
     span = F.struct(F.lit(len(PATTERNS)).alias("kind_rank"), "start", "end", F.lit("term").alias("kind"), "value")
-    return (near.join(revealing, ["entity", "term"])
+    return (mentions.join(revealing, ["holders", "term"])
+            .select("text_key", "value", F.explode("places").alias("at")).select("text_key", "value", "at.*")
             .groupBy("text_key", "start", "end").agg(F.min("value").alias("value"))
             .groupBy("text_key").agg(F.array_sort(F.collect_list(span)).alias("terms")))
 

@@ -57,6 +57,16 @@ def test_personal_data_and_the_words_that_reveal_it(spark):
     assert pii.scan_pii(docs.limit(0)).count() == 0
 
 
+def test_revealing_words_are_masked_far_from_the_value_too(spark):
+    # names and addresses are made up; the name stands near the address once in three times
+    far = " and so on" * 20
+    texts = [f"Dear Quillfeather{far} {w} Quillfeather has ann@mail.example{far} Quillfeather" for w in ("then", "later", "soon")]
+    docs = spark.createDataFrame([(t,) for t in [*texts, *["and so on has dear"] * 20]], "text string")
+    found = [r["m"] for r in pii.scan_pii(docs).select(pii.masked(F.col("text"), F.col("pii")).alias("m")).collect()]
+    assert sum("[EMAIL]" in m for m in found) == 3 and not any("Quillfeather" in m for m in found)
+    assert all(m.startswith("Dear ") for m in found if "[EMAIL]" in m)
+
+
 def test_licences(spark):
     prepare_workers(spark)
     text, _ = licenses.TEMPLATES["isc"]
