@@ -1,10 +1,11 @@
 """Personal data: fixed patterns plus terms that reveal a protected value, in column expressions only.
 
 E-mail and IP addresses, card and phone numbers are the protected values.  A word that stands
-in the texts with a value again and again, and seldom elsewhere, gives the value away even after
-it is masked.  The corpus tells which words do: the share of the word's occurrences that are in
-texts with this value estimates how much of the value's information the word discloses (1: the
-word alone identifies it).  Above one threshold every occurrence of the word in the texts with the
+in the texts with a value, and seldom elsewhere, gives the value away even after it is masked.
+The corpus tells which words do: the share of the word's occurrences that are in texts with this
+value estimates how much of the value's information the word discloses (1: the word alone
+identifies it).  Few occurrences prove little, so the share is smoothed by how constantly the word
+goes with the value.  Above one threshold every occurrence of the word in the texts with the
 value is replaced by a general label, above a higher one it is removed.
 """
 
@@ -28,8 +29,10 @@ KINDS = (*PATTERNS, "term")
 TERM = r"\p{L}[\p{L}\p{N}'-]{2,}+"
 #: Code points on either side of a value in which a word counts as near it.
 NEAR = 40
-#: Different texts with a value in which a word must stand before its share says anything.
-LEAST_TEXTS = 3
+#: Occurrences that the constancy of a word weighs as much as.
+PRIOR = 4
+#: In a corpus of so many texts, a word near a value is half as telling as in a very large one.
+FEW_TEXTS = 100
 GENERALISE, REMOVE = 0.5, 0.8
 SPAN = "array<struct<kind_rank:int,start:int,end:int,kind:string,value:string>>"
 
@@ -126,7 +129,11 @@ def revealing_terms(docs: DataFrame, values: DataFrame, text: str = "text") -> D
     everywhere = (docs.select(F.explode(matches(F.col(text), TERM)).alias("term"))
                   .groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("total")))
     elsewhere = F.col("total") - F.col("seen")
-    share = F.when(F.col("texts") >= LEAST_TEXTS, F.col("n") / (F.col("n") + elsewhere))
+    n_docs = docs.count()
+    # any word of a text is in that text, so the first one proves nothing; to stand near the value does, unless
+    # the corpus is so small that every word is rare in it
+    constancy = F.greatest(F.col("texts") - 1, F.col("texts_near") * n_docs / (n_docs + FEW_TEXTS)) / F.col("texts_held")
+    share = (F.col("n") + PRIOR * constancy) / (F.col("n") + elsewhere + PRIOR)
     revealing = (pairs.join(everywhere, "term").where(share >= GENERALISE)
                  .select("holders", "term", F.when(share >= REMOVE, "").otherwise("[TERM]").alias("value")))
     span = F.struct(F.lit(len(PATTERNS)).alias("kind_rank"), "start", "end", F.lit("term").alias("kind"), "value")

@@ -67,6 +67,17 @@ def test_revealing_words_are_masked_far_from_the_value_too(spark):
     assert all(m.startswith("Dear ") for m in found if "[EMAIL]" in m)
 
 
+def test_values_in_one_text_only_have_revealing_words(spark):
+    # names and addresses are made up
+    far = " and so on" * 20
+    text = f"Dear Quillfeather{far} uncommon{far} write to Quillfeather at ann@mail.example or call Thistlewood{far}"
+    docs = spark.createDataFrame([(t,) for t in [text, text, *["dear all write and call so on"] * 300]], "text string")
+    found = pii.scan_pii(docs).select(pii.masked(F.col("text"), F.col("pii")).alias("m")).distinct().collect()
+    masked = next(r["m"] for r in found if "[EMAIL]" in r["m"])
+    assert len(found) == 2 and "Quillfeather" not in masked and "Thistlewood" not in masked
+    assert masked.startswith("Dear ") and " uncommon " in masked and " write to " in masked and " or call " in masked
+
+
 def test_licences(spark):
     prepare_workers(spark)
     text, _ = licenses.TEMPLATES["isc"]
