@@ -117,15 +117,36 @@ def _cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (vectors * query).sum(1) / np.sqrt((vectors * vectors).sum(1) * (query * query).sum())
 
 
+def best_of(queries: pd.DataFrame, found: pd.DataFrame, k: int, at_once: int = 256) -> pd.DataFrame:
+    """The ``k`` best rows of ``found`` for each query, ``at_once`` queries being multiplied at a time."""
+    if not len(queries) or not len(found):
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    table, ids, asking, asked = _matrix(found["v"]), found["id"].to_numpy(), queries["id"].to_numpy(), _matrix(queries["v"])
+    unit, hits, scores, sizes = _unit(table).T, [], [], []
+    for start in range(0, len(asked), at_once):
+        part = slice(start, start + at_once)
+        for query, vector, rough in zip(asking[part], asked[part], _unit(asked[part]) @ unit, strict=True):
+            rough[ids == query] = -np.inf
+            least = np.partition(rough, -k)[-k] if len(rough) > k else -2.0
+            near = np.flatnonzero(rough >= max(least - 1e-9, -2.0))
+            exact = _cosines(vector, table[near])
+            order = np.lexsort((ids[near], -exact))[:k]
+            hits.append(ids[near][order])
+            scores.append(exact[order])
+            sizes.append(len(order))
+    return pd.DataFrame({"query_id": np.repeat(asking, sizes), "vec_id": np.concatenate(hits), "score": np.concatenate(scores)})
+
+
 def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = 5,
             recall: float = 0.96, trees: int = 8, leaves: int = 64, most_sampled: int = 20_000,
-            block: int = 8192) -> DataFrame:
+            block: int = 8192, query_block: int = 32_768) -> DataFrame:
     """The ``k`` nearest other rows of each query row: ``query_id, rank, vec_id, score``.
 
     Ties go to the smaller key.  Vectors that are NULL or zero, hold NULL, NaN or infinite
     components, or whose length differs from the commonest one take no part, nor do rows without key.
     ``most_sampled`` bounds the rows on which the forest is fitted; all rows are filed and searched.
     Leaves with more than ``block`` rows, such as many copies of one vector, are split over tasks.
+    So are the queries if there are more than ``query_block``; each block of them meets all parts of its leaves.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = (vectors.where(F.col(key).isNotNull() & finite & F.exists(vector, lambda x: x != 0))
@@ -153,25 +174,18 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     # as many rows as the forest has leaves
     blocks = {r["leaf"]: -(-r["count"] // block) for r in index.groupBy("leaf").count().collect()}
     parts = F.element_at(F.create_map(*[F.lit(x) for item in blocks.items() for x in item]), F.col("leaf"))
-    index = index.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    query_blocks = -(-rows.where("asks").count() // query_block)
+    index = index.select("id", "v", "leaf", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"),
+                         F.explode(F.array(*[F.lit(i) for i in range(query_blocks)]).cast("array<int>")).alias("ask"))
     asked = (rows.where("asks").select("id", "v", F.explode(searched("v")).alias("leaf")).where(parts.isNotNull())
-             .select("id", "v", "leaf", F.explode(F.sequence(F.lit(0), parts.cast("int") - 1)).alias("part")))
+             .select("id", "v", "leaf", F.pmod(F.xxhash64("id", F.lit("ask")), F.lit(max(1, query_blocks))).cast("int").alias("ask"),
+                     F.explode(F.sequence(F.lit(0), parts.cast("int") - 1)).alias("part")))
 
     def best(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(found):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        table, ids, out = _matrix(found["v"]), found["id"].to_numpy(), []
-        asked = _matrix(queries["v"])
-        for query, vector, rough in zip(queries["id"], asked, _unit(asked) @ _unit(table).T, strict=True):
-            rough[ids == query] = -np.inf
-            least = np.partition(rough, -k)[-k] if len(rough) > k else -2.0
-            near = np.flatnonzero(rough >= max(least - 1e-9, -2.0))
-            exact = _cosines(vector, table[near])
-            order = np.lexsort((ids[near], -exact))[:k]
-            out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][order], "score": exact[order]}))
-        return pd.concat(out)
+        return best_of(queries, found, k)
 
-    pairs = asked.groupBy("leaf", "part").cogroup(index.groupBy("leaf", "part")).applyInPandas(best, result)
+    by = ["leaf", "part", "ask"]
+    pairs = asked.groupBy(*by).cogroup(index.groupBy(*by)).applyInPandas(best, result)
     order = F.struct((-F.col("score")).alias("away"), F.col("vec_id"), F.col("score"))
     top = (pairs.distinct().groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(order)), 1, k).alias("top")))
     return top.select("query_id", F.posexplode("top").alias("at", "hit")).select(

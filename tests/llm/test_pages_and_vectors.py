@@ -2,8 +2,10 @@
 
 import base64
 import hashlib
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +56,26 @@ def test_nearest_neighbours_find_most_of_the_true_ones(spark):
     assert [r["vec_id"] for r in found if r["query_id"] == 50] == [700, 701, 702, 703, 704]
     few = neighbours.nearest(table.where("vec_id < 3"), F.col("vec_id") == 0)
     assert few.count() == 2 and neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_many_queries_are_compared_in_blocks(spark, monkeypatch):
+    whole, rng = neighbours.best_of, np.random.default_rng(2)
+
+    def small(queries, found, k):
+        assert len(queries) <= 150 and len(found) <= 150
+        return whole(queries, found, k, at_once=7)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 6)))], "vec_id long, embedding array<double>")
+    ask = lambda **sizes: {tuple(r) for r in neighbours.nearest(table, F.lit(True), leaves=4, **sizes).collect()}
+    expected = ask()
+    monkeypatch.setattr(neighbours, "best_of", small)
+    assert ask(block=100, query_block=100) == expected and len(expected) == 3000
+
+
+def test_multiplying_takes_bounded_memory():
+    rng = np.random.default_rng(3)
+    frame = lambda n: pd.DataFrame({"id": range(n), "v": list(rng.normal(size=(n, 4)))})
+    tracemalloc.start()
+    found = neighbours.best_of(frame(5000), frame(4000), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 25_000 and peak < 60e6
