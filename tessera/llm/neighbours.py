@@ -74,14 +74,19 @@ class Forest:
                         todo.append((child, part))
         return found
 
-    def search(self, vector: np.ndarray, n: int) -> list[int]:
-        """The ``n`` leaves nearest to the vector, over all trees."""
+    def search(self, vector: np.ndarray, n: int, held: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The ``n`` leaves nearest to the vector, over all trees.
+
+        More are opened until those of one tree hold ``least`` rows, or all are open; ``held`` has the rows of each leaf.
+        """
         margins = [tree.planes @ vector - tree.offsets for tree in self.trees]
-        queue, found = [(0.0, t, 0) for t in range(len(self.trees))], {}
-        while queue and len(found) < n:
+        queue, found, rows = [(0.0, t, 0) for t in range(len(self.trees))], {}, [0] * len(self.trees)
+        while queue and (len(found) < n or max(rows) < least):
             away, t, node = heapq.heappop(queue)
             if node < 0:
-                found[-1 - node] = None
+                if -1 - node not in found:
+                    found[-1 - node] = None
+                    rows[t] += held.get(-1 - node, 0) if held else 0
                 continue
             margin = margins[t][node]
             left, right = self.trees[t].children[node]
@@ -166,13 +171,16 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     def filed(column: pa.Array) -> pa.Array:
         return pa.array(list(forest.file(_unit(_matrix(column)))), pa.list_(pa.int32()))
 
+    index = rows.select("id", "v", F.explode(filed("v")).alias("leaf"))
+    # as many rows as the forest has leaves
+    held = {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}
+    blocks = {leaf: -(-n // block) for leaf, n in held.items()}
+
     @F.arrow_udf("array<int>")
     def searched(column: pa.Array) -> pa.Array:
-        return pa.array([forest.search(v, opened) for v in _unit(_matrix(column))], pa.list_(pa.int32()))
+        # the query is one of the rows itself
+        return pa.array([forest.search(v, opened, held, k + 1) for v in _unit(_matrix(column))], pa.list_(pa.int32()))
 
-    index = rows.select("id", "v", F.explode(filed("v")).alias("leaf"))
-    # as many rows as the forest has leaves
-    blocks = {r["leaf"]: -(-r["count"] // block) for r in index.groupBy("leaf").count().collect()}
     parts = F.element_at(F.create_map(*[F.lit(x) for item in blocks.items() for x in item]), F.col("leaf"))
     query_blocks = -(-rows.where("asks").count() // query_block)
     index = index.select("id", "v", "leaf", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"),

@@ -58,6 +58,14 @@ def test_nearest_neighbours_find_most_of_the_true_ones(spark):
     assert few.count() == 2 and neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_small_tables_give_all_neighbours_asked_for(spark):
+    rng = np.random.default_rng(5)
+    for n in (5, 7, 12, 30):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(n, 3)))], "vec_id long, embedding array<double>")
+        found = neighbours.nearest(table, F.lit(True), trees=1, recall=0.1)
+        assert found.count() == n * min(5, n - 1)
+
+
 def test_many_queries_are_compared_in_blocks(spark, monkeypatch):
     whole, rng = neighbours.best_of, np.random.default_rng(2)
 
