@@ -2,7 +2,8 @@
 
 Common words ("the", "und", "les" ...) are spread evenly over running text and rare in menus,
 headers and advertisements.  Each of them anchors a signature: the chain of content words that
-follow it.  The set of a document's signatures is its fingerprint.  Sets are partitioned by
+follow it.  Where common words are missing (other languages, code, lists), every word is an
+anchor, so that each part of a text counts.  The set of a document's signatures is its fingerprint.  Sets are partitioned by
 length so that only sets of similar length are compared, and a comparison stops as soon as the
 Jaccard similarity cannot reach the least value of interest.
 """
@@ -13,6 +14,7 @@ import math
 import re
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,8 @@ au aux avec ce cette dans de des du elle en est et il la le les mais ne ou par p
 al como con del el ella en es esta este la las lo los más no o para pero por que se sin su sus un una y
 """.split())
 CHAIN = 2
+#: Content words in a row beyond which each of them is an anchor.
+LONGEST_RUN = 6
 LEAST_BLOCK = 4096
 MOST_BLOCKS = 10_000
 LOWEST = -(2 ** 63)
@@ -37,8 +41,9 @@ LOWEST = -(2 ** 63)
 def signatures(text: str) -> frozenset[str]:
     """Chains of ``CHAIN`` content words after each common word and after the start of the text.
 
-    The start counts as an anchor so that texts without common words have a signature too.  A
-    text without any word has itself as its only signature, an empty text has none.
+    In runs of more than ``LONGEST_RUN`` content words, and in texts without common words, a chain
+    starts at every word.  A text without any content word has itself as its only signature, an
+    empty text has none.
     """
     content, anchors = [], [0]
     for word in WORD.findall(text.lower()):
@@ -48,7 +53,12 @@ def signatures(text: str) -> frozenset[str]:
             content.append(word)
     if not content:
         return frozenset([text.lower()] if text else [])
-    return frozenset([" ".join(content[i:i + CHAIN]) for i in dict.fromkeys(anchors) if i < len(content)])
+    longest = LONGEST_RUN if len(anchors) > 1 else 0
+    starts = dict.fromkeys(anchors)
+    for start, end in pairwise([*anchors, len(content)]):
+        if end - start > longest:
+            starts.update(dict.fromkeys(range(start, end)))
+    return frozenset([" ".join(content[i:i + CHAIN]) for i in starts if i < len(content)])
 
 
 def fingerprint(found: frozenset[str]) -> str:

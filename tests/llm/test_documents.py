@@ -79,6 +79,14 @@ def test_fingerprints(spark, monkeypatch):
     assert fingerprints.compare_edited(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_fingerprints_cover_texts_without_common_words():
+    words = [f"sana{i}" for i in range(40)]
+    near = lambda a, b: fingerprints.similarity(*(fingerprints.signatures(" ".join(t)) for t in (a, b)))
+    for text in (words, [*words[:20], "the", *words[20:]]):
+        assert near(text, [*text[:2], *(f"muu{i}" for i in range(40))]) < 0.1
+        assert all(0.8 < near(text, [*text[:i], "muu", *text[i + 1:]]) < 1 for i in range(40) if text[i] != "the")
+
+
 def test_mixing_meets_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "GROUP", 4)
     rows = [(i, " ".join(["w"] * (1 + i * 7 % 40)), None if i % 5 == 0 else f"s{i % 5}") for i in range(200)] + [(900, None, "s1"), (901, "", "s9")]
