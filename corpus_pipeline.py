@@ -19,9 +19,14 @@ from tessera.sources.files import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no text, or none with a letter."""
+    """Drop documents without a recognisable language: no text, or none with a letter.
+
+    A corpus without any labelled document teaches no language; the same documents stay.
+    """
     prepare_workers(spark)
     model = language.fit(docs.where(~F.coalesce(is_held_out(), F.lit(False))))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.identify(F.col("text"), model)["language"] != language.UNKNOWN)
 
 

@@ -116,6 +116,13 @@ def test_language(spark):
     assert docs.select(language.identify(F.col("text"), nothing)["language"].alias("l")).distinct().collect()[0]["l"] == "und"
 
 
+def test_documents_without_labels_keep_their_texts(spark):
+    from corpus_pipeline import keep_known_languages
+    docs = spark.createDataFrame(list(enumerate(["ka lo", "été", None, "", "12 ²!", "漢字"])), "doc_id long, text string")
+    kept = keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1, 5}
+
+
 def test_held_out_languages(spark, data_root):
     from tessera.llm.queries import language_id
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
