@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import stored
+
 WORD = re.compile(r"[^\W_]+")
 #: Common words of English, German, French and Spanish.
 ANCHORS = frozenset("""
@@ -89,6 +91,43 @@ def similarity(a: frozenset[str], b: frozenset[str], least: float = 0.0) -> floa
     return common / (len(a) + len(b) - common)
 
 
+def similar_fingerprints(docs: DataFrame, least: float, text: str = "text") -> DataFrame:
+    """All pairs of different fingerprints with a similarity of ``least`` (between 0 and 1) or more.
+
+    Returns ``fingerprint, other, similarity``, each pair once.  Texts with equal fingerprints count
+    as one.  Sets meet only those of their own partition and the next, and only if they share one of their
+    rarest signatures: two similar sets cannot differ in all of those.
+    """
+    @F.arrow_udf("struct<fingerprint:string,part:int,signatures:array<string>>")
+    def signed(texts: pa.Array) -> pa.Array:
+        found = [signatures(t or "") for t in texts.to_pylist()]
+        return pa.StructArray.from_arrays(
+            [pa.array([fingerprint(s) for s in found], pa.string()), pa.array([partition(len(s), least) for s in found], pa.int32()),
+             pa.array([sorted(s) for s in found], pa.list_(pa.string()))], ["fingerprint", "part", "signatures"])
+
+    @F.arrow_udf("double")
+    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([similarity(frozenset(x), frozenset(y), least) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)],
+                        pa.float64())
+
+    sets = stored(docs.select(signed(F.col(text)).alias("s")).select("s.*").dropDuplicates(["fingerprint"]), "fingerprints")
+    each = sets.select("fingerprint", "part", F.explode("signatures").alias("signature"))
+    ranked = (each.join(each.groupBy("signature").count(), "signature").groupBy("fingerprint", "part")
+              .agg(F.array_sort(F.collect_list(F.struct("count", "signature"))).alias("rarest")))
+    n = F.size("rarest")
+    marks = ranked.select("fingerprint", "part", F.explode(
+        F.slice("rarest", F.lit(1), n - F.ceil(n * least - 1e-9).cast("int") + 1)).alias("r")).select("fingerprint", "part", "r.signature")
+    others = marks.select(F.col("fingerprint").alias("other"), F.col("part").alias("other_part"), "signature")
+    met = (marks.select("fingerprint", "part", "signature", F.explode(F.array("part", F.col("part") + 1)).alias("other_part"))
+           .join(others, ["other_part", "signature"])
+           .where((F.col("part") < F.col("other_part")) | (F.col("fingerprint") < F.col("other")))
+           .select("fingerprint", "other").distinct())
+    full = (met.join(sets.select("fingerprint", F.col("signatures").alias("a")), "fingerprint")
+            .join(sets.select(F.col("fingerprint").alias("other"), F.col("signatures").alias("b")), "other"))
+    return (full.select("fingerprint", "other", alike("a", "b").alias("similarity"))
+            .where(F.col("similarity") >= least - 1e-9))
+
+
 def _blocks(docs: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
     """Upper ends of ranges of ``key`` with about equal numbers of rows, and the blocks that need a row besides their own.
 

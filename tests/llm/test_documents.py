@@ -79,6 +79,24 @@ def test_fingerprints(spark, monkeypatch):
     assert fingerprints.compare_edited(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_similar_fingerprints_match_brute_force(spark):
+    rng, texts = random.Random(6), [None, "", "???", "the oak", "the oak"]
+    for group in range(5):
+        base = _words(60, group)
+        for _ in range(12):
+            copy = base[:rng.randint(30, 60)]
+            for _ in range(rng.randint(0, 6)):
+                copy[rng.randrange(len(copy))] = "changed" + str(rng.randint(0, 99))
+            texts.append(" the ".join(copy))
+    sets = {fingerprints.fingerprint(s): s for s in (fingerprints.signatures(t or "") for t in texts)}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for least in (0.5, 0.8):
+        found = fingerprints.similar_fingerprints(docs, least).collect()
+        got = {frozenset([r["fingerprint"], r["other"]]): r["similarity"] for r in found}
+        assert len(got) == len(found) > 0
+        assert got == {frozenset([a, b]): s for a in sets for b in sets if a < b and (s := fingerprints.similarity(sets[a], sets[b])) >= least}
+
+
 def test_fingerprints_cover_texts_without_common_words():
     words = [f"sana{i}" for i in range(40)]
     near = lambda a, b: fingerprints.similarity(*(fingerprints.signatures(" ".join(t)) for t in (a, b)))
