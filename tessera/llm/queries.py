@@ -7,11 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, fingerprints, language, licenses, mixing, near_duplicates, neighbours, pii,
+from tessera.llm import (bpe, exact_duplicates, fingerprints, language, licenses, mixing, near_duplicates, neighbours, pii,
                          secrets, warc)
 from tessera.llm.spans import joined
 from tessera.llm.storage import prepare_workers
-from tessera.session import run_dir
+from tessera.session import run_dir, stream_path
 from tessera.sources.files import read_table
 
 
@@ -107,3 +107,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with equal texts: which one stays, how many there are, and the digest of their text."""
+    found = exact_duplicates.exact_duplicates(spark, stream_path(data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
