@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, exact_duplicates, fingerprints, language, licenses, mixing, near_duplicates, neighbours, pii,
+from tessera.llm import (bpe, clusters, exact_duplicates, fingerprints, language, licenses, mixing, near_duplicates, neighbours, pii,
                          secrets, warc)
 from tessera.llm.spans import joined
 from tessera.llm.storage import prepare_workers
@@ -113,3 +113,11 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with equal texts: which one stays, how many there are, and the digest of their text."""
     found = exact_duplicates.exact_duplicates(spark, stream_path(data_dir, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with its distance, the inertias and a digest of its centroid."""
+    prepare_workers(spark)
+    found = clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
