@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, clusters, exact_duplicates, fingerprints, language, licenses, mixing, near_duplicates, neighbours, pii,
+from tessera.llm import (bpe, clusters, exact_duplicates, fingerprints, importance, language, licenses, mixing, near_duplicates, neighbours, pii,
                          secrets, warc)
 from tessera.llm.spans import joined
 from tessera.llm.storage import prepare_workers
@@ -121,3 +121,9 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     found = clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                         F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight of every document by its likeness to the benchmark texts, and the rank of those drawn."""
+    prepare_workers(spark)
+    return importance.draw_like(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
