@@ -35,7 +35,8 @@ MATRIX, TEXTS = 1 << 24, 1 << 22
 
 def checksums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """CRC-32 of each slice of ``data``."""
-    found, lengths = np.empty(len(starts), "u4"), ends - starts
+    # all that are too long for a matrix count as equally long; short integers sort fastest
+    found, lengths = np.empty(len(starts), "u4"), np.minimum(ends - starts, LONG + 1).astype("u2")
     order = np.argsort(lengths, kind="stable")
     for rows in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
         length = int(lengths[rows[0]]) if len(rows) else 0
@@ -59,7 +60,7 @@ def features(texts: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray,
     after_word = np.append(False, inside[:-1])
     begins = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
     words = np.add.reduceat((inside & ~after_word).astype("i8"), begins)
-    text = np.repeat(np.arange(len(texts)), words)
+    text = np.repeat(np.arange(len(texts), dtype="i4"), words)
     if not len(text):
         return text, text, words
     # every word with one byte behind it, which becomes the space of the longer features
@@ -76,9 +77,9 @@ def features(texts: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray,
             # equal runs get equal numbers, in the order in which they come first
             run = pd.factorize(run[:-1] * len(word) + word[n - 1:])[0]
         first = np.flatnonzero(np.diff(np.maximum.accumulate(run), prepend=-1))
-        bucket = checksums(data, starts[first], ends[first + n - 1]) % buckets
+        bucket = (checksums(data, starts[first], ends[first + n - 1]) % np.uint32(buckets)).astype("i4")
         whole = text[:len(run)] == text[n - 1:]
-        found.append(bucket[run[whole]].astype("i8"))
+        found.append(bucket[run][whole])
         owners.append(text[:len(run)][whole])
         if len(run) == 1:
             break
