@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import stored
 from tessera.session import run_dir
 
-#: State on disk, of which a checkpoint stores only the changes.
+#: State on disk, of which a checkpoint stores only the changes, and which takes no more disk than it fills.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _PLACE = ["file", "row"]
 
