@@ -87,7 +87,8 @@ def exact_duplicates(spark: SparkSession, path: str, store: str | None = None, k
     ``store`` keeps the state for later runs over the same, grown folder; by default it is a new folder.
     """
     store = store or run_dir(spark, "exact-duplicates")
-    known = follow_digests(spark, path, store, key, text, digest)
+    # stored, so that the join below may split a digest that many rows share
+    known = stored(follow_digests(spark, path, store, key, text, digest), "known-digests")
     docs = _rows(spark.read.parquet(path), key, text, digest)
     grouped = stored(docs.select("id", *_PLACE, "digest").join(known, "digest"), "digest-groups")
 
