@@ -59,18 +59,26 @@ def coerce_timestamp(s: str | Column) -> Column:
     return F.when(c.rlike(EVENT_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def is_json_object(text: str | Column) -> Column:
-    """Whether the text is one whole JSON object; NULL counts as no.
+# Stands behind a JSON text to show that the parser has read all of it.
+_END = "end of the text \u2403"
+
+
+def parse_json_object(text: str | Column, fields: str) -> Column:
+    """The named ``fields`` (``name TYPE, ...``) of a text that is one whole JSON object, else NULL.
 
-    A JSON parser stops after the first value and ignores what follows.  Set inside an array and
-    inside an object, the text only parses if nothing but one value stands there.
+    A missing field is NULL; of repeated keys the last one counts.  A JSON parser stops after the first
+    value and ignores what follows, so the text is read as one element of an array that goes on behind it.
     """
     c = _col(text)
-    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), c, F.lit("}")))
-    return F.coalesce(c.rlike(r"^\s*\{") & in_object.isNotNull()
-                      & F.schema_of_variant(F.variant_get(in_array, "$[0]", "variant")).startswith("OBJECT<")
-                      & F.variant_get(in_array, "$[1]", "variant").isNull(), F.lit(False))
+    array = F.concat(F.lit("["), c, F.lit(f',{{"_end":"{_END}"}}]'))
+    read = F.from_json(array, f"ARRAY<STRUCT<{fields}, _end STRING>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (F.size(read) == 2) & (F.get(read, 1)["_end"] == _END) & ~c.contains(_END)
+    return F.when(c.rlike(r"^\s*\{") & whole, F.get(read, 0))
+
+
+def is_json_object(text: str | Column) -> Column:
+    """Whether the text is one whole JSON object; NULL counts as no."""
+    return parse_json_object(text, "_any STRING").isNotNull()
 
 
 def decade(year: str | Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.quality import profile_tables
 from tessera.plans import (banking, bars, executions, forum, logs, payments, products, publications, telemetry,
-                           ticks, vehicles)
+                           tick_store, ticks, vehicles)
 from tessera.session import run_dir, stream_path
 from tessera.sources.files import read_table, scan_parquet, stage_table
 from tessera.streaming import payments as payment_stream
@@ -168,6 +168,11 @@ def closing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.closing_prices(_trades(spark, data_dir))
 
 
+def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's return from one trading day's close to the next, across weekends and holidays."""
+    return ticks.daily_returns(ticks.closing_prices(_trades(spark, data_dir)))
+
+
 def latest_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent corrected trade with its moving average."""
     from tessera.operators.explore import latest_row
@@ -221,23 +226,20 @@ def daily_market_refresh(spark: SparkSession, data_dir: str, date: dt.date | Non
     without being republished.
     """
     root = run_dir(spark, "daily_market_refresh")
-    staged, corrected_root, enriched_root = f"{root}/ingest", f"{out or root}/corrected", f"{out or root}/enriched"
-    ticks.ingest_ticks(read_table(spark, data_dir, "tick_lines"), staged)
-    records = scan_parquet(spark, staged, ticks.INGEST_SCHEMA)
+    ticks.ingest_ticks(read_table(spark, data_dir, "tick_lines"), f"{root}/ingest")
+    records = scan_parquet(spark, f"{root}/ingest", ticks.INGEST_SCHEMA)
     if date is None:
         date = records.where(F.col("partition") == "T").agg(F.max("trade_dt")).first()[0]
     if date is None:
         return spark.createDataFrame([], ticks.ENRICHED_SCHEMA).select(*ticks.ENRICHED_COLUMNS)
-    prior = date - dt.timedelta(days=1)
-    ticks.load_end_of_day(records, corrected_root, dates=[date])
-    corrected = scan_parquet(spark, corrected_root, ticks.CORRECTED_SCHEMA).where(F.col("trade_dt") == F.lit(date))
+    corrected = tick_store.tick_table(spark, f"{out or root}/corrected")
+    enriched = tick_store.enriched_table(spark, f"{out or root}/enriched")
+    corrected.replace(ticks.correct_ticks(records, dates=[date]), [date])
     # The prior day's close comes from the corrected prior-day trades, computed here and not republished.
-    prior_trades = ticks.trades_of(ticks.correct_ticks(records, dates=[prior]))
-    enriched = ticks.enrich_quotes(ticks.trades_of(corrected).unionByName(prior_trades),
-                                   ticks.quotes_of(corrected), date=date)
-    ticks.save_enriched(enriched, enriched_root)
-    return (scan_parquet(spark, enriched_root, ticks.ENRICHED_SCHEMA)
-            .where(F.col("trade_dt") == F.lit(date)).select(*ticks.ENRICHED_COLUMNS))
+    prior_trades = ticks.trades_of(ticks.correct_ticks(records, dates=[date - dt.timedelta(days=1)]))
+    today = corrected.read([date])
+    enriched.replace(ticks.enrich_quotes(ticks.trades_of(today).unionByName(prior_trades), ticks.quotes_of(today), date=date), [date])
+    return enriched.read([date]).select(*ticks.ENRICHED_COLUMNS)
 
 
 def daily_market_refresh_date(spark: SparkSession, data_dir: str, date: dt.date = dt.date(2026, 3, 12),
@@ -246,6 +248,32 @@ def daily_market_refresh_date(spark: SparkSession, data_dir: str, date: dt.date
     return daily_market_refresh(spark, data_dir, date, out)
 
 
+def incremental_tick_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge all waiting loads of the feed into the lasting table of corrected ticks at ``store``.
+
+    By default the table is a new one.  Returns what each load added and corrected, by trading date.
+    """
+    table = tick_store.tick_table(spark, store or run_dir(spark, "tick_store"))
+    return tick_store.apply_loads(table, _parsed(spark, data_dir))
+
+
+def refresh_enriched_quotes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Apply the waiting loads to the lasting tables of corrected ticks and enriched quotes at ``store``.
+
+    By default the tables are new ones.  Returns the trading dates that each load changed.
+    """
+    root = store or run_dir(spark, "enriched_store")
+    return tick_store.refresh_enriched(tick_store.tick_table(spark, f"{root}/corrected"),
+                                       tick_store.enriched_table(spark, f"{root}/enriched"), _parsed(spark, data_dir))
+
+
+def compact_tick_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Pack the files of the lasting table of corrected ticks at ``store``, by default a new one with all loads."""
+    table = tick_store.tick_table(spark, store or run_dir(spark, "tick_store"))
+    tick_store.apply_loads(table, _parsed(spark, data_dir))
+    return tick_store.pack(table)
+
+
 def trades_at_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corrected trade with the quote in force just before it, to judge how well trades were executed."""
     out = run_dir(spark, "trades_at_quotes")
@@ -443,6 +471,11 @@ def fraud_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_stream.read_route_totals(spark, f"{root}/totals")
 
 
+def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments below the fraud limit by payers who reach the limit within 24 hours."""
+    return payments.split_payments(read_table(spark, data_dir, "payment_msgs"))
+
+
 def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and approximate distinct paying accounts per day and route."""
     return payments.approx_distinct_payers(

@@ -36,6 +36,17 @@ def time_bucket(micros: Column, width_us: int) -> Column:
     return ((micros - F.pmod(micros, F.lit(width_us))) / F.lit(width_us)).cast("long")
 
 
+def with_lead_in(df: DataFrame, on: str, span_us: int, width_us: int) -> DataFrame:
+    """Deal rows to time buckets so that each finds all rows of the ``span_us`` before it in its own bucket.
+
+    Adds ``_us``, the time, and ``_part``, the bucket.  A row near the end of its bucket comes again in the next
+    one, with ``_own`` false.  Rows without a time go.
+    """
+    timed = df.withColumn("_us", epoch_micros(on)).withColumn("_home", time_bucket(F.col("_us"), width_us))
+    parts = F.sequence("_home", time_bucket(F.col("_us") + F.lit(span_us), width_us))
+    return timed.withColumn("_part", F.explode(parts)).withColumn("_own", F.col("_part") == F.col("_home")).drop("_home")
+
+
 def windowed_mean(instants: DataFrame, by: Sequence[str], on: str, sum_col: str, count_col: str,
                   span_minutes: int, out: str, avg_type, sum_type,
                   bucket_minutes: int | None = None) -> DataFrame:

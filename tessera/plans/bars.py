@@ -31,8 +31,11 @@ def store_daily_bars(bars: DataFrame, root: str, mode: str = "errorifexists") ->
 
 
 def read_daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Read stored bar folders back; ``symbol`` and ``bar_date`` come from the folder names."""
-    stored = read_symbol_csv(spark, root, STORED_BARS_SCHEMA)
+    """Read stored bar folders back; ``symbol`` and ``bar_date`` come from the folder names.
+
+    Bars always have a symbol; the folder without a name holds those of the symbol ``''``.
+    """
+    stored = read_symbol_csv(spark, root, STORED_BARS_SCHEMA).fillna("", ["symbol"])
     return stored.select("symbol", "bar_date", *BAR_FILE_COLUMNS)
 
 

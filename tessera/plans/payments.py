@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import is_json_object
+from tessera.functions.parsing import parse_json_object
+from tessera.operators.timeseries import with_lead_in
 
 FRAUD_THRESHOLD = 900
 ROUTES = ("legit", "fraud", "invalid")
@@ -13,25 +14,25 @@ ROUTES = ("legit", "fraud", "invalid")
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def _decoded(payload: str) -> tuple[Column, Column]:
-    doc = F.try_parse_json(F.col(payload))
-    return doc, F.variant_get(doc, "$.amount", "variant")
+def _decoded(payload: str) -> Column:
+    return parse_json_object(payload, "amount VARIANT, source VARIANT")
+
+
+def _route(decoded: Column, threshold: float) -> Column:
+    is_number = F.coalesce(F.schema_of_variant(decoded["amount"]).rlike(_NUMERIC_TYPE), F.lit(False))
+    return (F.when(~is_number, F.lit("invalid"))
+            .when(F.variant_get(decoded["amount"], "$", "double") >= threshold, F.lit("fraud"))
+            .otherwise(F.lit("legit")))
 
 
 def route_column(payload: str = "payload", threshold: float = FRAUD_THRESHOLD) -> Column:
     """``'invalid'`` unless the payload is a JSON object whose ``amount`` is a JSON number;
     then ``'fraud'`` when the amount is at least ``threshold`` (any currency), else ``'legit'``.
 
-    A numeric string such as ``"900"`` is invalid, as are NULL, malformed and
-    non-object payloads, text after the object and amounts too large for a double.
+    A numeric string such as ``"900"`` is invalid, as are NULL, malformed and non-object payloads and
+    text after the object.  An amount too large for a double counts as infinite.
     """
-    doc, amount = _decoded(payload)
-    is_object = is_json_object(payload)
-    is_number = F.coalesce(F.schema_of_variant(amount).rlike(_NUMERIC_TYPE), F.lit(False))
-    value = F.variant_get(amount, "$", "double")
-    return (F.when(~(is_object & is_number) | (F.abs(value) == float("inf")), F.lit("invalid"))
-            .when(value >= threshold, F.lit("fraud"))
-            .otherwise(F.lit("legit")))
+    return _route(_decoded(payload), threshold)
 
 
 def classify_payments(messages: DataFrame, payload: str = "payload",
@@ -40,12 +41,36 @@ def classify_payments(messages: DataFrame, payload: str = "payload",
 
     Stateless and row-local, so batch and streaming runs give the same routes.
     """
-    doc, amount = _decoded(payload)
-    routed = messages.withColumn("route", route_column(payload, threshold))
+    decoded = messages.withColumn("_decoded", _decoded(payload))
+    routed = decoded.withColumn("route", _route(F.col("_decoded"), threshold))
     return routed.select(
-        "*",
-        F.when(F.col("route") != "invalid", F.variant_get(amount, "$", "double")).alias("amount"),
-        F.try_variant_get(doc, "$.source", "string").alias("source"))
+        *messages.columns, "route",
+        F.when(F.col("route") != "invalid", F.variant_get("_decoded.amount", "$", "double")).alias("amount"),
+        F.try_variant_get("_decoded.source", "$", "string").alias("source"))
+
+
+def split_payments(messages: DataFrame, limit: float = FRAUD_THRESHOLD, hours: int = 24, copy_minutes: int = 2) -> DataFrame:
+    """Payments below ``limit`` whose payer's payments within the last ``hours`` reach it together.
+
+    Only legit payments with a text ``source`` and an amount of at least a cent, rounded, count.  A message that
+    repeats the one with the same payload before it within ``copy_minutes`` was delivered twice and is no payment.
+    Windows run inside time buckets, so a payer with a large share of all payments is spread over many tasks.
+    """
+    doc, span, copy_span = F.col("_doc"), hours * 3_600_000_000, copy_minutes * 60_000_000
+    cents = F.round(F.variant_get(doc["amount"], "$", "double").cast("string").try_cast("decimal(38,30)"), 2)
+    sent = (messages.select("msg_offset", "msg_ts", "payload", _decoded("payload").alias("_doc"))
+            .select("msg_offset", "msg_ts", "payload", _route(doc, limit).alias("route"), cents.cast("decimal(12,2)").alias("cents"),
+                    F.when(F.schema_of_variant(doc["source"]) == "STRING", F.variant_get(doc["source"], "$", "string")).alias("source"))
+            .where("route = 'legit' AND source IS NOT NULL AND cents > 0"))
+    before = F.lag("_us").over(Window.partitionBy("payload", "_part").orderBy("_us", "msg_offset"))
+    once = (with_lead_in(sent, "msg_ts", copy_span, max(span, copy_span)).withColumn("_before", before)
+            .where(F.col("_own") & (F.col("_before").isNull() | (F.col("_us") - F.col("_before") > copy_span)))
+            .select("msg_offset", "msg_ts", "source", "cents"))
+    since = Window.partitionBy("source", "_part").orderBy("_us").rangeBetween(-span, Window.currentRow)
+    return (with_lead_in(once, "msg_ts", span, span)
+            .select("_own", "msg_offset", "msg_ts", "source", F.count("*").over(since).alias("payments"),
+                    F.sum("cents").over(since).cast("decimal(20,2)").alias("total_amount"))
+            .where(F.col("_own") & (F.col("total_amount") >= limit)).drop("_own"))
 
 
 def route_totals(classified: DataFrame, ts: str = "msg_ts") -> DataFrame:
@@ -95,3 +120,16 @@ APPROX_DISTINCT_PAYERS_SQL = _ROUTED_SQL + """
 SELECT CAST(msg_ts AS DATE) AS msg_date, route, count(*) AS messages, count(DISTINCT source) AS payers
 FROM routed WHERE route IN ('legit', 'fraud') GROUP BY 1, 2
 """
+
+SPLIT_PAYMENTS_SQL = _ROUTED_SQL + """
+, sent AS (
+  SELECT msg_offset, msg_ts, source, round(CAST(amount AS DECIMAL(20,6)), 2) AS cents,
+         lag(msg_ts) OVER (PARTITION BY payload ORDER BY msg_ts, msg_offset) AS before
+  FROM routed WHERE route = 'legit' AND json_type(j, '$.source') = 'VARCHAR'
+), windows AS (
+  SELECT msg_offset, msg_ts, source, count(*) OVER w AS payments, CAST(sum(cents) OVER w AS DECIMAL(20,2)) AS total_amount
+  FROM sent WHERE cents > 0 AND (before IS NULL OR msg_ts - before > INTERVAL 2 MINUTES)
+  WINDOW w AS (PARTITION BY source ORDER BY msg_ts RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW)
+)
+SELECT * FROM windows WHERE total_amount >= 900
+"""

@@ -29,7 +29,7 @@ def apply_batches(spark: SparkSession, feed: DataFrame, root: str,
     Batch 0 (or ``start``) is the initial load.  Every new dimension version is
     written to its own folder ``<root>/v<batch>`` and read back before the next
     batch, which keeps lineage short and never overwrites an input.  Returns
-    the folder of the final version.  The loop runs over batch numbers only;
+    the folder of the final version, which is empty if the feed is.  The loop runs over batch numbers only;
     the rows stay in Spark.
     """
     if batches is None:
@@ -45,7 +45,8 @@ def apply_batches(spark: SparkSession, feed: DataFrame, root: str,
         nxt.write.mode("errorifexists").parquet(path)
         current = spark.read.parquet(path)
     if path is None:
-        raise ValueError("no batch to apply")
+        path = f"{root}/v"
+        (feed if start is None else start).select(*DIMENSION_COLUMNS).write.parquet(path)
     return path
 
 

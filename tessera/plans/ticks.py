@@ -17,10 +17,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import (COUNT_PATTERN, is_json_object, parse_count, parse_date, parse_price,
+from tessera.functions.parsing import (COUNT_PATTERN, parse_count, parse_date, parse_json_object, parse_price,
                                        parse_time)
 from tessera.operators.quality import (duplicate_audit, latest_wins, latest_wins_keep_null_keys,
                                        bag_diff)
@@ -88,7 +88,7 @@ def parse_tick_lines(lines: DataFrame, line_col: str = "line", file_col: str = "
         F.col(id_col).alias("line_id"), *[F.col(c) for c in keep],
         is_json.alias("_is_json"),
         F.when(~is_json, F.split(line, ",", -1)).alias("_parts"),
-        F.when(is_json & is_json_object(line), F.from_json(line, _JSON_SCHEMA, {"allowSingleQuotes": "false"})).alias("_json"))
+        F.when(is_json, parse_json_object(line, _JSON_SCHEMA)).alias("_json"))
 
     parts, j, js = F.col("_parts"), F.col("_json"), F.col("_is_json")
 
@@ -284,7 +284,8 @@ def load_end_of_day(records: DataFrame, out: str, dates: Iterable[dt.date] | Non
     """Publish corrected trades and quotes, partitioned by record type and trade date.
 
     Only the days present in the result are overwritten; other days stay as they
-    were, and a rerun for the same days changes nothing.
+    were, and a rerun for the same days changes nothing.  A day that may lose all its
+    rows belongs in a :class:`~tessera.sources.days.DayTable`.
     """
     corrected = correct_ticks(records, dates)
     overwrite_partitions(corrected, out, ["rec_type", "trade_dt"])
@@ -369,6 +370,19 @@ def closing_prices(trades: DataFrame) -> DataFrame:
                    {"close_pr": "trade_pr", "close_tm": "event_tm"}, count_as="trades")
 
 
+def daily_returns(closes: DataFrame) -> DataFrame:
+    """Each close beside the last one before it, ``prior_close_pr`` of ``prior_dt``, and the return between them.
+
+    The calendar is the data's own: days without a priced close are passed over, so Monday finds Friday.
+    A series has one row for each day.
+    """
+    before = Window.partitionBy("symbol", "exchange").orderBy("trade_dt").rowsBetween(Window.unboundedPreceding, -1)
+    found = closes.withColumn("_prior", F.last(F.when(F.col("close_pr").isNotNull(), F.struct("trade_dt", "close_pr")), ignorenulls=True).over(before))
+    close, prior = F.col("close_pr").cast("double"), F.col("_prior.close_pr").cast("double")
+    return found.select(*SERIES, "close_pr", F.col("_prior.trade_dt").alias("prior_dt"), F.col("_prior.close_pr").alias("prior_close_pr"),
+                        F.when(prior != 0, (close - prior) / prior).alias("daily_return"))
+
+
 def running_last_price(trades: DataFrame) -> DataFrame:
     """Each trade with ``last_pr``, the price of the last trade at the same instant."""
     return running_last(trades.select(*SERIES, "event_tm", "event_seq_nb", "trade_pr"),
@@ -391,7 +405,8 @@ def trade_price_quantiles(trades: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
-                  date: dt.date | None = None, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+                  date: dt.date | None = None, bucket_minutes: int = BUCKET_MINUTES,
+                  apart: Sequence[str] = ()) -> DataFrame:
     """Quotes with the latest trade price, moving average and moves against the prior close.
 
     For each quote, among trades of the same day, symbol and exchange at or
@@ -402,8 +417,10 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
     exchange on the previous calendar day (NULL when there is none).
 
     With ``date`` only that day's quotes are enriched and only that day and the
-    day before are read from ``trades``.
+    day before are read from ``trades``.  ``apart`` names columns of both inputs, such
+    as a version, whose values are enriched apart from each other.
     """
+    series = [*apart, *SERIES]
     if date is not None:
         prior = date - dt.timedelta(days=1)
         quotes = quotes.where(F.col("trade_dt") == F.lit(date))
@@ -418,44 +435,26 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
                & F.col("exchange").isNotNull() & F.col("event_tm").isNotNull())
     avg_type, sum_type = average_types(trades, "trade_pr")
     priced = F.col("trade_pr").isNotNull()
-    instants = trades.where(present).groupBy(*SERIES, "event_tm").agg(
+    instants = trades.where(present).groupBy(*series, "event_tm").agg(
         F.sum("trade_pr").alias("_sum"), F.count("trade_pr").alias("_n"),
         F.max_by("trade_pr", F.when(priced, F.struct("event_seq_nb", "trade_pr"))).alias("trade_pr"))
-    averaged = windowed_mean(instants, SERIES, "event_tm", "_sum", "_n", span_minutes, "mov_avg_pr",
+    averaged = windowed_mean(instants, series, "event_tm", "_sum", "_n", span_minutes, "mov_avg_pr",
                              avg_type, sum_type, bucket_minutes)
-    found = asof_fill_instants(quotes, averaged.select(*SERIES, "event_tm", "trade_pr", "mov_avg_pr"),
-                               by=SERIES, on="event_tm", values=["trade_pr", "mov_avg_pr"],
+    found = asof_fill_instants(quotes, averaged.select(*series, "event_tm", "trade_pr", "mov_avg_pr"),
+                               by=series, on="event_tm", values=["trade_pr", "mov_avg_pr"],
                                bucket_minutes=bucket_minutes, right_unique=True)
     # The prior close is attached to the (fewer) distinct quote instants, so the quote rows
     # themselves are shuffled only once, for the final join.
-    closes = closing_prices(closes_from).select(
-        F.col("trade_dt").alias("_prior_dt"), "symbol", "exchange", "close_pr")
+    closes = last_by(closes_from, series, TRADE_ORDER, {"close_pr": "trade_pr"}).select(
+        *apart, F.col("trade_dt").alias("_prior_dt"), "symbol", "exchange", "close_pr")
     instants = (found.withColumn("_prior_dt", F.date_sub("trade_dt", 1))
-                .join(closes, on=["_prior_dt", "symbol", "exchange"], how="left")
-                .select(*SERIES, "event_tm", F.col("trade_pr").alias("latest_trade_pr"),
+                .join(closes, on=[*apart, "_prior_dt", "symbol", "exchange"], how="left")
+                .select(*series, "event_tm", F.col("trade_pr").alias("latest_trade_pr"),
                         F.col("mov_avg_pr").alias("latest_mov_avg_pr"), "close_pr"))
-    joined = quotes.select(*SERIES, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size").join(
-        instants, on=[*SERIES, "event_tm"], how="left")
+    joined = quotes.select(*series, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size").join(
+        instants, on=[*series, "event_tm"], how="left")
     return joined.select(
-        *ENRICHED_COLUMNS[:11],
-        (F.col("bid_pr") - F.col("close_pr")).alias("bid_pr_mv"),
-        (F.col("ask_pr") - F.col("close_pr")).alias("ask_pr_mv"))
-
-
-def join_prior_close(enriched: DataFrame, closes: DataFrame) -> DataFrame:
-    """Add ``bid_pr_mv`` and ``ask_pr_mv``: bid and ask minus the close of the previous calendar day.
-
-    ``closes`` has one row per day, symbol and exchange (so no quote is
-    repeated); a quote without a close gets NULL moves.  The closes are small
-    (one row per series and day), and adaptive execution broadcasts them once
-    their size is measured.
-    """
-    prior = closes.select(F.col("trade_dt").alias("_prior_dt"), "symbol", "exchange", "close_pr")
-    if "_prior_dt" not in enriched.columns:
-        enriched = enriched.withColumn("_prior_dt", F.date_sub("trade_dt", 1))
-    joined = enriched.join(prior, on=["_prior_dt", "symbol", "exchange"], how="left")
-    return joined.select(
-        *ENRICHED_COLUMNS[:11],
+        *apart, *ENRICHED_COLUMNS[:11],
         (F.col("bid_pr") - F.col("close_pr")).alias("bid_pr_mv"),
         (F.col("ask_pr") - F.col("close_pr")).alias("ask_pr_mv"))
 
@@ -630,6 +629,32 @@ QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange
                            ORDER BY event_tm DESC, event_seq_nb DESC, trade_pr DESC NULLS LAST) = 1
 """
 
+DAILY_RETURNS_SQL = f"""
+WITH closes AS ({CLOSING_PRICES_SQL})
+SELECT c.trade_dt, c.symbol, c.exchange, c.close_pr, p.trade_dt AS prior_dt, p.close_pr AS prior_close_pr,
+       CASE WHEN p.close_pr <> 0 THEN (c.close_pr::DOUBLE - p.close_pr::DOUBLE) / p.close_pr::DOUBLE END AS daily_return
+FROM closes c LEFT JOIN closes p ON p.symbol = c.symbol AND p.exchange = c.exchange AND p.trade_dt = (
+  SELECT max(b.trade_dt) FROM closes b
+  WHERE b.symbol = c.symbol AND b.exchange = c.exchange AND b.trade_dt < c.trade_dt AND b.close_pr IS NOT NULL)
+"""
+
+INCREMENTAL_TICK_LOAD_SQL = PARSED_TICKS_SQL + """
+, loads AS (
+  SELECT CAST(arrival_tm AS DATE) AS load_date, rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, count(*) AS n
+  FROM parsed
+  WHERE partition IN ('T', 'Q') AND trade_dt IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
+    AND event_tm IS NOT NULL AND event_seq_nb IS NOT NULL AND arrival_tm IS NOT NULL
+  GROUP BY ALL
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb
+                               ORDER BY load_date) AS nth
+  FROM loads
+)
+SELECT load_date, trade_dt, CAST(sum(n) AS BIGINT) AS received, count(*) FILTER (WHERE nth = 1) AS added,
+       count(*) FILTER (WHERE nth > 1) AS corrected
+FROM numbered GROUP BY load_date, trade_dt
+"""
+
 LATEST_TRADE_SQL = PARSED_TICKS_SQL + """
 SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_pr, mov_avg_pr FROM averaged
 ORDER BY event_tm DESC, event_seq_nb DESC, trade_pr DESC NULLS LAST, symbol DESC, exchange DESC LIMIT 1

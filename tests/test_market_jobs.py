@@ -158,15 +158,20 @@ def test_refreshing_one_day_leaves_other_days_untouched(spark, scratch):
 
 def test_refresh_into_a_dataset_that_lives_on(spark, data_root, scratch):
     from tessera import jobs
+    from tessera.plans.tick_store import enriched_table
     feed, out = f"{data_root}/sf0.001", f"{scratch}/market"
     latest = jobs.daily_market_refresh(spark, feed, out=out).collect()
     day = latest[0]["event_tm"].date()
     other = jobs._trades(spark, feed).where(F.col("trade_dt") < F.lit(day)).agg(F.max("trade_dt")).first()[0]
     added = jobs.daily_market_refresh(spark, feed, date=other, out=out).count()
-    whole = spark.read.parquet(f"{out}/enriched")
-    assert whole.count() == len(latest) + added
+    stored = lambda: enriched_table(spark, f"{out}/enriched").read()
+    assert stored().count() == len(latest) + added > len(latest)
     jobs.daily_market_refresh(spark, feed, date=other, out=out)
-    assert spark.read.parquet(f"{out}/enriched").count() == len(latest) + added
+    assert stored().count() == len(latest) + added
+    # a feed in which nothing is left for the day
+    spark.read.parquet(f"{feed}/tick_lines.parquet").where(~F.col("line").contains(str(other))).write.parquet(f"{scratch}/tick_lines.parquet")
+    assert jobs.daily_market_refresh_date(spark, scratch, other, out).count() == 0
+    assert stored().count() == len(latest)
 
 
 def test_scorer_model_beats_majority_class(spark, data_root):

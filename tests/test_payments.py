@@ -72,3 +72,31 @@ def test_restart_picks_up_only_new_files(spark, scratch):
     q.awaitTermination()
     offsets = sorted(r["msg_offset"] for r in spark.read.parquet(f"{scratch}/out").collect())
     assert offsets == list(range(len(MESSAGES)))
+
+
+def test_split_payments_by_brute_force(spark):
+    """Made-up payments of a few payers: copies within two minutes, equal times, windows of exactly 24 hours."""
+    import datetime as dt
+    import random
+    from decimal import Decimal
+    from tessera.plans.payments import split_payments
+    rng, start, rows = random.Random(5), dt.datetime(2026, 3, 2), []
+    for n in range(400):
+        at = start + dt.timedelta(hours=6 * rng.randrange(40), minutes=rng.choice([0, 0, 1, 2, 3]))
+        rows.append((n, 0, at, f'{{"source": "{rng.choice("abc")}", "amount": {rng.choice([100.005, 250, 899.99, 0.004, 950])}}}'))
+    rows += [(400, 0, start, '{"source": 7, "amount": 899}'), (401, 0, start, None)]
+    import json
+    sent, last = [], {}
+    for offset, _, at, text in sorted(rows, key=lambda r: (r[2], r[0])):
+        copy, last[text] = text in last and at - last[text] <= dt.timedelta(minutes=2), at
+        doc = json.loads(text or "{}")
+        cents = Decimal(str(doc.get("amount", 0))).quantize(Decimal("0.01"), "ROUND_HALF_UP")
+        if not copy and isinstance(doc.get("source"), str) and 0 < cents and doc["amount"] < 900:
+            sent.append((offset, at, doc["source"], cents))
+    expected = set()
+    for offset, at, source, _ in sent:
+        near = [c for _, t, s, c in sent if s == source and at - dt.timedelta(hours=24) <= t <= at]
+        if sum(near) >= 900:
+            expected.add((offset, at, source, len(near), sum(near)))
+    got = split_payments(spark.createDataFrame(rows, "msg_offset bigint, msg_partition int, msg_ts timestamp_ntz, payload string"))
+    assert {tuple(r) for r in got.collect()} == expected and expected

@@ -38,12 +38,12 @@ def test_streams_read_folders_and_go_on_after_a_restart(spark, data_root, scratc
 
 def test_text_around_a_value_is_not_ignored(spark):
     cases = {'{"a":1}': True, ' {"a":1} ': True, '{"a":1} junk': False, '{"a":1}{"a":2}': False, '{"a":1},{"a":2}': False,
-             "{'a':1}": False, '{"a":1}],[{}': False, "[1]": False, "": False, None: False, "{}": True}
+             "{'a':1}": False, '{"a":1}],[{}': False, "[1]": False, "": False, None: False, "{}": True, '{"a":1,"a":2}': True, '{"a":1},"b":2': False, '{"a":{b}}': False}
     rows = spark.createDataFrame([(k, v) for k, v in cases.items()], "s string, want boolean")
     assert rows.where(is_json_object("s") != F.col("want")).collect() == []
     got = spark.createDataFrame([("200\r", "10.5\n")], "n string, p string").select(parse_count("n"), parse_price("p")).first()
     assert tuple(got) == (None, None)
-    pays = [('{"amount":5} junk', "invalid"), ('{"amount":1e400}', "invalid"), ('{"amount":901}', "fraud"), ('{"amount":5}', "legit")]
+    pays = [('{"amount":5} junk', "invalid"), ('{"amount":1e400}', "fraud"), ('{"amount":5,"x":1,"x":2}', "legit"), ('{"amount":NaN}', "invalid"), ('{"amount":"5"}', "invalid"), ('{"amount":901}', "fraud"), ('{"amount":5}', "legit")]
     found = classify_payments(spark.createDataFrame(pays, "payload string, want string"))
     assert found.where("route <> want").collect() == []
 
