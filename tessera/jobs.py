@@ -18,6 +18,7 @@ from tessera.plans import (banking, bars, executions, forum, logs, payments, pro
                            tick_store, ticks, vehicles)
 from tessera.session import run_dir, stream_path
 from tessera.sources.files import read_table, scan_parquet, stage_table
+from tessera.streaming import logs as log_stream
 from tessera.streaming import payments as payment_stream
 from tessera.streaming import ticks as tick_stream
 
@@ -323,6 +324,11 @@ def answers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return forum.answers_per_month(read_table(spark, data_dir, "posts"))
 
 
+def first_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions, answered ones and the median wait for a first answer, by tag."""
+    return forum.first_answer_times(read_table(spark, data_dir, "posts"))
+
+
 def _incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.parse_incidents(read_table(spark, data_dir, "incident_lines"))
 
@@ -354,6 +360,14 @@ def error_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id", "file_path", "line_no", "line")
 
 
+def watch_task_errors(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Add the log lines that have come in to the error counts at ``store``, by default new ones, and return these."""
+    root = store or run_dir(spark, "watch_task_errors")
+    lines = spark.readStream.schema(log_stream.LINES_SCHEMA).parquet(stream_path(data_dir, "log_lines"))
+    log_stream.start_error_counts(lines, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
+    return log_stream.read_task_errors(spark, f"{root}/counts")
+
+
 # Telemetry
 
 def _clean_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,6 +467,11 @@ def large_conferences(spark: SparkSession, data_dir: str) -> DataFrame:
     return publications.large_conferences(read_table(spark, data_dir, "bib_records"))
 
 
+def collaboration_distances(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """Co-author steps from one author, by default the one with the most publications, to every other."""
+    return publications.collaboration_distances(read_table(spark, data_dir, "bib_records"), start)
+
+
 # Payments
 
 def detect_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -540,3 +559,8 @@ def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean player speed of each team in each game, over cleaned frames."""
     return telemetry.team_speed(_clean_frames(spark, data_dir))
+
+
+def player_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time on the ball, passes, losses and boost used of each player in each game, over cleaned frames."""
+    return telemetry.player_game_stats(_clean_frames(spark, data_dir))

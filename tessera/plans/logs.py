@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import STRIP_PATTERN, strip_space
@@ -16,6 +16,11 @@ def error_lines(lines: DataFrame, token: str = ERROR_TOKEN, line_col: str = "lin
             .withColumn(line_col, strip_space(line_col)))
 
 
+def error_pattern(line: str | Column) -> Column:
+    """The line without surrounding white space and with ``#`` for every number, equal for one failure at any time."""
+    return F.regexp_replace(strip_space(line), "[0-9]+", "#")
+
+
 def error_counts(lines: DataFrame, token: str = ERROR_TOKEN, file_col: str = "file_path",
                  line_col: str = "line") -> DataFrame:
     """Error lines per file (zero included), plus a ``total`` row with a NULL file.
@@ -42,3 +47,10 @@ FROM log_lines GROUP BY file_path
 UNION ALL
 SELECT 'total', NULL, count(*) FILTER (WHERE contains(line, 'ERROR')) FROM log_lines
 """
+
+WATCH_TASK_ERRORS_SQL = f"""
+SELECT CASE WHEN contains(file_path, 'task_id=') THEN regexp_extract(file_path, 'task_id=([^/]*)', 1) END AS task_id,
+       regexp_replace(regexp_replace(line, '{STRIP_PATTERN}', '', 'g'), '[0-9]+', '#', 'g') AS error,
+       count(*) AS error_lines, count(DISTINCT file_path) AS log_files
+FROM log_lines WHERE contains(line, 'ERROR') GROUP BY 1, 2
+"""

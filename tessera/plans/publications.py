@@ -6,11 +6,14 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import decade
 from tessera.functions.text import lower_contains
+from tessera.session import run_dir, stored
 
 # Venue name patterns (SQL LIKE, case-sensitive): SIGMOD venues, 'P' + three characters + 'VLDB', any P..VLDB title.
 SIGMOD_PATTERN = "%SIGMOD%"
@@ -111,6 +114,30 @@ def large_conferences(records: DataFrame, over: int = 100) -> DataFrame:
             .where(F.col("paper_count") > over))
 
 
+def collaboration_distances(records: DataFrame, start: str | None = None) -> DataFrame:
+    """``author, distance``: the fewest co-author steps from ``start`` to every author, NULL where none lead.
+
+    ``start`` is by default the author with the most publications, on a tie the first one.  Each step goes from the
+    authors found last to their publications and on to the authors of these, so no pairs of co-authors are made.
+    Every step is stored; the loop ends with the first that finds nobody new.
+    """
+    spark = records.sparkSession
+    wrote = stored(records.where("author IS NOT NULL").select("author", "pub_key").distinct(), "authorship")
+    if start is None:
+        most = wrote.groupBy("author").agg(F.count("pub_key").alias("n")).orderBy(F.desc("n"), "author").first()
+        start = most and most["author"]
+    root, schema = run_dir(spark, "collaboration_distances"), "author STRING, distance INT"
+    wrote.where(F.col("author") == F.lit(start)).select("author").distinct().write.parquet(f"{root}/distance=0")
+    for step in itertools.count(1):
+        found = spark.read.schema(schema).parquet(root)
+        papers = wrote.join(found.where(F.col("distance") == step - 1), "author", "left_semi").select("pub_key").distinct()
+        new = wrote.join(papers, "pub_key", "left_semi").select("author").distinct().join(found, "author", "left_anti")
+        new.write.parquet(f"{root}/distance={step}")
+        if spark.read.schema("author STRING").parquet(f"{root}/distance={step}").isEmpty():
+            break
+    return wrote.select("author").distinct().join(spark.read.schema(schema).parquet(root), "author", "left")
+
+
 _INPROC = "(SELECT * FROM bib_records WHERE pub_type = 'inproceedings')"
 _DECADE = "(TRY_CAST(trim(year) AS INTEGER) // 10) * 10"
 

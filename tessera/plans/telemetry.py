@@ -6,7 +6,7 @@ scalar columns (``ball_pos_x``, ``p3_vel_z``, ``p5_boost``, ...).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import distance3, norm3
@@ -89,6 +89,32 @@ def player_ball_distance(frames: DataFrame) -> DataFrame:
                              distance3((F.col("px"), F.col("py"), F.col("pz")), ball).alias("distance"))
 
 
+def player_game_stats(frames: DataFrame, bucket: int = 10_000) -> DataFrame:
+    """Frames on the ball, passes, losses and boost used of each player in each game.
+
+    The player nearest to the ball holds it, on a tie the one with the lowest number.  A pass leaves the ball with
+    another player of the team in the game's next frame, a loss with the other team.  Frames are put in order
+    inside ranges of ``bucket`` event numbers; the first frame of each range is handed to the range before it.
+    """
+    ball, range_of = [F.col(f"ball_pos_{a}") for a in AXES], ["game_num", "_range"]
+    away = F.array(*[distance3(tuple(F.col(f"p{i}_pos_{a}") for a in AXES), ball) for i in PLAYERS])
+    state = F.struct((F.array_position(away, F.array_min(away)) - 1).cast("int").alias("holder"),
+                     F.array(*[F.col(f"p{i}_boost") for i in PLAYERS]).alias("boost"))
+    states = frames.select("game_num", "event_id", F.floor(F.col("event_id") / bucket).alias("_range"), state.alias("now"))
+    firsts = states.groupBy(*range_of).agg(F.min_by("now", "event_id").alias("_first"))
+    after = firsts.select(*range_of, F.lead("_first").over(Window.partitionBy("game_num").orderBy("_range")).alias("_after"))
+    within = F.lead("now").over(Window.partitionBy(*range_of).orderBy("event_id"))
+    steps = states.withColumn("_within", within).join(after, range_of).withColumn("next", F.coalesce("_within", "_after"))
+    each = steps.select("game_num", "now", "next", F.explode(F.array(*map(F.lit, PLAYERS))).alias("player"))
+    holds, then = F.col("now.holder") == F.col("player"), F.col("next.holder")
+    same_team = (then < 3) == (F.col("player") < 3)
+    drop = F.get("now.boost", F.col("player")) - F.get("next.boost", F.col("player"))
+    return each.groupBy("game_num", "player").agg(
+        F.count_if(holds).alias("frames_on_ball"), F.count_if(holds & same_team & (then != F.col("player"))).alias("passes"),
+        F.count_if(holds & ~same_team).alias("losses"),
+        F.coalesce(F.sum(F.greatest(drop, F.lit(0))), F.lit(0)).cast("double").alias("boost_used"))
+
+
 def split_holdout(frames: DataFrame, every: int = 5) -> tuple[DataFrame, DataFrame]:
     """Training rows (``event_id % every != 0``) and hold-out rows (``event_id % every == 0``)."""
     held = (F.col("event_id") % every) == 0
@@ -185,3 +211,19 @@ SELECT 'load' AS stage, (SELECT count(*) FROM telemetry_frames) AS row_count, {_
 UNION ALL
 SELECT 'clean', (SELECT count(*) FROM clean), {_FRAME_COLUMNS}
 """
+
+PLAYER_GAME_STATS_SQL = _clean_frames_sql() + """, away AS (
+""" + PLAYER_BALL_DISTANCE_SQL.removeprefix(_clean_frames_sql()) + """
+), holders AS (SELECT game_num, event_id, arg_min(player, (distance, player)) AS holder FROM away GROUP BY ALL
+), boosts AS (
+""" + " UNION ALL ".join(f"SELECT game_num, event_id, {i} AS player, p{i}_boost AS boost FROM clean" for i in PLAYERS) + """
+), steps AS (
+  SELECT game_num, player, boost, holder, lead(holder) OVER w AS next_holder, lead(boost) OVER w AS next_boost
+  FROM boosts JOIN holders USING (game_num, event_id) WINDOW w AS (PARTITION BY game_num, player ORDER BY event_id)
+)
+SELECT game_num, player, count(*) FILTER (WHERE holder = player) AS frames_on_ball,
+       count(*) FILTER (WHERE holder = player AND next_holder <> player AND next_holder // 3 = player // 3) AS passes,
+       count(*) FILTER (WHERE holder = player AND next_holder // 3 <> player // 3) AS losses,
+       coalesce(sum(greatest(boost - next_boost, 0)) FILTER (WHERE next_boost IS NOT NULL), 0) AS boost_used
+FROM steps GROUP BY game_num, player
+"""

@@ -74,6 +74,9 @@ CASES = [
     (jobs.daily_vwap, executions.DAILY_VWAP_SQL),
     (jobs.product_dimension_history, products.PRODUCT_DIMENSION_HISTORY_SQL),
     (jobs.quarantined_products, products.QUARANTINED_PRODUCTS_SQL),
+    (jobs.first_answer_times, forum.FIRST_ANSWER_TIMES_SQL),
+    (jobs.watch_task_errors, logs.WATCH_TASK_ERRORS_SQL),
+    (jobs.player_game_stats, telemetry.PLAYER_GAME_STATS_SQL),
     (jobs.daily_returns, ticks.DAILY_RETURNS_SQL),
     (jobs.incremental_tick_load, ticks.INCREMENTAL_TICK_LOAD_SQL),
     (jobs.split_payments, payments.SPLIT_PAYMENTS_SQL),
