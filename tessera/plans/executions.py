@@ -5,12 +5,15 @@ All take corrected trades and quotes (see :mod:`tessera.plans.ticks`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import parse_count
 from tessera.operators.quality import latest_wins
-from tessera.operators.timeseries import asof_fill_instants, asof_join
+from tessera.operators.timeseries import asof_join, epoch_micros, time_bucket
 from tessera.plans import ticks
 
 
@@ -33,22 +36,76 @@ def trades_at_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
                         "quote.ask_pr", spread.cast("decimal(11,2)").alias("effective_spread"))
 
 
-def best_quotes(quotes: DataFrame) -> DataFrame:
+_BEST = "trade_dt DATE, symbol STRING, us BIGINT, bid BIGINT, ask BIGINT"
+
+
+def _price_follower() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that gives the best bid and ask at each moment of rows ordered by day, symbol, stretch and time.
+
+    It keeps the last prices of each exchange within a stretch; rows without a time bring those from before it.
+    As an inner function it is sent to the workers whole, which then need not have this package.
+    """
+    types = {"trade_dt": pa.date32(), "symbol": pa.string(), "us": pa.int64(), "bid": pa.int64(), "ask": pa.int64()}
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(types)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretch, moment, bids, asks = None, None, {}, {}
+
+        def best() -> tuple:
+            return (*stretch[:2], moment, max(bids.values(), default=None), min(asks.values(), default=None))
+
+        for batch in batches:
+            found = []
+            for *place, us, exchange, bid, ask in zip(*batch.to_pydict().values()):
+                if moment is not None and (us != moment or place != stretch):
+                    found.append(best())
+                if place != stretch:
+                    stretch, bids, asks = place, {}, {}
+                moment = us
+                if bid is not None:
+                    bids[exchange] = bid
+                if ask is not None:
+                    asks[exchange] = ask
+            yield batch_of(found)
+        if moment is not None:
+            yield batch_of([best()])
+
+    return follow
+
+
+def best_quotes(quotes: DataFrame, bucket_minutes: int = ticks.BUCKET_MINUTES) -> DataFrame:
     """The market's best bid and ask of each symbol at every moment at which a quote comes in.
 
-    An exchange's price stays in force until its next one or the end of the day.  Each moment is
-    looked up once for each exchange that quotes the symbol that day.
+    An exchange's price stays in force until its next one or the end of the day.  One pass over the prices in the
+    order of time keeps the last ones of each exchange.  It runs in stretches of ``bucket_minutes``, each of which
+    starts with the prices then in force, so a busy symbol is spread over many tasks.
     """
     def last(price: str) -> Column:
-        return F.max_by(price, F.when(F.col(price).isNotNull(), F.struct("event_seq_nb", price))).alias(price)
-
-    prices = quotes.groupBy(*ticks.SERIES, "event_tm").agg(last("bid_pr"), last("ask_pr"))
-    moments = prices.select("trade_dt", "symbol", "event_tm").distinct()
-    exchanges = prices.select(*ticks.SERIES).distinct()
-    found = asof_fill_instants(moments.join(exchanges, ["trade_dt", "symbol"]), prices, by=ticks.SERIES, on="event_tm",
-                               values=["bid_pr", "ask_pr"], bucket_minutes=ticks.BUCKET_MINUTES, right_unique=True)
-    return found.groupBy("trade_dt", "symbol", "event_tm").agg(
-        F.max("bid_pr").alias("best_bid_pr"), F.min("ask_pr").alias("best_ask_pr"))
+        return F.max_by(price, F.when(F.col(price).isNotNull(), F.struct("event_seq_nb", price)))
+
+    def cents(price: Column) -> Column:
+        return (price * 100).cast("long")
+
+    us, market, columns = epoch_micros("event_tm"), ["trade_dt", "symbol"], ["us", "exchange", "bid", "ask"]
+    prices = (quotes.groupBy(*ticks.SERIES, "event_tm").agg(cents(last("bid_pr")).alias("bid"), cents(last("ask_pr")).alias("ask"))
+              .withColumn("us", us).withColumn("stretch", time_bucket(F.col("us"), bucket_minutes * 60_000_000)))
+    ends = prices.groupBy(*ticks.SERIES, "stretch").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("us"))).alias(c) for c in ("bid", "ask")])
+    before = Window.partitionBy(*ticks.SERIES).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    # a row for each stretch and exchange of a day
+    starts = (ends.select(*market, "stretch").distinct().join(ends.select(*ticks.SERIES).distinct(), market)
+              .join(ends, [*ticks.SERIES, "stretch"], "left")
+              .select(*market, "stretch", F.lit(None).cast("long").alias("us"), "exchange",
+                      *[F.last(c, ignorenulls=True).over(before).alias(c) for c in ("bid", "ask")]))
+    ordered = (prices.select(*market, "stretch", *columns).unionByName(starts.where("bid IS NOT NULL OR ask IS NOT NULL"))
+               .repartition(*market, "stretch").sortWithinPartitions(*market, "stretch", "us"))
+    return ordered.mapInArrow(_price_follower(), _BEST).select(
+        *market, F.expr("timestampadd(MICROSECOND, us, TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias("event_tm"),
+        (F.col("bid") / F.lit(100)).cast("decimal(10,2)").alias("best_bid_pr"),
+        (F.col("ask") / F.lit(100)).cast("decimal(10,2)").alias("best_ask_pr"))
 
 
 def sized_trades(lines: DataFrame) -> DataFrame:
