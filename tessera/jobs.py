@@ -91,19 +91,19 @@ def heavy_withdrawers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Trade and quote feed
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feed into a new folder and read the stored records back (the start of every feed job)."""
-    out = run_dir(spark, "ingest_ticks")
-    ticks.ingest_ticks(read_table(spark, data_dir, "tick_lines"), out)
+def _parsed(spark: SparkSession, data_dir: str, rec_type: str | None = None) -> DataFrame:
+    """Ingest the feed, or what may be records of one type, into a new folder and read the stored records back."""
+    out, lines = run_dir(spark, "ingest_ticks"), read_table(spark, data_dir, "tick_lines")
+    ticks.ingest_ticks(lines if rec_type is None else ticks.lines_of_type(lines, rec_type), out)
     return scan_parquet(spark, out, ticks.INGEST_SCHEMA)
 
 
-def _corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ticks.correct_ticks(_parsed(spark, data_dir))
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ticks.trades_of(ticks.correct_ticks(_parsed(spark, data_dir, "T")))
 
 
-def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ticks.trades_of(_corrected(spark, data_dir))
+def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ticks.quotes_of(ticks.correct_ticks(_parsed(spark, data_dir, "Q")))
 
 
 def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +285,7 @@ def trades_at_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidated_best_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best bid and ask over all exchanges for each symbol, at every moment a quote comes in."""
-    return executions.best_quotes(ticks.quotes_of(_corrected(spark, data_dir)))
+    return executions.best_quotes(_quotes(spark, data_dir))
 
 
 def daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,7 +548,7 @@ TABLE_PROFILE_SQL = _table_profile_sql()
 
 def quote_spread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote spread and crossed-quote counts per day, symbol and exchange, over corrected quotes."""
-    return ticks.quote_spread_summary(ticks.quotes_of(_corrected(spark, data_dir)))
+    return ticks.quote_spread_summary(_quotes(spark, data_dir))
 
 
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -156,15 +157,15 @@ class StageMetrics:
     def track(self, df: DataFrame, stage: str) -> DataFrame:
         obs = Observation(f"{self.job}_{stage}_{len(self._stages)}")
         self._stages.append((stage, obs, len(df.columns)))
-        return df.observe(obs, F.count(F.lit(1)).alias("row_count"))
+        passed = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long")  # when a row passes the stage
+        return df.observe(obs, F.count(F.lit(1)).alias("row_count"), F.max(passed).alias("passed"))
 
     def rows(self) -> list[tuple]:
-        """The stages' counts, each with the time at which its count was first read."""
-        from datetime import datetime, timezone
+        """The stages' counts, each with the time at which its last row passed, or the current one if none did."""
         for stage, obs, ncols in self._stages[len(self._rows):]:
-            count = int(obs.get["row_count"])
-            recorded = datetime.now(timezone.utc).replace(tzinfo=None)
-            self._rows.append((self.job, stage, recorded, count, ncols))
+            passed = obs.get["passed"]
+            recorded = datetime.now(timezone.utc) if passed is None else datetime.fromtimestamp(passed / 1000, timezone.utc)
+            self._rows.append((self.job, stage, recorded.replace(tzinfo=None), int(obs.get["row_count"]), ncols))
         return list(self._rows)
 
     def append_to(self, spark: SparkSession, log_path: str) -> DataFrame:

@@ -174,6 +174,14 @@ def parse_tick_lines(lines: DataFrame, line_col: str = "line", file_col: str = "
     )
 
 
+def lines_of_type(lines: DataFrame, rec_type: str, line_col: str = "line", file_col: str = "file_name") -> DataFrame:
+    """The lines that may hold records of one type: CSV lines with it as third field, and all JSON lines.
+
+    Reports on trades or quotes alone parse and store only these.
+    """
+    return lines.where(F.col(file_col).endswith(".json") | F.col(line_col).rlike(f"^[^,]*,[^,]*,{rec_type},"))
+
+
 def parse_ticks_csv(lines: DataFrame, **options) -> DataFrame:
     """:func:`parse_tick_lines` for lines that are all CSV."""
     return parse_tick_lines(lines, fmt="csv", **options)

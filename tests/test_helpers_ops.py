@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tessera.operators.explore import head_rows
-from tessera.operators.quality import conform_schema, union_tagged
+from tessera.operators.quality import StageMetrics, conform_schema, union_tagged
 from tessera.plans.ticks import quotes_on_traded_dates
 from tessera.sources.files import scan_symbol_files
 
@@ -51,3 +52,36 @@ def test_csv_text_and_partition_sources(spark, scratch):
     write_parquet(df, f"{scratch}/kinds", partition_by=["kind"])
     trades = scan_partition(spark, f"{scratch}/kinds", "kind", "T")
     assert trades.columns == ["v"] and sorted(r["v"] for r in trades.collect()) == [1, 3]
+
+
+def _rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_small_operators(spark, scratch):
+    from tessera.operators import dimensions, explore, quality
+    from tessera.plans.ticks import trades_on
+    from tessera.sources.files import append_by_date
+    df = spark.createDataFrame([(2, "b%"), (None, "a"), (1, "B"), (2, "b%")], "n int, s string")
+    assert _rows(explore.sort_rows(df, [F.col("n").desc_nulls_first(), "s"])) == [(None, "a"), (2, "b%"), (2, "b%"), (1, "B")]
+    assert _rows(explore.top_k(df, ["s"], 2)) == [(1, "B"), (None, "a")]
+    assert _rows(explore.search_like(df, "s", "b_")) == [(2, "b%")] * 2
+    assert _rows(quality.table_shape(df)) == [(4, 2)] and _rows(quality.table_shape(df.where("false"))) == [(0, 2)]
+    assert sorted(_rows(quality.distinct_values(df, "s"))) == [("B",), ("a",), ("b%",)]
+    assert quality.union_feeds(df, df.select("s", "n")).count() == 8
+    looked_up = dimensions.lookup_existing(df, spark.createDataFrame([(2,), (2,), (None,)], "n int"), ["n"])
+    assert sorted(_rows(dimensions.tag_row_action(looked_up).select("s", "action"))) == [("B", "insert"), ("a", "insert"), ("b%", "upsert"), ("b%", "upsert")]
+    days = spark.sql("SELECT DATE'2026-03-02' AS trade_dt, 1 AS n UNION ALL SELECT DATE'2026-03-03', 2")
+    monday = days.first()["trade_dt"]
+    append_by_date(days, scratch, [monday])
+    append_by_date(days, scratch, [monday])
+    assert _rows(spark.read.parquet(scratch).select("n")) == [(1,), (1,)] == 2 * _rows(trades_on(days, monday).select("n"))
+
+
+def test_a_stage_is_timed_when_its_rows_pass(spark, scratch):
+    metrics, begin = StageMetrics("job"), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    first = metrics.track(spark.range(100), "first")
+    metrics.track(first.groupBy("id").count(), "second").write.parquet(f"{scratch}/out")
+    written = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    (_, _, start, *_), (_, _, end, *_) = metrics.rows()
+    assert begin - dt.timedelta(milliseconds=1) <= start < end < written
