@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import in_sample
+
 
 @dataclass
 class Tree:
@@ -162,7 +164,7 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     if not lengths:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, total = rows.where(F.size("v") == lengths[0]["n"]), lengths[0]["count"]
-    some = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(min(1.0, most_sampled / total) * 1_000_000))
+    some = rows.where(in_sample("id", most_sampled, total))
     sample = _unit(_matrix(some.orderBy("id").limit(2 * most_sampled).toPandas()["v"])) if total else None
     forest = Forest(sample, trees, leaves)
     opened = leaves_to_open(forest, sample, k, recall)

@@ -6,7 +6,8 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import tessera
 from tessera.session import run_dir
@@ -25,6 +26,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hash_limit(wanted: int, total: int) -> int:
+    """The 64-bit hash below which about ``wanted`` of ``total`` evenly spread ones lie, for any ``total``."""
+    return min(2**63 - 1, 2**64 * wanted // max(1, total) - 2**63)
+
+
+def in_sample(column: str, wanted: int, total: int) -> Column:
+    """Whether a row belongs to a sample of about ``wanted`` of ``total`` rows, the same in every run."""
+    return F.xxhash64(column) <= F.lit(hash_limit(wanted, total))
+
+
 #: Rows that a Python worker gets at a time; texts are long, and a worker holds a batch and its results.
 BATCH_ROWS = 1000
 
