@@ -23,6 +23,8 @@ from tessera.llm.storage import stored
 VERSION = "WARC/1.0\r\n"
 END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+#: States that a revisit stands for a payload with the same digest; the format asks for it.
+PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
 HEX_TO_BASE32 = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
@@ -56,7 +58,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
         F.lit(VERSION + "WARC-Type: "), F.when(revisits, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), identity("page_id"), F.lit(f"WARC-Date: {date}\r\nWARC-Target-URI: "), F.col("url"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\n"),
-        F.when(revisits, F.concat(F.lit("WARC-Refers-To: "), identity("first_id"))).otherwise(""),
+        F.when(revisits, F.concat(F.lit(f"WARC-Profile: {PROFILE}\r\nWARC-Refers-To: "), identity("first_id"))).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit(END), block)
     (rows.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip")
@@ -64,7 +66,16 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
 
 
 CANDIDATE = ("file string, at long, to long, type string, record_id string, refers_to string, declared string, "
-             "payload_bytes long, digest string, part string")
+             "length long, payload_bytes long, digest string, part binary")
+
+
+def _payload(record: bytes, length: int) -> tuple[int, str]:
+    """Size and digest of the payload of a record, given from behind its version line.
+
+    It follows the two headers, of the record and of HTTP, within the stated length.
+    """
+    payload = record.partition(END.encode())[2][:length].partition(END.encode())[2]
+    return len(payload), b32encode(sha1(payload).digest()).decode()
 
 
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,26 +92,30 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if name != file:  # nothing stands before the first version line
                 file, at, open_until = name, 0, 0
                 continue
-            data = part.encode()
-            head, _, block = data.partition(END.encode())
-            fields = dict(re.findall(r"(?m)^([A-Za-z-]+): *(.*?)\r?$", head.decode()))
+            head, _, block = part.partition(END.encode())
+            fields = dict(re.findall(r"(?m)^([A-Za-z-]+): *(.*?)\r?$", head.decode(errors="replace")))
             length = fields.get("Content-Length", "")
-            to, payload = None, None
+            to, payload = None, (None, None)
             if length.isascii() and length.isdigit():
                 to = at + len(VERSION) + len(head) + int(length) + 2 * len(END)
                 if int(length) + len(END) <= len(block):
-                    payload = block[:int(length)].partition(END.encode())[2]
+                    payload = _payload(part, int(length))
                 else:
                     open_until = max(open_until, to)
             found.append((file, at, to, fields.get("WARC-Type"), fields.get("WARC-Record-ID"),
                           fields.get("WARC-Refers-To"), fields.get("WARC-Payload-Digest"),
-                          None if payload is None else len(payload),
-                          None if payload is None else b32encode(sha1(payload).digest()).decode(),
-                          part if at < open_until else None))
-            at += len(VERSION) + len(data)
+                          None if to is None else int(length), *payload, part if at < open_until else None))
+            at += len(VERSION) + len(part)
         yield pd.DataFrame(found, columns=[c.split()[0] for c in CANDIDATE.split(", ")])
 
 
+def _mended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Payloads of records with version lines inside, from their pieces in order."""
+    for batch in batches:
+        found = [_payload(VERSION.encode().join(pieces), n) for pieces, n in zip(batch.pop("pieces"), batch.pop("length"), strict=True)]
+        yield batch.assign(payload_bytes=[size for size, _ in found], digest=[digest for _, digest in found])
+
+
 def reachable(places: DataFrame) -> DataFrame:
     """Of ``file, at, to``, the rows reached from place 0 of their file by following ``to``.
 
@@ -120,27 +135,22 @@ def reachable(places: DataFrame) -> DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records of the archives below ``path``: ``page_id, record_type, refers_to, payload_bytes, payload_digest``.
 
+    Archives are read as bytes, so payloads may have any encoding or none.
     Size and digest are those of the payload as stored; a revisit has those of the response that it refers to.
     """
-    parts = spark.read.option("lineSep", VERSION).text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    parts = spark.read.option("lineSep", VERSION).text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
     found = stored(parts.mapInPandas(_candidates, CANDIDATE), "archive-candidates")
     starts = reachable(found.select("file", "at", "to")).withColumn("start", F.col("at"))
     whole = found.join(starts, ["file", "at"]).where(F.col("digest").isNotNull())
     # what belongs to records with a version line inside is put together again
     texts = found.where(F.col("part").isNotNull()).select("file", "at", "part")
     broken = found.join(starts, ["file", "at"]).where(F.col("digest").isNull() & F.col("to").isNotNull()).select(
-        "file", "start", F.col("to").alias("end"), "type", "record_id", "refers_to", "declared")
-    keys = ["file", "start", "type", "record_id", "refers_to", "declared"]
+        "file", "start", F.col("to").alias("end"), "type", "record_id", "refers_to", "declared", "length")
+    keys = ["file", "start", "type", "record_id", "refers_to", "declared", "length"]
     pieces = (broken.join(texts, "file").where((F.col("at") >= F.col("start")) & (F.col("at") < F.col("end")))
-              .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("at", "part"))).alias("pieces")))
-    text = F.array_join(F.transform("pieces", lambda p: p["part"]), VERSION)
-    block = F.expr(f"substr(text, instr(text, '\\r\\n\\r\\n') + {len(END)})")
-    payload = F.expr(f"substr(block, instr(block, '\\r\\n\\r\\n') + {len(END)}, "
-                     f"length(block) - instr(block, '\\r\\n\\r\\n') - {2 * len(END) - 1})")
-    mended = (pieces.select(*keys, text.alias("text")).select(*keys, block.alias("block"))
-              .select(*keys, payload.alias("payload"))
-              .select(*keys, F.octet_length("payload").cast("long").alias("payload_bytes"),
-                      sha1_base32(F.col("payload")).alias("digest")))
+              .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("at", "part")))["part"].alias("pieces")))
+    mended = pieces.drop("file", "start").mapInPandas(_mended, "type string, record_id string, refers_to string, declared string, "
+                                                      "payload_bytes long, digest string")
     number = lambda c: F.regexp_extract(c, f"{RECORD_ID}(-?[0-9]+)", 1).try_cast("long")
     columns = [number("record_id").alias("page_id"), F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
                "payload_bytes", F.col("digest").alias("payload_digest"), F.substring_index("declared", ":", -1).alias("declared")]

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import os
 import tracemalloc
 
 import numpy as np
@@ -36,6 +37,21 @@ def test_archives_with_records_inside_payloads(spark, scratch):
     assert warc.read_archives(spark, f"{scratch}/b").count() == 0
 
 
+def test_archives_of_any_encoding(spark, scratch):
+    # made-up payloads: Latin-1 text, all byte values, and invalid bytes around a version line
+    payloads = [b"caf\xe9", bytes(range(256)), b"\xff\xfe" + b"WARC/1.0\r\nContent-Length: 3\r\n\r\n\xe9\r\n\r\n" * 2 + b"\x80", b""]
+    data = b""
+    for i, payload in enumerate(payloads):
+        block = b"HTTP/1.1 200 OK\r\nX: \xe9\r\n\r\n" + payload
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\nContent-Length: {len(block)}\r\n\r\n"
+        data += head.encode() + block + b"\r\n\r\n"
+    os.makedirs(f"{scratch}/a")
+    with open(f"{scratch}/a/1.warc", "wb") as f:
+        f.write(data)
+    got = {r["page_id"]: (r["payload_bytes"], r["payload_digest"]) for r in warc.read_archives(spark, f"{scratch}/a").collect()}
+    assert got == {i: (len(p), base64.b32encode(hashlib.sha1(p).digest()).decode()) for i, p in enumerate(payloads)}
+
+
 def test_nearest_neighbours_find_most_of_the_true_ones(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 12))
