@@ -53,8 +53,8 @@ def share_out(sizes: dict[str | None, int], weights: Sequence[float] = (5, 2, 1)
 
 def _pair_up(rows: pd.DataFrame) -> pd.DataFrame:
     """Round ``part`` (the fraction of a copy) to 0 or 1, but for one row at most."""
-    rows = rows.sort_values(["draw", "size"], ignore_index=True)
-    parts, sizes, draws = rows["part"].tolist(), rows["size"].tolist(), rows["draw"].tolist()
+    rows = rows.sort_values(["_draw", "size"], ignore_index=True)
+    parts, sizes, draws = rows["part"].tolist(), rows["size"].tolist(), rows["_draw"].tolist()
     waiting = None
     for i, (part, size) in enumerate(zip(parts, sizes, strict=True)):
         if part <= 0 or part >= 1 or not size:
@@ -79,17 +79,18 @@ def _settled(part: float) -> float:
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
         weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0,
-        cut_last: bool = True) -> DataFrame:
+        cut_last: bool = True, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``size, source_size, target, copies, part, taken`` (in place of columns of those names).
 
     ``copies`` counts whole copies.  One document of each source can remain open at the end;
     with ``cut_last`` its ``part`` says which share of it is taken besides the copies, so the
     source meets its target to the word, else it is rounded.  Documents without words take no
-    part.  The outcome depends on keys, sizes and ``seed`` alone, not on how rows are distributed.
+    part.  ``keep`` names the columns to return besides, by default all; without the texts only keys, sources and
+    sizes are shuffled.  The outcome depends on keys, sizes and ``seed`` alone, not on how rows are distributed.
     The number of sources must be small enough for the driver.
     """
-    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies", "part", "taken")]
-    rows = docs.withColumn("size", words(F.col(text)))
+    own = [c for c in (docs.columns if keep is None else keep) if c not in ("size", "source_size", "target", "copies", "part", "taken")]
+    rows = docs.select(*dict.fromkeys([*own, key, source]), words(F.col(text)).alias("size"))
     totals = rows.groupBy(F.col(source).alias("name")).agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     targets = share_out({r["name"]: r["size"] for r in totals}, weights, share, most)
     table = docs.sparkSession.createDataFrame(
@@ -97,13 +98,13 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
         "_name string, source_size long, target double, _groups long")
     copies = F.col("target") / F.greatest("source_size", F.lit(1))
     draw = F.xxhash64(F.lit(seed), F.col(key), F.col("size"))
-    rows = (rows.join(F.broadcast(table), F.col(source).eqNullSafe(F.col("_name")))
+    rows = (rows.join(table, F.col(source).eqNullSafe(F.col("_name")))
             .withColumn("copies", F.when(F.col("size") > 0, F.floor(copies)).otherwise(0))
             .withColumn("part", F.when(F.col("size") > 0, copies - F.floor(copies)).otherwise(0.0))
-            .withColumn("draw", draw).withColumn("_group", F.pmod("draw", "_groups")).drop("_groups"))
+            .withColumn("_draw", draw).withColumn("_group", F.pmod("_draw", "_groups")).drop("_groups"))
     rows = stored(rows.groupBy("_name", "_group").applyInPandas(_pair_up, rows.schema), "mixing")
     is_open = (F.col("part") > 0) & (F.col("part") < 1)
-    open_ = rows.where(is_open).select("_name", "_group", "size", "part", "draw", F.col("_group").alias("_node"))
+    open_ = rows.where(is_open).select("_name", "_group", "size", "part", "_draw", F.col("_group").alias("_node"))
     closed, widest = [], max((math.ceil(r["n"] / GROUP) for r in totals), default=0)
     while widest > 1:
         widest = math.ceil(widest / GROUP)

@@ -84,9 +84,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     prepare_workers(spark)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    sized = docs.select("doc_id", "source", "text")
-    return mixing.mix(sized).select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.mix(read_table(spark, data_dir, "documents"), keep=["doc_id"]).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,9 @@ def test_mixing_meets_targets(spark, monkeypatch):
         assert {(r["doc_id"], r["taken"]) for r in mixing.mix(docs.repartition(7), cut_last=cut).collect()} == {(r["doc_id"], r["taken"]) for r in mixed}
     assert mixing.share_out({"a": 10, "b": 100, None: 100}, share=1.0) == {"a": 20.0, "b": 190 * 2 / 3, None: 190 / 3}
     assert mixing.mix(docs.limit(0)).count() == 0
+    other = mixing.mix(docs.withColumn("draw", F.lit("kept")).withColumn("size", F.lit("replaced")))
+    assert {r["draw"] for r in other.collect()} == {"kept"} and {(r["doc_id"], r["taken"]) for r in other.collect()} == {
+        (r["doc_id"], r["taken"]) for r in mixing.mix(docs, keep=["doc_id"]).collect()}
 
 
 def test_language(spark):
