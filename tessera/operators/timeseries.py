@@ -72,23 +72,22 @@ def windowed_mean(instants: DataFrame, by: Sequence[str], on: str, sum_col: str,
     finite = F.lit(True) if isinstance(sum_type, DecimalType) else F.coalesce(
         ~F.isnan(sum_col) & (F.abs(sum_col) != float("inf")), F.lit(True))
     amount = F.coalesce(F.when(finite, F.col(sum_col)), F.lit(0)).cast(sum_type)
-    enters = F.struct(F.lit(1).alias("sign"), F.col("_us").alias("at"))
-    leaves = F.struct(F.lit(-1).alias("sign"), (F.col("_us") + F.lit(span + 1)).alias("at"))
-    steps = (rows.withColumn("_amount", amount).withColumn("_odd", (~finite).cast("int"))
-             .withColumn("_step", F.explode(F.array(enters, leaves))))
-    sign = F.col("_step.sign")
-    so_far = (Window.partitionBy(*by, "_part").orderBy(F.col("_step.at"))
+
+    def step(sign: int, at: Column, kept: Column) -> Column:
+        return F.struct(at.alias("at"), kept.alias("kept"), (amount * F.lit(sign)).cast(sum_type).alias("amount"),
+                        (F.col(count_col) * F.lit(sign)).alias("count"), ((~finite).cast("int") * F.lit(sign)).alias("odd"))
+
+    steps = rows.select(*instants.columns, "_part", F.inline(F.array(
+        step(1, F.col("_us"), F.col("_part") == F.col("_home")), step(-1, F.col("_us") + F.lit(span + 1), F.lit(False)))).alias(
+            "_at", "_kept", "_amount", "_count", "_odd"))
+    so_far = (Window.partitionBy(*by, "_part").orderBy("_at")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum(F.when(sign > 0, F.col("_amount")).otherwise(-F.col("_amount"))).over(so_far).cast(sum_type)
-    count = F.sum(sign * F.col(count_col)).over(so_far)
-    odd = F.sum(sign * F.col("_odd")).over(so_far)
+    total, count, odd = F.sum("_amount").over(so_far).cast(sum_type), F.sum("_count").over(so_far), F.sum("_odd").over(so_far)
     if isinstance(avg_type, DecimalType):
         mean = (total / count.cast(DecimalType(20, 0))).cast(avg_type)
     else:
         mean = F.when(odd > 0, F.lit(float("nan"))).otherwise(total / count).cast(avg_type)
-    return (steps.withColumn(out, F.when(count > 0, mean))
-            .where((sign > 0) & (F.col("_part") == F.col("_home")))
-            .drop("_us", "_home", "_part", "_amount", "_odd", "_step"))
+    return steps.withColumn(out, F.when(count > 0, mean)).where("_kept").select(*instants.columns, out)
 
 
 def average_types(df: DataFrame, value: str):
@@ -133,21 +132,22 @@ def forward_fill(df: DataFrame, by: Sequence[str], on: str, order: Sequence[str]
 
     Rows are ordered by ``on`` and then by ``order`` (ascending, NULL first);
     each column is filled on its own, so a NULL in one never erases the last
-    value of another.  Adds ``<column><suffix>`` for every column.
+    value of another.  Without ``order`` all rows of an instant get the value that
+    one of them has.  Adds ``<column><suffix>`` for every column.
     """
     width = bucket_minutes * 60 * 1_000_000
     keys = [*by, "_b"]
     rows = (df.withColumn("_us", epoch_micros(on))
             .withColumn("_b", time_bucket(F.col("_us"), width)))
     ordering = [F.col("_us"), *[F.col(c).asc_nulls_first() for c in order]]
-    upto = (Window.partitionBy(*keys).orderBy(*ordering)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    upto = Window.partitionBy(*keys).orderBy(*ordering)
+    upto = (upto.rowsBetween if order else upto.rangeBetween)(Window.unboundedPreceding, Window.currentRow)
     local = rows
     for c in columns:
         local = local.withColumn(f"_loc_{c}", F.last(c, ignorenulls=True).over(upto))
 
     # Each bucket's last non-NULL value, aggregated map-side before its (small) shuffle.
-    rank = F.struct("_us", *order)
+    rank = F.struct("_us", *order) if order else F.col("_us")
     summary = rows.groupBy(*keys).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(f"_last_{c}") for c in columns])
     before = (Window.partitionBy(*by).orderBy("_b")
@@ -161,35 +161,6 @@ def forward_fill(df: DataFrame, by: Sequence[str], on: str, order: Sequence[str]
     return joined.drop("_us", "_b", *[f"_loc_{c}" for c in columns], *[f"_carry_{c}" for c in columns])
 
 
-def asof_fill_instants(left: DataFrame, right: DataFrame, by: Sequence[str], on: str,
-                       values: Sequence[str], order: Sequence[str] = (), bucket_minutes: int = 30,
-                       right_unique: bool = False) -> DataFrame:
-    """The distinct ``(by, on)`` instants of ``left``, each with the as-of values from ``right``.
-
-    Per value column: the last non-NULL value of a right row of the same group
-    at or before the instant (right rows first at equal times, then ``order``,
-    ascending with NULL first); NULL before any.  Both sides are reduced to one
-    row per group and instant first (combined map-side), and a bucketed
-    :func:`forward_fill` runs over the union of those instants.  Pass
-    ``right_unique`` when ``right`` already has one row per ``(by, on)``.
-    """
-    keys = [*by, on]
-    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in keys])
-    tag = "_asof_side"
-    rank = F.struct(*order) if order else F.lit(0)
-    if right_unique:
-        right_instants = right.where(present).select(*keys, *values)
-    else:
-        right_instants = right.where(present).groupBy(*keys).agg(
-            *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(c) for c in values])
-    right_instants = right_instants.withColumn(tag, F.lit(0))
-    left_instants = left.where(present).select(*keys).distinct().withColumn(tag, F.lit(1))
-    events = right_instants.unionByName(left_instants, allowMissingColumns=True)
-    filled = forward_fill(events, by=by, on=on, order=[tag], columns=values,
-                          bucket_minutes=bucket_minutes)
-    return filled.where(F.col(tag) == 1).select(*keys, *[F.col(f"{c}_filled").alias(c) for c in values])
-
-
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str, values: Sequence[str],
               order: Sequence[str] = (), bucket_minutes: int = 30,
               right_unique: bool = False) -> DataFrame:
@@ -198,16 +169,22 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str, val
 
     Right rows come first at equal times, then ``order`` decides among them
     (ascending, NULL first).  Left rows are kept one for one; a left row with a
-    NULL time or group field gets NULL values.  The values are found per
-    distinct instant (:func:`asof_fill_instants`) and joined back to the left
-    rows on ``(by, on)``, so no inequality join is planned and many rows at one
-    instant cost no more than one.
+    NULL time or group field gets NULL values.  The right side is reduced to one
+    row per group and instant (combined map-side; pass ``right_unique`` when it
+    is already), and a bucketed :func:`forward_fill` runs over these and the left
+    rows, which are shuffled only once.
     """
     for c in values:
         if c in left.columns:
             raise ValueError(f"left already has a column named {c}")
-    found = asof_fill_instants(left, right, by, on, values, order, bucket_minutes, right_unique)
-    return left.join(found, on=[*by, on], how="left").select(*left.columns, *values)
+    keys = [*by, on]
+    found = right.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in keys]))
+    if not right_unique:
+        rank = F.struct(*order) if order else F.lit(0)
+        found = found.groupBy(*keys).agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(c) for c in values])
+    events = left.withColumn("_asof_left", F.lit(True)).unionByName(found.select(*keys, *values), allowMissingColumns=True)
+    filled = forward_fill(events, by=by, on=on, order=[], columns=values, bucket_minutes=bucket_minutes)
+    return filled.where("_asof_left").select(*left.columns, *[F.col(f"{c}_filled").alias(c) for c in values])
 
 
 def running_last(df: DataFrame, by: Sequence[str], on: str, order: Sequence[str], value: str,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.quality import latest_wins
+from tessera.operators.timeseries import epoch_micros
 from tessera.plans import ticks
 from tessera.session import stored
 from tessera.sources.days import DayTable
@@ -21,6 +22,8 @@ LOAD_REPORT = "load_date DATE, trade_dt DATE, received BIGINT, added BIGINT, cor
 REFRESH_REPORT = "load_date DATE, trade_dt DATE, added BIGINT, removed BIGINT"
 #: Packed files are of this size or larger.
 PACKED_BYTES = 128 * 1024 * 1024
+# Before and after all loads.
+_EARLIEST, _NEVER = "DATE'0001-01-01'", "DATE'9999-12-31'"
 
 
 def tick_table(spark: SparkSession, root: str) -> DayTable:
@@ -78,19 +81,20 @@ def apply_loads(table: DayTable, records: DataFrame) -> DataFrame:
     return report
 
 
-def _next_day(day: dt.date, days: int = 1) -> dt.date:
-    return day + dt.timedelta(days=days)
+def _history(known: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Ticks with the loads between which each is in force: from ``since`` until before ``until``, if that is not NULL.
 
+    A tick ends with the first load that has a later arrival of its identity.  ``known`` ones were there before all loads.
+    """
+    ticks_of = known.withColumn("since", F.expr(_EARLIEST)).unionByName(waiting.withColumnRenamed("load_date", "since"))
+    later = Window.partitionBy(*ticks.IDENTITY).orderBy(F.col("_us").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    ended = ticks_of.withColumn("_us", epoch_micros("arrival_tm")).withColumn("until", F.min("since").over(later)).drop("_us")
+    return ended.where("until IS NULL OR since < until")
 
-def _versions(known: DataFrame, rows: DataFrame, states: DataFrame) -> DataFrame:
-    """Corrected ticks as they stood after each load: ``known`` rows and those of the loads up to it.
 
-    ``states`` has ``trade_dt, as_of``: the loads after which a day is wanted.
-    """
-    columns = ticks.CORRECTED_COLUMNS
-    before = known.select(*columns, F.lit(None).cast("date").alias("load_date"))
-    after = before.unionByName(rows).join(states, "trade_dt").where("load_date IS NULL OR load_date <= as_of")
-    return latest_wins(after, ["as_of", *ticks.IDENTITY], "arrival_tm").select("as_of", *columns)
+def _in_force(history: DataFrame, states: DataFrame) -> DataFrame:
+    """The ticks of each series as they stood after the loads ``as_of`` of ``states``."""
+    return history.join(states, ticks.SERIES).where("since <= as_of AND (until IS NULL OR as_of < until)")
 
 
 def refresh_enriched(corrected: DayTable, enriched: DayTable, records: DataFrame) -> DataFrame:
@@ -98,51 +102,52 @@ def refresh_enriched(corrected: DayTable, enriched: DayTable, records: DataFrame
 
     A load touches the series (symbol and exchange) of the days that it has rows for, and of the next calendar
     days, whose prior close it may change.  Only those are enriched again, and only days with a row that differs are
-    written.  The states of a day after each of several waiting loads are computed side by side.
+    written.  The states of a series after each of several waiting loads that touch it are computed side by side.
     """
-    spark, series, columns = enriched.spark, ticks.SERIES, ticks.ENRICHED_COLUMNS
+    spark, series, columns, state = enriched.spark, ticks.SERIES, ticks.ENRICHED_COLUMNS, ["as_of", "next", "alone"]
     rows = load_rows(records)
     loads = pending_loads(rows, enriched)
     if not loads:
         return spark.createDataFrame([], REFRESH_REPORT)
-    # for each day the loads that may change it, in order: a row for each load of a day
-    steps: dict[dt.date, list[dt.date]] = {}
-    for load, days in loads.items():
-        for day in days | {_next_day(d) for d in days}:
-            steps.setdefault(day, []).append(load)
-    # closes are read from the day before, as they stood after the same loads
-    wanted = {(day, load) for day, of in steps.items() for load in of} | {(_next_day(day, -1), load) for day, of in steps.items() for load in of}
     waiting = rows.where(F.col("load_date").isin(list(loads)))
-    known = corrected.read({day for day, _ in wanted}).where(~F.to_date("arrival_tm").isin(list(loads)))
-    touched = waiting.select(*series).distinct()
+    touched = waiting.select(*series, F.col("load_date").alias("as_of")).distinct()
     touched = touched.union(touched.withColumn("trade_dt", F.date_add("trade_dt", 1))).distinct()
-    read = touched.union(touched.withColumn("trade_dt", F.date_sub("trade_dt", 1))).distinct()
-    versions = stored(_versions(known.join(read, series, "left_semi"), waiting,
-                                 spark.createDataFrame(sorted(wanted), "trade_dt DATE, as_of DATE")), "tick_versions")
-
-    changing = [(day, load, after) for day, of in steps.items() for load, after in zip(of, [*of[1:], None])]
-    step = spark.createDataFrame(changing, "trade_dt DATE, as_of DATE, next DATE")
-    trades = versions.where("rec_type = 'T'").select("as_of", *series, "event_tm", "event_seq_nb", "trade_pr")
-    quotes = versions.where("rec_type = 'Q'").join(step, ["trade_dt", "as_of"], "left_semi").join(touched, series, "left_semi")
-    fresh = stored(ticks.enrich_quotes(trades, quotes, apart=["as_of"]), "enriched_versions")
+    # a state lasts until the next load that touches the series; one alone has no other rows to be compared with
+    whole = Window.partitionBy(*series)
+    steps = stored(touched.select(
+        *series, "as_of", F.coalesce(F.lead("as_of").over(whole.orderBy("as_of")), F.expr(_NEVER)).alias("next"),
+        ((F.count("*").over(whole) == 1) & ~F.col("trade_dt").isin(enriched.days)).alias("alone")), "touched_series")
+
+    days = set().union(*loads.values())
+    near = days | {d + dt.timedelta(days=n) for d in days for n in (-1, 1)}
+    known = corrected.read(near).where(~F.to_date("arrival_tm").isin(list(loads)))
+    history = stored(_history(known.select(*ticks.CORRECTED_COLUMNS), waiting), "tick_history")
+    versions = stored(_in_force(history.drop("arrival_tm"), steps).drop("since", "until"), "tick_versions")
+    # closes are read from the day before, as they stood after the same loads
+    before = _in_force(ticks.trades_of(history, "since", "until"), steps.withColumn("trade_dt", F.date_sub("trade_dt", 1)))
+    fresh = stored(ticks.enrich_quotes(versions.where("rec_type = 'T'"), versions.where("rec_type = 'Q'"), apart=state,
+                                       closes_from=before), "enriched_versions")
 
     # every row counts for the load that brings it and against the one after which it is there no more
-    old = enriched.read(steps).join(touched, series, "left_semi")
-    first = step.groupBy("trade_dt").agg(F.min("as_of").alias("load_date"))
-    signed = (fresh.select(*columns, F.col("as_of").alias("load_date"), F.lit(1).alias("n"))
-              .unionByName(fresh.join(step, ["trade_dt", "as_of"]).where("next IS NOT NULL")
-                           .select(*columns, F.col("next").alias("load_date"), F.lit(-1).alias("n")))
-              .unionByName(old.join(first, "trade_dt").select(*columns, "load_date", F.lit(-1).alias("n"))))
-    report = (signed.groupBy("load_date", *columns).agg(F.sum("n").alias("n")).where("n != 0").groupBy("load_date", "trade_dt")
-              .agg(F.sum(F.greatest("n", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("removed")))
+    old = enriched.read(near).join(steps.groupBy(*series).agg(F.min("as_of").alias("load_date")), series)
+    several = fresh.where("NOT alone")
+    signed = (several.select(*columns, F.col("as_of").alias("load_date"), F.lit(1).alias("n"))
+              .unionByName(several.where(F.col("next") < F.expr(_NEVER)).select(*columns, F.col("next").alias("load_date"), F.lit(-1).alias("n")))
+              .unionByName(old.select(*columns, "load_date", F.lit(-1).alias("n"))))
+    changes = signed.groupBy("load_date", *columns).agg(F.sum("n").alias("n")).where("n != 0").select("load_date", "trade_dt", "n")
+    first = fresh.where("alone").groupBy(F.col("as_of").alias("load_date"), "trade_dt").agg(F.count("*").alias("n"))
+    report = changes.unionByName(first).groupBy("load_date", "trade_dt").agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("removed"))
     report = stored(report, "enriched_changes")
     changed = {r["trade_dt"] for r in report.select("trade_dt").distinct().collect()}  # a row for each day
 
-    missing = {load: days for load, days in loads.items() if load.isoformat() not in corrected.loads}
+    missing = {load: of for load, of in loads.items() if load.isoformat() not in corrected.loads}
     if missing:
-        merge_loads(corrected, rows, missing)
-    last = fresh.join(step.where("next IS NULL"), ["trade_dt", "as_of"], "left_semi").where(F.col("trade_dt").isin(list(changed)))
-    kept = enriched.read(changed).join(touched, series, "left_anti")
+        renewed = set().union(*missing.values())
+        latest = history.where(F.col("until").isNull() & F.col("trade_dt").isin(list(renewed)))
+        corrected.replace(latest, renewed, F.to_date("arrival_tm"), [d.isoformat() for d in missing])
+    last = fresh.where((F.col("next") == F.expr(_NEVER)) & F.col("trade_dt").isin(list(changed)))
+    kept = enriched.read(changed).join(steps, series, "left_anti")
     enriched.replace(kept.select(*columns).unionByName(last.select(*columns)), changed, loads=[d.isoformat() for d in loads])
     return report
 

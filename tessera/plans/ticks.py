@@ -24,8 +24,8 @@ from tessera.functions.parsing import (COUNT_PATTERN, parse_count, parse_date, p
                                        parse_time)
 from tessera.operators.quality import (duplicate_audit, latest_wins, latest_wins_keep_null_keys,
                                        bag_diff)
-from tessera.operators.timeseries import (asof_fill_instants, average_types, last_by, moving_average,
-                                          running_last, windowed_mean)
+from tessera.operators.timeseries import (asof_join, average_types, last_by, moving_average, running_last,
+                                          windowed_mean)
 from tessera.sources.files import overwrite_partitions
 
 # Columns of a parsed feed record, in storage order.
@@ -333,10 +333,10 @@ def correction_summary(records: DataFrame) -> DataFrame:
         F.sum(F.col("_rows") - F.col("_at_latest")).cast("long").alias("superseded"))
 
 
-def trades_of(corrected: DataFrame) -> DataFrame:
-    """The trade rows of corrected records."""
+def trades_of(corrected: DataFrame, *more: str) -> DataFrame:
+    """The trade rows of corrected records, with the columns named in ``more``."""
     return (corrected.where(F.col("rec_type") == "T")
-            .select(*SERIES, "event_tm", "event_seq_nb", "arrival_tm", "trade_pr"))
+            .select(*SERIES, "event_tm", "event_seq_nb", "arrival_tm", "trade_pr", *more))
 
 
 def quotes_of(corrected: DataFrame) -> DataFrame:
@@ -358,6 +358,8 @@ def quotes_on_traded_dates(quotes: DataFrame, trades: DataFrame) -> DataFrame:
 
 # Width of the time buckets that split a series' work across tasks.
 BUCKET_MINUTES = 120
+# Earlier than any time with a year of four digits.
+_BEFORE_ALL = "-0001-01-01 00:00:00"
 
 
 def trade_moving_average(trades: DataFrame, span_minutes: int = 30,
@@ -414,7 +416,7 @@ def trade_price_quantiles(trades: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
                   date: dt.date | None = None, bucket_minutes: int = BUCKET_MINUTES,
-                  apart: Sequence[str] = ()) -> DataFrame:
+                  apart: Sequence[str] = (), closes_from: DataFrame | None = None) -> DataFrame:
     """Quotes with the latest trade price, moving average and moves against the prior close.
 
     For each quote, among trades of the same day, symbol and exchange at or
@@ -425,8 +427,9 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
     exchange on the previous calendar day (NULL when there is none).
 
     With ``date`` only that day's quotes are enriched and only that day and the
-    day before are read from ``trades``.  ``apart`` names columns of both inputs, such
-    as a version, whose values are enriched apart from each other.
+    day before are read from ``trades``.  ``apart`` names columns of all inputs, such
+    as a version, whose values are enriched apart from each other.  ``closes_from`` has
+    the trades of the days before, if they are not among ``trades``.
     """
     series = [*apart, *SERIES]
     if date is not None:
@@ -434,7 +437,7 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
         quotes = quotes.where(F.col("trade_dt") == F.lit(date))
         closes_from = trades.where(F.col("trade_dt") == F.lit(prior))
         trades = trades.where(F.col("trade_dt") == F.lit(date))
-    else:
+    elif closes_from is None:
         closes_from = trades
 
     # One row per series and instant: price total and count for the moving average, and the
@@ -448,19 +451,13 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, span_minutes: int = 30,
         F.max_by("trade_pr", F.when(priced, F.struct("event_seq_nb", "trade_pr"))).alias("trade_pr"))
     averaged = windowed_mean(instants, series, "event_tm", "_sum", "_n", span_minutes, "mov_avg_pr",
                              avg_type, sum_type, bucket_minutes)
-    found = asof_fill_instants(quotes, averaged.select(*series, "event_tm", "trade_pr", "mov_avg_pr"),
-                               by=series, on="event_tm", values=["trade_pr", "mov_avg_pr"],
-                               bucket_minutes=bucket_minutes, right_unique=True)
-    # The prior close is attached to the (fewer) distinct quote instants, so the quote rows
-    # themselves are shuffled only once, for the final join.
+    # The prior close is in force from before the day's first event, so it is filled in with the trades.
     closes = last_by(closes_from, series, TRADE_ORDER, {"close_pr": "trade_pr"}).select(
-        *apart, F.col("trade_dt").alias("_prior_dt"), "symbol", "exchange", "close_pr")
-    instants = (found.withColumn("_prior_dt", F.date_sub("trade_dt", 1))
-                .join(closes, on=[*apart, "_prior_dt", "symbol", "exchange"], how="left")
-                .select(*series, "event_tm", F.col("trade_pr").alias("latest_trade_pr"),
-                        F.col("mov_avg_pr").alias("latest_mov_avg_pr"), "close_pr"))
-    joined = quotes.select(*series, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size").join(
-        instants, on=[*series, "event_tm"], how="left")
+        *apart, F.date_add("trade_dt", 1).alias("trade_dt"), "symbol", "exchange", F.lit(_BEFORE_ALL).cast("timestamp_ntz").alias("event_tm"), "close_pr")
+    in_force = averaged.select(*series, "event_tm", F.col("trade_pr").alias("latest_trade_pr"), F.col("mov_avg_pr").alias("latest_mov_avg_pr"))
+    joined = asof_join(quotes.select(*series, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size"),
+                       in_force.unionByName(closes, allowMissingColumns=True), by=series, on="event_tm",
+                       values=["latest_trade_pr", "latest_mov_avg_pr", "close_pr"], bucket_minutes=bucket_minutes, right_unique=True)
     return joined.select(
         *apart, *ENRICHED_COLUMNS[:11],
         (F.col("bid_pr") - F.col("close_pr")).alias("bid_pr_mv"),

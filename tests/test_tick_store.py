@@ -86,6 +86,23 @@ def test_enriched_quotes_follow_the_loads(spark, scratch, steps):
     assert _tables(spark, scratch)[1].version == version
 
 
+def test_a_late_line_renews_its_own_series_only(spark, scratch, monkeypatch):
+    made, store = {}, tick_store.stored
+
+    def counted(df, name):
+        out = store(df, name)
+        made[name] = out.count()
+        return out
+
+    monkeypatch.setattr(tick_store, "stored", counted)
+    # made-up feed lines: eight symbols in the first load, a late trade of one of them in the second
+    lines = [_quote(2, 2, symbol, 3, 9) for symbol in "ABCDEFGH"] + [_trade(3, 2, "A", 0, 10)]
+    report = tick_store.refresh_enriched(*_tables(spark, scratch), _records(spark, lines))
+    assert _bag(report) == {(DAY[0], DAY[0], 8, 0): 1, (DAY[1], DAY[0], 1, 1): 1}
+    assert made["enriched_versions"] == 9
+    assert _bag(_tables(spark, scratch)[1].read().select(*ticks.ENRICHED_COLUMNS)) == _enriched(spark, lines)
+
+
 def test_packing_keeps_every_row(spark, scratch):
     table = tick_store.tick_table(spark, scratch)
     tick_store.apply_loads(table, _records(spark, LINES))
