@@ -109,23 +109,26 @@ def best_quotes(quotes: DataFrame, bucket_minutes: int = ticks.BUCKET_MINUTES) -
 
 
 def sized_trades(lines: DataFrame) -> DataFrame:
-    """Trades of the raw feed with ``trade_size``: the ninth CSV field or the JSON key of that name."""
-    parsed = ticks.parse_tick_lines(lines, keep=["file_name", "line"])
+    """Trades of the raw feed with ``trade_size``: the ninth CSV field or the JSON key of that name.
+
+    Other records of JSON lines are among them, with their own ``rec_type``; store the rows before choosing by it.
+    A filter on parsed columns would parse every line again for each column that it looks at.
+    """
+    parsed = ticks.parse_tick_lines(ticks.lines_of_type(lines, "T"), keep=["file_name", "line"])
     size = F.when(F.col("file_name").endswith(".json"), F.get_json_object("line", "$.trade_size")).otherwise(
         F.get(F.split("line", ",", -1), 8))
-    return (parsed.where(F.col("partition") == "T")
-            .select(*ticks.IDENTITY, "arrival_tm", "trade_pr", size.alias("size_text"))
+    return (parsed.select(*ticks.IDENTITY, "arrival_tm", "trade_pr", size.alias("size_text"))
             .select(*ticks.IDENTITY, "arrival_tm", "trade_pr", parse_count("size_text").alias("trade_size")))
 
 
 def daily_vwap(sized: DataFrame) -> DataFrame:
     """Trades, volume and volume-weighted average price per day, symbol and exchange.
 
-    ``sized`` has the columns of :func:`sized_trades`.  Late corrections win, and a trade that was
+    ``sized`` has the rows of :func:`sized_trades`, stored.  Late corrections win, and a trade that was
     delivered more than once counts once.
     """
     identity = [*ticks.SERIES, "event_tm", "event_seq_nb"]
-    once = (latest_wins(sized, ticks.IDENTITY, "arrival_tm").groupBy(*identity)
+    once = (latest_wins(sized.where("rec_type = 'T'"), ticks.IDENTITY, "arrival_tm").groupBy(*identity)
             .agg(F.max(F.struct("trade_pr", "trade_size")).alias("t")))
     size, price = F.col("t.trade_size").cast("long"), F.col("t.trade_pr")
     weight = F.sum(F.when(price.isNotNull(), size))

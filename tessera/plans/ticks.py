@@ -175,11 +175,13 @@ def parse_tick_lines(lines: DataFrame, line_col: str = "line", file_col: str = "
 
 
 def lines_of_type(lines: DataFrame, rec_type: str, line_col: str = "line", file_col: str = "file_name") -> DataFrame:
-    """The lines that may hold records of one type: CSV lines with it as third field, and all JSON lines.
+    """The lines that may hold records of one type: CSV lines with it as third field, JSON lines with it as a string.
 
-    Reports on trades or quotes alone parse and store only these.
+    Reports on trades or quotes alone parse and store only these.  A JSON string may also be written as an escape.
     """
-    return lines.where(F.col(file_col).endswith(".json") | F.col(line_col).rlike(f"^[^,]*,[^,]*,{rec_type},"))
+    line = F.col(line_col)
+    in_json = line.contains(f'"{rec_type}"') | line.contains(f"\\u{ord(rec_type):04x}")
+    return lines.where(F.when(F.col(file_col).endswith(".json"), in_json).otherwise(line.rlike(f"^[^,]*,[^,]*,{rec_type},")))
 
 
 def parse_ticks_csv(lines: DataFrame, **options) -> DataFrame:

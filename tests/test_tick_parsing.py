@@ -92,3 +92,20 @@ def test_fixed_formats_need_no_file_column(spark):
                                    '"event_type":"T","symbol":"A","event_tm":"2026-03-02 10:00:00.1",'
                                    '"event_seq_nb":7,"exchange":"X","trade_pr":3}')], "line_id bigint, line string")
     assert parse_ticks_json(js).collect()[0]["trade_pr"] == Decimal("3.00")
+
+
+def test_sized_trades_are_parsed_once(spark):
+    from tessera.plans import executions
+    # made-up feed lines: a trade in each format, one of them with its type as an escape, and two quotes
+    fields = '"trade_dt":"2026-03-02","arrival_tm":"2026-03-02 18:00:00.5","symbol":"A","event_tm":"2026-03-02 10:00:00.5","exchange":"X"'
+    rows = [("a.csv", "2026-03-02,2026-03-02 18:00:00.5,T,A,2026-03-02 10:00:00.5,1,X,10,4"),
+            ("a.csv", "2026-03-02,2026-03-02 18:00:00.5,Q,A,2026-03-02 10:00:00.5,1,X,10,4,11,5"),
+            ("b.json", "{" + fields + ',"event_type":"T","event_seq_nb":2,"trade_pr":20,"trade_size":"6"}'),
+            ("b.json", "{" + fields + ',"event_type":"\\u0054","event_seq_nb":3,"trade_pr":30,"trade_size":10}'),
+            ("b.json", "{" + fields + ',"event_type":"Q","event_seq_nb":4,"bid_pr":1}')]
+    lines = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "line_id long, file_name string, line string")
+    sized = executions.sized_trades(lines)
+    plan = sized._jdf.queryExecution().optimizedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Filter" in x and "from_json" in x]
+    found = executions.daily_vwap(sized).collect()
+    assert [(r["trades"], r["volume"], r["vwap"]) for r in found] == [(3, 20, 23.0)]
