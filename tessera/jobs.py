@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators.quality import profile_tables
 from tessera.plans import (banking, bars, executions, forum, logs, payments, products, publications, telemetry,
                            tick_store, ticks, vehicles)
-from tessera.session import run_dir, stream_path
+from tessera.session import run_dir, shuffles_for, stream_path
 from tessera.sources.files import read_table, scan_parquet, stage_table
 from tessera.streaming import logs as log_stream
 from tessera.streaming import payments as payment_stream
@@ -98,6 +98,14 @@ def _parsed(spark: SparkSession, data_dir: str, rec_type: str | None = None) ->
     return scan_parquet(spark, out, ticks.INGEST_SCHEMA)
 
 
+def _published(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Ingest the feed, publish the corrected trades and quotes at ``out`` and read them back."""
+    records = _parsed(spark, data_dir)
+    with shuffles_for(spark, records.count()):
+        ticks.load_end_of_day(records, out)
+    return scan_parquet(spark, out, ticks.CORRECTED_SCHEMA)
+
+
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.trades_of(ticks.correct_ticks(_parsed(spark, data_dir, "T")))
 
@@ -128,9 +136,7 @@ def bad_tick_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_end_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish corrected trades and quotes by day and return the published rows."""
-    out = run_dir(spark, "load_end_of_day")
-    ticks.load_end_of_day(_parsed(spark, data_dir), out)
-    return scan_parquet(spark, out, ticks.CORRECTED_SCHEMA).select(*ticks.CORRECTED_COLUMNS)
+    return _published(spark, data_dir, run_dir(spark, "load_end_of_day")).select(*ticks.CORRECTED_COLUMNS)
 
 
 def trade_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,10 +214,10 @@ def enrich_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows are returned.
     """
     root = run_dir(spark, "enrich_quotes")
-    ticks.load_end_of_day(_parsed(spark, data_dir), f"{root}/corrected")
-    corrected = scan_parquet(spark, f"{root}/corrected", ticks.CORRECTED_SCHEMA)
+    corrected = _published(spark, data_dir, f"{root}/corrected")
     enriched = ticks.enrich_quotes(ticks.trades_of(corrected), ticks.quotes_of(corrected))
-    ticks.save_enriched(enriched, f"{root}/enriched")
+    with shuffles_for(spark, corrected.count()):
+        ticks.save_enriched(enriched, f"{root}/enriched")
     return scan_parquet(spark, f"{root}/enriched", ticks.ENRICHED_SCHEMA).select(*ticks.ENRICHED_COLUMNS)
 
 
@@ -264,8 +270,10 @@ def refresh_enriched_quotes(spark: SparkSession, data_dir: str, store: str | Non
     By default the tables are new ones.  Returns the trading dates that each load changed.
     """
     root = store or run_dir(spark, "enriched_store")
-    return tick_store.refresh_enriched(tick_store.tick_table(spark, f"{root}/corrected"),
-                                       tick_store.enriched_table(spark, f"{root}/enriched"), _parsed(spark, data_dir))
+    records = _parsed(spark, data_dir)
+    with shuffles_for(spark, records.count()):
+        return tick_store.refresh_enriched(tick_store.tick_table(spark, f"{root}/corrected"),
+                                           tick_store.enriched_table(spark, f"{root}/enriched"), records)
 
 
 def compact_tick_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -277,9 +285,7 @@ def compact_tick_store(spark: SparkSession, data_dir: str, store: str | None = N
 
 def trades_at_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corrected trade with the quote in force just before it, to judge how well trades were executed."""
-    out = run_dir(spark, "trades_at_quotes")
-    ticks.load_end_of_day(_parsed(spark, data_dir), out)
-    corrected = scan_parquet(spark, out, ticks.CORRECTED_SCHEMA)
+    corrected = _published(spark, data_dir, run_dir(spark, "trades_at_quotes"))
     return executions.trades_at_quotes(ticks.trades_of(corrected), ticks.quotes_of(corrected))
 
 

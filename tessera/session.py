@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+#: Rows that one task of a shuffle is to sort, on average.
+ROWS_A_TASK = 250_000
 
 
 def build_session(master: str | None = None, app_name: str = "tessera",
@@ -67,6 +72,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(out)
 
 
+@contextmanager
+def shuffles_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Deal shuffles that run in this block to as many partitions as ``rows`` need, or as the session has if that is more.
+
+    The memory of a task then stays the same however large the input is.
+    """
+    before = spark.conf.get(_PARTITIONS_KEY)
+    spark.conf.set(_PARTITIONS_KEY, str(max(int(before), -(-rows // ROWS_A_TASK))))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_KEY, before)
+
+
 def stream_path(data_dir: str, name: str) -> str:
     """The table's location for a file stream, which takes a folder or a pattern but no single file.
 

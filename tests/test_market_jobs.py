@@ -182,3 +182,22 @@ def test_scorer_model_beats_majority_class(spark, data_root):
     majority = max(labels.count(p) for p in set(labels)) / len(labels)
     accuracy = sum(r["predicted_player"] == r["player_scoring_next"] for r in scored) / len(scored)
     assert accuracy > majority
+
+
+def test_shuffles_grow_with_the_feed(spark, scratch, monkeypatch):
+    from tessera import jobs, session
+    from tessera.plans import ticks
+    # made-up feed lines: a quote a second
+    lines = [(i, "a.csv", f"2026-03-02,2026-03-02 18:00:00.5,Q,A,2026-03-02 10:00:{i:02d}.5,{i},X,10,1,11,1") for i in range(60)]
+    spark.createDataFrame(lines, "line_id long, file_name string, line string").write.parquet(f"{scratch}/tick_lines.parquet")
+    key, seen, write = "spark.sql.shuffle.partitions", [], ticks.overwrite_partitions
+    before = spark.conf.get(key)
+
+    def noted(*args):
+        seen.append(int(spark.conf.get(key)))
+        write(*args)
+
+    monkeypatch.setattr(ticks, "overwrite_partitions", noted)
+    monkeypatch.setattr(session, "ROWS_A_TASK", 5, raising=False)
+    assert jobs.enrich_quotes(spark, scratch).count() == 60
+    assert seen == [12, 12] and spark.conf.get(key) == before
