latest_wins_method_diff compares both methods in one count

Symptom: The comparison shuffled several times the size of the feed.
Evidence: The rows that only one method returns were found by two subtractions, one in each direction, and each of them joined, counted and shuffled the full results of both methods.
Fix: The rows of one method count plus one and those of the other minus one, and a single sum per row gives the difference in both directions.
Effect: at 1 GB of input CPU 1262 -> 998 s, shuffle 5.66 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 33 -> 37 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5139 -> 3635 s, shuffle 34.62 -> 26.56 GB, spill 0.00 -> 0.00 GB, read 11.05 -> 11.05 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1178 -> 948 s, shuffle 5.66 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -64,10 +64,11 @@ def bag_diff(a: DataFrame, b: DataFrame, a_only: str = "a_only", b_only: str = "
     A row seen ``x`` times in ``a`` and ``y`` times in ``b`` appears
     ``max(x - y, 0)`` times as ``a_only`` and ``max(y - x, 0)`` times as
     ``b_only``; NULLs compare equal.  Empty output means the bags are equal.
+    Both directions come from one count, so each frame is computed and shuffled once.
     """
-    left = a.exceptAll(b).select(F.lit(a_only).alias(side), *a.columns)
-    right = b.exceptAll(a).select(F.lit(b_only).alias(side), *b.columns)
-    return left.unionByName(right)
+    counted = a.withColumn("_n", F.lit(1)).union(b.withColumn("_n", F.lit(-1))).groupBy(*a.columns).agg(F.sum("_n").alias("_n"))
+    sides = F.array_repeat(F.when(F.col("_n") > 0, a_only).otherwise(b_only), F.abs("_n").cast("int"))
+    return counted.where("_n != 0").select(F.explode(sides).alias(side), *a.columns)
 
 
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """Correction and enrichment rules on small hand-built series (made up for the test)."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -36,6 +37,15 @@ def test_bag_diff_counts_repeats(spark):
     assert got == [("a", 1), ("a", 2), ("b", 3)]
 
 
+def test_bag_diff_shuffles_each_frame_once(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (1, None), (2, "y"), (None, None)], "k int, x string")
+    b = spark.createDataFrame([(1, None), (2, "y"), (2, "y"), (2, "y"), (None, None)], "k int, x string")
+    diff = bag_diff(a, b, "a", "b")
+    assert Counter(tuple(r) for r in diff.collect()) == {("a", 1, None): 2, ("b", 2, "y"): 2}
+    assert diff.columns == ["side", "k", "x"] and bag_diff(a, a).count() == 0
+    assert bag_diff(a, b)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def _enrich(spark, trades, quotes, **kw):
     t = spark.createDataFrame(trades, TRADES)
     q = spark.createDataFrame(quotes, QUOTES)
