op9_pii_scan drops words that cannot reveal a value early

Symptom: The scan for personal data shuffled more than it read.
Evidence: Every word of a text with a protected value was stored, summed and joined with its count in all texts, though most of them stand there once, far from the value, and cannot reach the share from which a word is masked.
Fix: The highest share that a word can reach is known before it is counted elsewhere, so words below the limit are left out first.
Effect: at 0.6 GB of input CPU 1040 -> 951 s, shuffle 0.98 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.88 GB, longest task 55 -> 48 s, peak JVM execution memory of a task 159 -> 120 MB; at 6 GB of input CPU 6648 -> 6501 s, shuffle 9.55 -> 4.55 GB, spill 2.23 -> 2.03 GB, read 19.46 -> 18.76 GB, longest task 276 -> 297 s, peak JVM execution memory of a task 671 -> 202 MB; with hot keys, at 0.6 GB of input CPU 435 -> 389 s, shuffle 0.54 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.57 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 113 -> 110 MB.

@@ -115,25 +115,37 @@ def _mentions(values: DataFrame) -> DataFrame:
             .where(F.size("places") > 0))
 
 
+def _share(n: Column, texts: Column, texts_near: Column, n_docs: int, elsewhere: Column | int = 0) -> Column:
+    """How much of a value a word discloses that stands ``n`` times in ``texts`` of the texts with the value.
+
+    It falls with every occurrence ``elsewhere``, so without these it is the most that the share can be.
+    """
+    # any word of a text is in that text, so the first one proves nothing; to stand near the value does, unless
+    # the corpus is so small that every word is rare in it
+    constancy = F.greatest(texts - 1, texts_near * n_docs / (n_docs + FEW_TEXTS)) / F.col("texts_held")
+    return (n + PRIOR * constancy) / (n + elsewhere + PRIOR)
+
+
 def revealing_terms(docs: DataFrame, values: DataFrame, text: str = "text") -> DataFrame:
     """Words to mask in texts with protected values: ``text_key`` (SHA-1 of the text) and ``terms``.
 
     ``values`` is the stored result of :func:`values_by_text` for ``docs``.  ``terms`` has the same
     fields as the spans of :func:`with_values`; its value is the replacement, a label or nothing.
-    Copies of a text count once, as they tell nothing new about its words.
+    Copies of a text count once, as they tell nothing new about its words.  Words that could not reveal a value even
+    if they stood nowhere else are left out before they are counted in all texts.
     """
-    mentions = stored(_mentions(values), "personal-data-words")
+    n_docs = docs.count()
+    # all that is known of a word and the values of a single text is in one row
+    at_most = _share(F.size("places"), F.lit(1), F.col("near").cast("int"), n_docs)
+    mentions = stored(_mentions(values).where((F.col("texts_held") > 1) | (at_most >= GENERALISE)), "personal-data-words")
     pairs = mentions.groupBy("holders", "texts_held", "term").agg(
         F.sum(F.size("places")).alias("n"), F.sum(F.col("n") * F.col("copies")).alias("seen"),
         F.count("*").alias("texts"), F.count_if("near").alias("texts_near"))
+    n, texts, texts_near = F.col("n"), F.col("texts"), F.col("texts_near")
+    pairs = pairs.where(_share(n, texts, texts_near, n_docs) >= GENERALISE)
     everywhere = (docs.select(F.explode(matches(F.col(text), TERM)).alias("term"))
                   .groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("total")))
-    elsewhere = F.col("total") - F.col("seen")
-    n_docs = docs.count()
-    # any word of a text is in that text, so the first one proves nothing; to stand near the value does, unless
-    # the corpus is so small that every word is rare in it
-    constancy = F.greatest(F.col("texts") - 1, F.col("texts_near") * n_docs / (n_docs + FEW_TEXTS)) / F.col("texts_held")
-    share = (F.col("n") + PRIOR * constancy) / (F.col("n") + elsewhere + PRIOR)
+    share = _share(n, texts, texts_near, n_docs, F.col("total") - F.col("seen"))
     revealing = (pairs.join(everywhere, "term").where(share >= GENERALISE)
                  .select("holders", "term", F.when(share >= REMOVE, "").otherwise("[TERM]").alias("value")))
     span = F.struct(F.lit(len(PATTERNS)).alias("kind_rank"), "start", "end", F.lit("term").alias("kind"), "value")

@@ -78,6 +78,25 @@ def test_values_in_one_text_only_have_revealing_words(spark):
     assert masked.startswith("Dear ") and " uncommon " in masked and " write to " in masked and " or call " in masked
 
 
+def test_words_that_cannot_reveal_a_value_are_not_kept(spark, monkeypatch):
+    kept, store = {}, pii.stored
+
+    def noted(df, name):
+        kept[name] = store(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(pii, "stored", noted)
+    # addresses are made up; the words far from them stand in their text one to five times
+    far = " " * 60 + " ".join(" ".join([word] * n) for n, word in enumerate(("once", "twice", "thrice", "four", "five"), 1))
+    texts = [f"write bob@mail.example {far}", f"see eve@mail.example {far}", f"ask eve@mail.example {far} now", None, "once twice"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    emails = F.size(F.filter("pii", lambda s: s["kind"] == "email")).alias("emails")
+    assert sorted(r["emails"] for r in pii.scan_pii(docs).select(emails).collect()) == [0, 0, 1, 1, 1]
+    words = kept["personal-data-words"].groupBy("texts_held").agg(F.collect_set("term").alias("terms"))
+    assert {r["texts_held"]: set(r["terms"]) for r in words.collect()} == {
+        1: {"four", "five"}, 2: {"see", "ask", "once", "twice", "thrice", "four", "five", "now"}}
+
+
 def test_licences(spark):
     prepare_workers(spark)
     text, _ = licenses.TEMPLATES["isc"]
